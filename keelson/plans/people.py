@@ -21,7 +21,8 @@ from keelson.operators.rows import map_partitions as map_batches
 from keelson.session import new_output_folder
 from keelson.sources import sinks
 from keelson.sources.delimited import Field, fields_of, leading_integer, split_records, with_parsed_fields
-from keelson.sources.json_lines import person_fields, split_json_records
+from keelson.sources.json_lines import person_fields, split_json_records, with_json_object
+from keelson.sources.outcomes import read_outcome, store_outcomes
 from keelson.sources.tables import read_table
 
 
@@ -159,12 +160,16 @@ FROM json_people p JOIN objects o USING (line_id)"""
 
 
 def load_people_json(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Parse person JSON lines and store records and quarantine; return both, read back."""
-    records, quarantine = json_people(read_table(spark, root, "person_json"))
+    """Parse person JSON lines; store records and quarantine in one pass; return both, read back."""
+    fields = person_fields()
+    parsed = with_json_object(read_table(spark, root, "person_json")).select(
+        "line_id", "line", "_json", "is_empty", *[e.alias(n) for n, e in fields.items()]
+    )
+    kept = parsed.where(F.col("_json").isNotNull() | ~F.col("is_empty"))
     target = out or new_output_folder(spark, "json_scan")
-    records.write.parquet(f"{target}/records")
-    quarantine.write.parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/records"), spark.read.parquet(f"{target}/quarantine")
+    record_cols = ["line_id", *fields]
+    store_outcomes(kept, F.col("_json").isNotNull(), record_cols, ["line_id", "line"], target)
+    return read_outcome(spark, target, "record", record_cols), read_outcome(spark, target, "quarantine", ["line_id", "line"])
 
 
 def json_scan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -214,11 +219,13 @@ BY_CLASS_SPARK_SQL = (
 
 
 def parse_people_text(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Typed :class:`Person` records of the comma-separated lines and their quarantine, stored."""
-    records, quarantine = split_records(read_table(spark, root, "person_lines"), fields_of(Person))
+    """Typed :class:`Person` records of the comma-separated lines and their quarantine, stored in one pass."""
+    fields = fields_of(Person)
+    parsed = with_parsed_fields(read_table(spark, root, "person_lines"), fields)
     target = out or new_output_folder(spark, "people_text")
-    quarantine.write.parquet(f"{target}/quarantine")
-    return records, spark.read.parquet(f"{target}/quarantine")
+    record_cols = ["line_id", *[f.name for f in fields]]
+    store_outcomes(parsed, F.col("good"), record_cols, ["line_id", "line"], target)
+    return read_outcome(spark, target, "record", record_cols), read_outcome(spark, target, "quarantine", ["line_id", "line"])
 
 
 def people_text_by_class(spark: SparkSession, root: str, view: str = "person_records") -> DataFrame:
