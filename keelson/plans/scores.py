@@ -347,3 +347,26 @@ def zip_tables(spark: SparkSession, root: str) -> DataFrame:
     return zip_by_position(
         left, [F.col("id")], ["id"], right, [F.col("updated_at"), F.col("paired_id")], ["paired_id"]
     )
+
+
+PERSON_SCORE_JOIN_ONE_SQL = """
+SELECT p.id, p.name, p.age, p.city, p.updated_at, s.person_id, s.course, s.score, s.recorded_at
+FROM person p JOIN score s ON p.id = s.person_id AND p.id = 1000000004242"""
+
+JOIN_ONE_SPARK_SQL = """
+SELECT p.id, p.name, p.age, p.city, p.updated_at, s.person_id, s.course, s.score, s.recorded_at
+FROM {person} p JOIN {score} s ON p.id = s.person_id AND p.id = :person_id"""
+
+
+def join_one_person(
+    spark: SparkSession, person: DataFrame, scores: DataFrame, person_id: int, person_view: str = "person", score_view: str = "score"
+) -> DataFrame:
+    """SQL join of a person table and a score table restricted to one id in the join condition.
+
+    The constant condition is pushed into both scans (including a JDBC query), so only that
+    person's rows leave the database.
+    """
+    person.createOrReplaceTempView(person_view)
+    scores.createOrReplaceTempView(score_view)
+    statement = JOIN_ONE_SPARK_SQL.format(person=person_view, score=score_view)
+    return spark.sql(statement, args={"person_id": person_id})
