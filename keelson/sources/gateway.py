@@ -20,16 +20,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.numbers import strict_int, strict_long
 
+INT_MAX = 2**31 - 1
+BIGINT_MAX = 2**63 - 1
+
+
+def digits_at_most(limit: int) -> str:
+    """Regular expression for ASCII digit strings (leading zeros allowed) whose value is <= limit.
+
+    Built from the digits of ``limit``: any shorter number, or a number of the same length that
+    is smaller at the first position where it differs, or ``limit`` itself.
+    """
+    text = str(limit)
+    n = len(text)
+    choices = [f"[0-9]{{1,{n - 1}}}"] if n > 1 else []
+    for i, ch in enumerate(text):
+        low = 1 if i == 0 and n > 1 else 0
+        high = int(ch) - 1
+        if high < low:
+            continue
+        digit = str(low) if high == low else f"[{low}-{high}]"
+        rest = f"[0-9]{{{n - i - 1}}}" if n - i - 1 else ""
+        choices.append(text[:i] + digit + rest)
+    choices.append(text)
+    return "0*(?:" + "|".join(choices) + ")"
+
+
+# The whole line, anchored at both ends. Numeric fields admit only values that fit their column
+# type, so a match guarantees the casts below succeed.
 LINE_LAYOUT = (
     r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z"  # ts
     r" [^ \"]+"  # node
     r" [0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"  # ip
-    r" u=(?:[0-9]+|-)"  # user
-    r" \"[^ \"]+ [^ \"]+ [^ \"]+\""  # "method url proto"
-    r" [0-9]+ [0-9]+ [0-9]+ms"  # status bytes latency
-    r" \"[^\"]*\"\z"  # "agent"
+    + f" u=(?:{digits_at_most(BIGINT_MAX)}|-)"  # user
+    + r" \"[^ \"]+ [^ \"]+ [^ \"]+\""  # "method url proto"
+    + f" {digits_at_most(INT_MAX)}"  # status
+    + f" {digits_at_most(BIGINT_MAX)}"  # bytes
+    + f" {digits_at_most(BIGINT_MAX)}ms"  # latency
+    + r" \"[^\"]*\"\z"  # "agent"
 )
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
@@ -54,51 +82,63 @@ def without_final_cr(c: Column) -> Column:
     return F.when(c.endswith("\r"), F.left(c, F.length(c) - F.lit(1))).otherwise(c)
 
 
+def _timestamp(body: Column) -> Column:
+    """The instant at the start of a matching line (fixed width), or null when it is not valid."""
+    return F.try_to_timestamp(F.substr(body, F.lit(1), F.lit(24)), F.lit(TIMESTAMP_FORMAT))
+
+
+def _well_formed(body: Column) -> Column:
+    return body.rlike(LINE_LAYOUT) & _timestamp(body).isNotNull()
+
+
+def _fields(body: Column, pieces: Column) -> dict[str, Column]:
+    """Request fields of a well-formed line body, cut from its pieces split at spaces."""
+
+    def part(i: int) -> Column:
+        return F.get(pieces, i)  # null instead of an error when a line has fewer pieces
+
+    user = F.substr(part(3), F.lit(3), F.length(part(3)) - F.lit(2))
+    return {
+        "event_time": _timestamp(body),
+        "node_in_line": part(1),
+        "client_ip": part(2),
+        "user_id": F.when(user != F.lit("-"), user.try_cast("bigint")),
+        "method": F.substr(part(4), F.lit(2), F.length(part(4))),
+        "url": part(5),
+        "status": part(7).try_cast("int"),
+        "bytes": part(8).try_cast("bigint"),
+        "latency_ms": F.left(part(9), F.length(part(9)) - F.lit(2)).try_cast("bigint"),
+        "agent": F.substr(part(10), F.lit(2), F.length(part(10)) - F.lit(2)),
+    }
+
+
 def with_request_fields(df: DataFrame, line: str = "line") -> DataFrame:
     """Add the parsed request fields and a boolean ``well_formed`` to every row of ``df``.
 
-    Fields are null on malformed rows.
+    Fields are null on malformed rows. The line is matched once and split once per row.
     """
     staged = df.withColumn("_body", without_final_cr(F.col(line)))
-    staged = staged.withColumn("_layout_ok", F.col("_body").rlike(LINE_LAYOUT)).withColumn(
-        "_parts", F.when(F.col("_layout_ok"), F.split(F.col("_body"), " ", 11))
-    )
-    parts = F.col("_parts")
-    user = F.substr(parts[3], F.lit(3), F.length(parts[3]) - F.lit(2))
-    latency = F.left(parts[9], F.length(parts[9]) - F.lit(2))
-    agent = F.substr(parts[10], F.lit(2), F.length(parts[10]) - F.lit(2))
+    staged = staged.withColumn("well_formed", F.coalesce(_well_formed(F.col("_body")), F.lit(False)))
+    staged = staged.withColumn("_pieces", F.when(F.col("well_formed"), F.split(F.col("_body"), " ", 11)))
+    fields = _fields(F.col("_body"), F.col("_pieces"))
     parsed = staged.select(
-        *df.columns,
-        F.try_to_timestamp(parts[0], F.lit(TIMESTAMP_FORMAT)).alias("event_time"),
-        parts[1].alias("node_in_line"),
-        parts[2].alias("client_ip"),
-        (user == F.lit("-")).alias("_anonymous"),
-        strict_long(user, allow_sign=False).alias("user_id"),
-        F.substr(parts[4], F.lit(2), F.length(parts[4])).alias("method"),
-        parts[5].alias("url"),
-        strict_int(parts[7], allow_sign=False).alias("status"),
-        strict_long(parts[8], allow_sign=False).alias("bytes"),
-        strict_long(latency, allow_sign=False).alias("latency_ms"),
-        agent.alias("agent"),
-        F.col("_layout_ok"),
-    )
-    ok = (
-        F.col("_layout_ok")
-        & F.col("event_time").isNotNull()
-        & (F.col("_anonymous") | F.col("user_id").isNotNull())
-        & F.col("status").isNotNull()
-        & F.col("bytes").isNotNull()
-        & F.col("latency_ms").isNotNull()
+        *df.columns, *[F.when(F.col("well_formed"), e).alias(n) for n, e in fields.items()], "well_formed"
     )
-    return parsed.withColumn("well_formed", F.coalesce(ok, F.lit(False))).drop("_layout_ok", "_anonymous")
+    return parsed
 
 
 def requests(df: DataFrame, line: str = "line") -> DataFrame:
-    """Well-formed rows only, as typed request records (``node`` is the node named in the line)."""
-    parsed = with_request_fields(df, line).where(F.col("well_formed"))
-    if "node" in parsed.columns:
-        parsed = parsed.drop("node")
-    return parsed.withColumnRenamed("node_in_line", "node").drop("well_formed")
+    """Well-formed rows only, as typed request records (``node`` is the node named in the line).
+
+    The filter is the layout match plus a fixed-width timestamp check; fields are cut out only
+    for the rows that pass it.
+    """
+    matching = df.withColumn("_body", without_final_cr(F.col(line))).where(_well_formed(F.col("_body")))
+    matching = matching.withColumn("_pieces", F.split(F.col("_body"), " ", 11))
+    kept = [c for c in df.columns if c != "node"]
+    fields = _fields(F.col("_body"), F.col("_pieces"))
+    parsed = matching.select(*kept, *[e.alias(n) for n, e in fields.items()])
+    return parsed.withColumnRenamed("node_in_line", "node")
 
 
 def split_requests(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
