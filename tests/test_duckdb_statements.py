@@ -1,4 +1,4 @@
-"""Every job that has reference SQL must return exactly what DuckDB returns for it.
+"""Every job that has a DuckDB statement must return exactly what DuckDB returns for it.
 
 Checked at sf0.01 and on the small ``odd`` tables, which hold nulls, repeated rows and keys.
 """
@@ -33,12 +33,12 @@ def test_jobs_found() -> None:
 
 
 @pytest.mark.parametrize("label,job,sql", JOBS, ids=[j[0] for j in JOBS])
-def test_matches_reference_sql(spark, sf001, label, job, sql) -> None:
+def test_matches_duckdb_statement(spark, sf001, label, job, sql) -> None:
     assert_same(job(spark, sf001), sf001, sql)
 
 
 
 
 @pytest.mark.parametrize("label,job,sql", JOBS, ids=[j[0] for j in JOBS])
-def test_matches_reference_sql_on_odd_tables(spark, odd, label, job, sql) -> None:
+def test_matches_duckdb_statement_on_odd_tables(spark, odd, label, job, sql) -> None:
     assert_same(job(spark, odd), odd, sql)
