@@ -18,7 +18,7 @@ from keelson.operators.sketches import heavy_hitters
 from keelson.session import new_output_folder
 from keelson.sources.tables import read_table
 
-# DuckDB definition of the corpus words, shared by the DuckDB statement below.
+# DuckDB definition of the corpus words, shared by the job statements below.
 WORDS_SQL = """
 WITH words AS (
   SELECT unnest(CASE WHEN line = '' THEN ['']

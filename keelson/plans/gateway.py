@@ -28,7 +28,7 @@ from keelson.sources.gateway import (
 from keelson.sources.outcomes import read_outcome, store_outcomes
 from keelson.sources.tables import read_table
 
-# DuckDB statement of the well-formed lines, shared by the DuckDB statement below.
+# DuckDB statement of the well-formed lines, shared by the job statements below.
 REQUESTS_SQL = r"""
 WITH g AS (
   SELECT line_id, received_at, line,

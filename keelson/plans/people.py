@@ -35,7 +35,7 @@ class Person:
     age: Annotated[int, "int"]
 
 
-# DuckDB definitions of good comma-separated person lines, shared by the DuckDB statement below.
+# DuckDB definitions of good comma-separated person lines, shared by the job statements below.
 CSV_PEOPLE_SQL = r"""
 WITH pieces AS (
   SELECT line_id, line, string_split(line, ',') AS p FROM person_lines),

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB running DuckDB statement over the same Parquet tables."""
+"""Comparing a Spark result with DuckDB running a statement over the same Parquet tables."""
 
 from __future__ import annotations
 
