@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.layout import persisted
+from keelson.operators.layout import persisted, widen
 from keelson.operators.layout import rebalance as spread
 from keelson.operators.metrics import write_observed
 from keelson.operators.ordering import first_k_positions, top_k
@@ -57,8 +57,13 @@ requests AS (
 """
 
 
+def _log(spark: SparkSession, root: str) -> DataFrame:
+    """The raw log, spread over the cluster first when the scan alone would use few cores."""
+    return widen(read_table(spark, root, "gateway_lines"))
+
+
 def _requests(spark: SparkSession, root: str) -> DataFrame:
-    return requests(read_table(spark, root, "gateway_lines"))
+    return requests(_log(spark, root))
 
 
 GATEWAY_PARSE_SQL = (
@@ -71,7 +76,7 @@ GATEWAY_PARSE_SQL = (
 def parse_log(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Store typed request records and quarantined lines in one pass; return both, read back."""
     target = out or new_output_folder(spark, "gateway_parse")
-    parsed = with_request_fields(read_table(spark, root, "gateway_lines")).drop("node").withColumnRenamed(
+    parsed = with_request_fields(_log(spark, root)).drop("node").withColumnRenamed(
         "node_in_line", "node"
     )
     store_outcomes(parsed, F.col("well_formed"), RECORD_COLUMNS, ["line_id", "line"], target)
