@@ -193,3 +193,19 @@ def map_partitions_with_index(spark: SparkSession, root: str, partitions: int =
     lines = read_table(spark, root, "text_lines").select("line_id", "line")
     routed = with_partition_id(route_by_key(lines, "line_id", partitions), "pid")
     return routed.select("line_id", "pid", append_marker("line", "~").alias("value"))
+
+
+CORPUS_WORDS_SQL = """
+SELECT line_id, pos, word FROM (
+  SELECT line_id, generate_subscripts(w, 1) - 1 AS pos, unnest(w) AS word FROM (
+    SELECT line_id, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                         ELSE string_split(rtrim(line, ' '), ' ') END AS w
+    FROM text_lines))"""
+
+
+def corpus_words(spark: SparkSession, root: str) -> DataFrame:
+    """One row per word occurrence: the line it came from and its 0-based place in the line."""
+    lines = read_table(spark, root, "text_lines").select("line_id", "line")
+    return lines.select("line_id", F.posexplode(split_words(F.col("line"))).alias("pos", "word")).select(
+        "line_id", F.col("pos").cast("int").alias("pos"), "word"
+    )

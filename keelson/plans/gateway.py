@@ -26,7 +26,7 @@ from keelson.sources.gateway import (
     with_request_fields,
 )
 from keelson.sources.outcomes import read_outcome, store_outcomes
-from keelson.sources.tables import read_table
+from keelson.sources.tables import literal_table, read_table
 
 # DuckDB statement of the well-formed lines, shared by the job statements below.
 REQUESTS_SQL = r"""
@@ -276,3 +276,34 @@ def gateway_latency_quantiles_approx(spark: SparkSession, root: str, accuracy: i
     return per_path.select(
         "path", "requests", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99")
     )
+
+
+# HTTP status classes by leading digit, as named by the HTTP specification.
+STATUS_CLASSES = [
+    (1, "informational"),
+    (2, "success"),
+    (3, "redirection"),
+    (4, "client error"),
+    (5, "server error"),
+]
+
+STATUS_CLASS_COUNTS_SQL = (
+    REQUESTS_SQL
+    + """, classes(status_class, label) AS (VALUES (1, 'informational'), (2, 'success'),
+    (3, 'redirection'), (4, 'client error'), (5, 'server error'))
+SELECT r.status_class, c.label, r.requests
+FROM (SELECT (status // 100)::INT AS status_class, count(*) AS requests FROM requests GROUP BY 1) r
+LEFT JOIN classes c USING (status_class)"""
+)
+
+
+def status_class_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per status class (2xx, 4xx, ...) labelled from a small literal lookup table.
+
+    Requests are counted per class first; the lookup joins the handful of resulting rows.
+    """
+    classes = literal_table(spark, STATUS_CLASSES, "status_class INT, label STRING")
+    per_class = _requests(spark, root).groupBy((F.col("status") / F.lit(100)).cast("int").alias("status_class")).agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+    return per_class.join(F.broadcast(classes), "status_class", "left").select("status_class", "label", "requests")

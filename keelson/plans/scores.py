@@ -370,3 +370,22 @@ def join_one_person(
     scores.createOrReplaceTempView(score_view)
     statement = JOIN_ONE_SPARK_SQL.format(person=person_view, score=score_view)
     return spark.sql(statement, args={"person_id": person_id})
+
+
+PROJECT_TABLES = ["gateway_lines", "text_lines", "person_lines", "person_json", "person", "score", "blocklist"]
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS cnt FROM {name}" for name in PROJECT_TABLES
+)
+
+
+def table_row_counts(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
+    """Row count of every table of the project (Parquet answers from file footers)."""
+    counts = [
+        read_table(spark, root, name).agg(F.count(F.lit(1)).alias("cnt")).select(F.lit(name).alias("table_name"), "cnt")
+        for name in (tables or PROJECT_TABLES)
+    ]
+    out = counts[0]
+    for more in counts[1:]:
+        out = out.unionByName(more)
+    return out

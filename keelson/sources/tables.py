@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,3 +14,13 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``; columns and filters applied later are pushed into the scan."""
     return spark.read.parquet(table_path(root, name))
+
+
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str, slices: int | None = None) -> DataFrame:
+    """A small table written out in code, optionally spread over ``slices`` partitions.
+
+    Meant for lookup lists of fixed, known size; anything that grows with the data belongs in
+    a stored table instead.
+    """
+    df = spark.createDataFrame(list(rows), schema)
+    return df.repartition(slices) if slices else df
