@@ -106,6 +106,14 @@ def full_join_flagged(
     return pairs.unionByName(left_only.select(columns)).unionByName(right_only.select(columns))
 
 
+def _split_key(df: DataFrame, key: str, value: str) -> DataFrame:
+    """(``_kn`` is-null flag, ``_kv`` key with null replaced, ``_v``): a key that is never null."""
+    filler = F.lit(0).cast(df.schema[key].dataType)
+    return df.select(
+        F.col(key).isNull().alias("_kn"), F.coalesce(F.col(key), filler).alias("_kv"), F.col(value).alias("_v")
+    )
+
+
 def cogroup(
     left: DataFrame,
     right: DataFrame,
@@ -120,17 +128,23 @@ def cogroup(
     """One row per key of either side with both sides' values as sorted arrays, nulls first.
 
     Each side is gathered on its own first (one row per key), so the final full join is
-    one-to-one and never forms a cross product. A side without rows for a key gives ``[]``.
+    one-to-one and never forms a cross product. The key travels as (is-null flag, key with
+    null filled in), which keeps null a key of its own and lets the join use plain equality on
+    the columns both sides are already partitioned by: no shuffle beyond the aggregations.
+    Keys must have a type that an integer casts to (numbers, text). A side without rows for a
+    key gives ``[]``.
     """
-    lg = gather_sorted(left.select(F.col(left_key).alias("_k"), F.col(left_value).alias("_v")), "_k", "_v", left_name)
-    rg = gather_sorted(right.select(F.col(right_key).alias("_k"), F.col(right_value).alias("_v")), "_k", "_v", right_name)
-    lg = lg.withColumnRenamed("_k", "_lk")
-    rg = rg.withColumnRenamed("_k", "_rk")
-    joined = lg.join(rg, lg["_lk"].eqNullSafe(rg["_rk"]), "full")
+    lg = gather_sorted(
+        _split_key(left, left_key, left_value).select(F.struct("_kn", "_kv").alias("_k"), "_v"), "_k", "_v", left_name
+    )
+    rg = gather_sorted(
+        _split_key(right, right_key, right_value).select(F.struct("_kn", "_kv").alias("_k"), "_v"), "_k", "_v", right_name
+    )
+    joined = lg.join(rg, "_k", "full")
     left_type = left.schema[left_value].dataType.simpleString()
     right_type = right.schema[right_value].dataType.simpleString()
     return joined.select(
-        F.coalesce(F.col("_lk"), F.col("_rk")).alias(key),
+        F.when(~F.col("_k._kn"), F.col("_k._kv")).alias(key),
         F.coalesce(F.col(left_name), F.array().cast(f"array<{left_type}>")).alias(left_name),
         F.coalesce(F.col(right_name), F.array().cast(f"array<{right_type}>")).alias(right_name),
     )
