@@ -166,13 +166,3 @@ def drop_listed(
     entries = listing.where(F.col(entry).isNotNull()).select(F.col(entry).alias("_entry")).distinct()
     entries = checked_broadcast(entries, max_broadcast_rows)
     return df.join(entries, df[column] == entries["_entry"], "left_anti")
-
-
-def semi_match(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``other`` (left semi join, plain equality)."""
-    return df.join(other, df[key] == other[other_key], "left_semi")
-
-
-def anti_match(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
-    """Rows of ``df`` whose key occurs nowhere in ``other``; a null key never matches."""
-    return df.join(other, df[key] == other[other_key], "left_anti")

@@ -6,7 +6,6 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from keelson.streaming import gateway as gateway_streams
 from keelson.streaming import words as word_streams
