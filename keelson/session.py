@@ -2,12 +2,13 @@
 
 Jobs that must materialise data (a checkpoint, a written ranking, a sink) put it under the shared
 folder the cluster names in ``spark.checkpoint.dir``. Executors on other machines must be able to
-read it back, so a machine-local temporary folder is never used implicitly: if the setting is
-missing the caller has to provide a folder.
+read it back, so on a cluster a missing setting is an error. Only in local mode, where the one
+machine is the whole cluster, does a session without the setting get a fresh local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="keelson-shared-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise SharedFolderMissing(
         "set spark.checkpoint.dir to a folder every executor can reach (for example on HDFS or an "
         "object store) before running jobs that checkpoint or write intermediate tables"
