@@ -22,6 +22,7 @@ def _java_split(line: str) -> list[str]:
     return pieces
 
 
+# Made-up lines with odd spacing, tabs, CR and non-ASCII text.
 LINES = ["a b  ", " a  b", "", "  ", "\t", "a\tb c\r", "x", " ", "a  ", "ñ b", "日本 語 ", " , "]
 
 

@@ -84,10 +84,10 @@ def test_gather_sorted(spark) -> None:
 
 
 def test_drop_listed(spark) -> None:
-    words = spark.createDataFrame([("wordl",), ("usst",), ("haha",), ("hello",), ("aaab",), (None,), ("hello ",)], "value string")
+    words = spark.createDataFrame([("world",), ("stone",), ("haha",), ("hello",), ("aaab",), (None,), ("hello ",)], "value string")
     listing = spark.createDataFrame([("helloxasxt",), ("hello",), (None,), ("hello",)], "entry string")
     got = sorted((r[0] for r in joins.drop_listed(words, "value", listing, "entry").collect()), key=repr)
-    assert got == sorted(["wordl", "usst", "haha", "aaab", None, "hello "], key=repr)
+    assert got == sorted(["world", "stone", "haha", "aaab", None, "hello "], key=repr)
 
 
 def test_sums_are_wide_and_null_on_empty(spark) -> None:
@@ -135,11 +135,11 @@ def test_zip_pairs_and_fails_on_unequal_lengths(spark) -> None:
 
 
 def test_ranked_order_ties_do_not_depend_on_partitions(spark) -> None:
-    words = [("hello", 4), ("usst", 2), ("wordl", 1), ("haha", 1), ("aa", 1), ("ab", 1)]
+    words = [("hello", 4), ("stone", 2), ("world", 1), ("haha", 1), ("aa", 1), ("ab", 1)]  # tied counts
     for parts in (1, 7):
         df = spark.createDataFrame(words, "word string, cnt bigint").repartition(parts)
         ranked = ordering.sort_into_ranges(df, [F.col("cnt").desc(), F.col("word")], 3, "pos")
-        assert [r["word"] for r in ranked.orderBy("pos").collect()] == ["hello", "usst", "aa", "ab", "haha", "wordl"]
+        assert [r["word"] for r in ranked.orderBy("pos").collect()] == ["hello", "stone", "aa", "ab", "haha", "world"]
 
 
 def test_sort_into_ranges_layout(spark) -> None:
