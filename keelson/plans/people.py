@@ -22,7 +22,7 @@ from keelson.operators.rows import map_partitions as map_batches
 from keelson.session import new_output_folder
 from keelson.sources import sinks
 from keelson.sources.delimited import Field, fields_of, leading_integer, split_records, with_parsed_fields
-from keelson.sources.json_lines import person_fields, split_json_records, with_json_object
+from keelson.sources.json_lines import PERSON_LAYOUT, person_fields, split_json_records, with_json_object
 from keelson.sources.outcomes import read_outcome, store_outcomes
 from keelson.sources.tables import read_table
 
@@ -85,7 +85,7 @@ def json_people(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Parsing is the costly step, so a narrow scan is spread over the cluster first.
     """
-    return split_json_records(widen(lines), person_fields())
+    return split_json_records(widen(lines), person_fields(), PERSON_LAYOUT)
 
 
 PERSON_CONFLICTING_IDS_SQL = (
@@ -166,7 +166,7 @@ FROM json_people p JOIN objects o USING (line_id)"""
 def load_people_json(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse person JSON lines; store records and quarantine in one pass; return both, read back."""
     fields = person_fields()
-    parsed = with_json_object(widen(read_table(spark, root, "person_json"))).select(
+    parsed = with_json_object(widen(read_table(spark, root, "person_json")), layout=PERSON_LAYOUT).select(
         "line_id", "line", "_json", "is_empty", *[e.alias(n) for n, e in fields.items()]
     )
     kept = parsed.where(F.col("_json").isNotNull() | ~F.col("is_empty"))

@@ -1,9 +1,10 @@
 """JSON lines: one object per line, typed strictly, with a quarantine for everything else.
 
 Each line is parsed once into a VARIANT. A line is a record when it holds exactly one JSON object
-(white space around it allowed); empty lines are skipped; every other line is quarantined. Field
-values are taken only when the JSON token has the expected kind: a number where text is expected
-(or the other way round) gives null instead of being coerced.
+(white space around it allowed); empty lines are skipped; every other line is quarantined. The
+object is then cast once to a struct of sub-values laid out like the record (keys matched
+case-sensitively), and each sub-value is taken only when its JSON kind is the expected one: a
+number where text is expected (or the other way round) gives null instead of being coerced.
 """
 
 from __future__ import annotations
@@ -18,68 +19,75 @@ JSON_SPACE = " \t\n\r"
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+# Where the person record's values sit in the object; every leaf is kept as a raw JSON value.
+PERSON_LAYOUT = "struct<id variant, name variant, age variant, address struct<city variant, zip variant>, tags variant>"
 
-def _kind(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
+def _kind(v: Column) -> Column:
+    return F.schema_of_variant(v)
 
-def json_integer(v: Column, path: str) -> Column:
-    """BIGINT at ``path`` when it is a JSON integer in range, else null."""
-    return F.when(_kind(v, path).isin(*_INTEGER_KINDS), F.try_variant_get(v, path, "bigint"))
 
+def json_integer(v: Column) -> Column:
+    """BIGINT of a JSON integer value in range, else null."""
+    return F.when(_kind(v).isin(*_INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
 
-def json_string(v: Column, path: str) -> Column:
-    """The JSON string at ``path`` (escapes decoded), else null."""
-    return F.when(_kind(v, path) == F.lit("STRING"), F.try_variant_get(v, path, "string"))
 
+def json_string(v: Column) -> Column:
+    """The text of a JSON string value (escapes decoded), else null."""
+    return F.when(_kind(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
 
-def json_integer_or_digits(v: Column, path: str) -> Column:
+
+def json_integer_or_digits(v: Column) -> Column:
     """A JSON integer, or a JSON string of decimal digits read as that number, else null."""
-    text = json_string(v, path)
+    text = json_string(v)
     from_text = F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
-    return F.coalesce(json_integer(v, path), from_text)
+    return F.coalesce(json_integer(v), from_text)
+
 
+def json_string_array(v: Column) -> Column:
+    """ARRAY<STRING> of a JSON array of strings (nulls allowed, possibly empty), else null."""
+    return F.when(_kind(v).isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(v, "$", "array<string>"))
 
-def json_string_array(v: Column, path: str) -> Column:
-    """ARRAY<STRING> at ``path`` when it is an array of JSON strings (or nulls, or empty), else null."""
-    kind = _kind(v, path)
-    return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(v, path, "array<string>"))
 
+def with_json_object(df: DataFrame, line: str = "line", layout: str | None = None) -> DataFrame:
+    """Add ``_json`` (VARIANT, null unless the line is one JSON object) and ``is_empty``.
 
-def with_json_object(df: DataFrame, line: str = "line", name: str = "_json") -> DataFrame:
-    """Add ``name`` (VARIANT, null unless the line is one JSON object) and ``is_empty``."""
+    With ``layout`` (a struct type whose leaves are ``variant``) also add ``_fields``, the object
+    cast to that struct.
+    """
     trimmed = F.btrim(F.col(line), F.lit(JSON_SPACE))
     parsed = F.try_parse_json(F.col(line))
-    # The parser stops after the first complete value, so also require the object to span the line.
-    is_object = (
-        trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.schema_of_variant(parsed).startswith("OBJECT")
-    )
-    return df.withColumn(name, F.when(is_object, parsed)).withColumn("is_empty", F.col(line) == F.lit(""))
+    # The parser stops after the first complete value, so also require the object to span the
+    # line; a parsed value whose text starts with '{' is an object.
+    is_object = trimmed.startswith("{") & trimmed.endswith("}") & parsed.isNotNull()
+    out = df.withColumn("_json", F.when(is_object, parsed)).withColumn("is_empty", F.col(line) == F.lit(""))
+    if layout:
+        out = out.withColumn("_fields", F.try_variant_get(F.col("_json"), "$", layout))
+    return out
 
 
 def split_json_records(
-    df: DataFrame, fields: dict[str, Column], keep: Sequence[str] = ("line_id",), line: str = "line"
+    df: DataFrame,
+    fields: dict[str, Column],
+    layout: str,
+    keep: Sequence[str] = ("line_id",),
+    line: str = "line",
 ) -> tuple[DataFrame, DataFrame]:
-    """(records: ``keep`` + ``fields`` computed from ``F.col('_json')``, quarantine: ``keep`` + ``line``).
-
-    ``fields`` maps output names to expressions over the parsed object column ``_json``.
-    """
-    staged = with_json_object(df, line)
+    """(records: ``keep`` + ``fields`` computed from ``F.col('_fields')``, quarantine: ``keep`` + ``line``)."""
+    staged = with_json_object(df, line, layout)
     records = staged.where(F.col("_json").isNotNull()).select(*keep, *[e.alias(n) for n, e in fields.items()])
     quarantine = staged.where(F.col("_json").isNull() & ~F.col("is_empty")).select(*keep, line)
     return records, quarantine
 
 
 def person_fields() -> dict[str, Column]:
-    """The person record layout: id, name, age, address.city/zip and tags."""
-    v = F.col("_json")
+    """The person record: id, name, age, address.city/zip and tags, from ``_fields``."""
+    s = F.col("_fields")
     return {
-        "id": json_integer(v, "$.id"),
-        "name": json_string(v, "$.name"),
-        "age": json_integer_or_digits(v, "$.age"),
-        "city": json_string(v, "$.address.city"),
-        "zip": json_string(v, "$.address.zip"),
-        "tags": json_string_array(v, "$.tags"),
+        "id": json_integer(s["id"]),
+        "name": json_string(s["name"]),
+        "age": json_integer_or_digits(s["age"]),
+        "city": json_string(s["address"]["city"]),
+        "zip": json_string(s["address"]["zip"]),
+        "tags": json_string_array(s["tags"]),
     }

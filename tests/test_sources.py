@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keelson.sources import sinks
 from keelson.sources.delimited import Field, fields_of, split_records
 from keelson.sources.gateway import requests, with_request_fields
-from keelson.sources.json_lines import person_fields, split_json_records
+from keelson.sources.json_lines import PERSON_LAYOUT, person_fields, split_json_records
 from keelson.sources.text import read_text_lines
 from keelson.plans.people import Person
 
@@ -69,15 +69,17 @@ def test_json_records_and_quarantine(spark) -> None:
         "[1]",
         '{"id": 5} x',
         '{"age": null, "address": {"city": "Y", "zip": "07"}, "tags": ["t", null]}',
+        '{"ID": 9, "Name": "upper", "address": 5}',
     ]
     df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
-    records, quarantine = split_json_records(df, person_fields())
+    records, quarantine = split_json_records(df, person_fields(), PERSON_LAYOUT)
     got = {r["line_id"]: tuple(r)[1:] for r in records.collect()}
     assert got[0] == (1, "aë", 42, "X", None, [])
     assert got[1] == (None, None, None, None, None, None)
     assert got[2] == (3, None, None, None, None, None)
     assert got[7] == (None, None, None, "Y", "07", ["t", None])
-    assert sorted(got) == [0, 1, 2, 7]
+    assert got[8] == (None, None, None, None, None, None)
+    assert sorted(got) == [0, 1, 2, 7, 8]
     assert sorted(r["line_id"] for r in quarantine.collect()) == [3, 5, 6]
 
 
