@@ -186,9 +186,12 @@ PEOPLE_JSON_AGE_GROUPS_SQL = JSON_PEOPLE_SQL + "SELECT age, count(*) AS gg FROM
 AGE_GROUPS_SPARK_SQL = "SELECT age, count(*) AS gg FROM {view} GROUP BY age"
 
 
-def people_json_age_groups(spark: SparkSession, root: str, view: str = "people") -> DataFrame:
-    """Records per age (null its own group), grouped by a SQL statement over a named view."""
-    records, _ = json_people(read_table(spark, root, "person_json"))
+def people_json_age_groups(spark: SparkSession, root: str, view: str = "people", out: str | None = None) -> DataFrame:
+    """Records per age (null its own group), grouped by a SQL statement over a named view.
+
+    The records and the quarantined lines are stored first; the view is the stored records.
+    """
+    records, _ = load_people_json(spark, root, out)
     records.createOrReplaceTempView(view)
     return spark.sql(AGE_GROUPS_SPARK_SQL.format(view=view))
 
@@ -263,13 +266,17 @@ def runtime_fields(spec: str) -> list[Field]:
     return out
 
 
-def people_text_by_schema(spark: SparkSession, root: str, spec: str = "id:string,name:string,age:int") -> DataFrame:
-    """Parse lines with a schema built at run time (id kept as text), quarantining bad lines."""
+def people_text_by_schema(
+    spark: SparkSession, root: str, spec: str = "id:string,name:string,age:int", out: str | None = None
+) -> DataFrame:
+    """Parse lines with a schema built at run time (id kept as text); store records and quarantine."""
     fields = runtime_fields(spec)
     parsed = with_parsed_fields(read_table(spark, root, "person_lines"), fields)
-    return parsed.where("good").select(
-        "line_id", *[f.name for f in fields], F.concat(F.lit("Name: "), F.col("name")).alias("value")
-    )
+    parsed = parsed.withColumn("value", F.concat(F.lit("Name: "), F.col("name")))
+    target = out or new_output_folder(spark, "people_text_by_schema")
+    record_cols = ["line_id", *[f.name for f in fields], "value"]
+    store_outcomes(parsed, F.col("good"), record_cols, ["line_id", "line"], target)
+    return read_outcome(spark, target, "record", record_cols)
 
 
 TOP_N_SQL = """

@@ -97,3 +97,16 @@ def test_sinks_hold_each_row_once(spark, sf0001) -> None:
     pfolder = _out()
     stored = people.partition_sink(spark, sf0001, folder=pfolder)
     assert stored.count() == read_table(spark, sf0001, "person_json").count()
+
+
+def test_parsers_by_schema_and_age_groups_store_quarantine(spark, sf0001) -> None:
+    out = _out()
+    records = people.people_text_by_schema(spark, sf0001, out=out)
+    quarantine = spark.read.parquet(out).where("outcome = 'quarantine'")
+    assert records.count() + quarantine.count() == read_table(spark, sf0001, "person_lines").count()
+    json_out = _out()
+    groups = people.people_json_age_groups(spark, sf0001, out=json_out)
+    stored = spark.read.parquet(json_out)
+    assert groups.agg(F.sum("gg")).first()[0] == stored.where("outcome = 'record'").count()
+    lines = read_table(spark, sf0001, "person_json")
+    assert stored.count() + lines.where(F.col("line") == "").count() == lines.count()
