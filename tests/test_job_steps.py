@@ -46,7 +46,10 @@ def test_word_counts_are_stored(spark, sf0001) -> None:
 
 def test_routing_and_layout_jobs(spark, sf0001) -> None:
     assert scores.route_by_key(spark, sf0001).rdd.getNumPartitions() == 3
-    assert gateway.rebalance(spark, sf0001).rdd.getNumPartitions() == 64
+    spread = gateway.rebalance(spark, sf0001)
+    assert spread.rdd.getNumPartitions() == 64
+    held = spread.groupBy(F.spark_partition_id().alias("p")).count()
+    assert held.count() == 64 and held.agg(F.max("count") - F.min("count")).first()[0] <= 1
     assert corpus.map_partitions_with_index(spark, sf0001).rdd.getNumPartitions() == 4
     compacted = scores.compact(spark, sf0001)
     assert compacted.rdd.getNumPartitions() <= 2
