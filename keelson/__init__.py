@@ -13,4 +13,12 @@ The package is organised by what a data team reaches for:
 * ``keelson.streaming`` – the same work over tables that arrive in batches.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions and classes of this package that run on executors (reducers, per-partition
+# transforms, sink writers) travel with the task by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming", "session"]

@@ -76,7 +76,7 @@ class _ManifestWriter:
         self.job = uuid.uuid4().hex
 
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
-        files = sorted(m.file for m in messages if isinstance(m, _Delivered))
+        files = sorted(m.file for m in messages if getattr(m, "file", None))
         fs, path = _filesystem(f"{self.folder}/_manifests/{self.job}.json")
         fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
         with fs.open_output_stream(path) as out:
@@ -84,7 +84,7 @@ class _ManifestWriter:
 
     def abort(self, messages: list[WriterCommitMessage | None]) -> None:
         for m in messages:
-            if isinstance(m, _Delivered):
+            if getattr(m, "file", None):
                 fs, path = _filesystem(m.file)
                 fs.delete_file(path)
 
@@ -124,9 +124,6 @@ class _PartitionWriter(_ManifestWriter, DataSourceArrowWriter):
             return _Delivered(partition, "", 0)
         return _Delivered(partition, name, rows)
 
-    def commit(self, messages: list[WriterCommitMessage | None]) -> None:
-        super().commit([m for m in messages if not (isinstance(m, _Delivered) and not m.file)])
-
 
 class RowSink(DataSource):
     """``df.write.format("keelson_row_sink").option("path", folder).mode("append").save()``."""
