@@ -10,7 +10,8 @@ spaces or double quotes, status/bytes/lat digits, and an agent without double qu
 that overflow their column type make the line malformed, so every input row lands in exactly one
 of the two outputs.
 
-Validation is one regular expression; the fields are then cut out with a single ``split`` (all
+Validation is one regular expression plus a cast of the fixed-width timestamp; the fields are then
+cut out with a single ``split`` (all
 fields before the agent are free of spaces once the line has matched), which is cheaper than one
 regular-expression extraction per field.
 """
@@ -59,7 +60,6 @@ LINE_LAYOUT = (
     + f" {digits_at_most(BIGINT_MAX)}ms"  # latency
     + r" \"[^\"]*\"\z"  # "agent"
 )
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 RECORD_COLUMNS = [
     "line_id",
@@ -83,8 +83,14 @@ def without_final_cr(c: Column) -> Column:
 
 
 def _timestamp(body: Column) -> Column:
-    """The instant at the start of a matching line (fixed width), or null when it is not valid."""
-    return F.try_to_timestamp(F.substr(body, F.lit(1), F.lit(24)), F.lit(TIMESTAMP_FORMAT))
+    """The instant at the start of a matching line, or null when it names no valid instant.
+
+    The layout has already fixed the text to ``yyyy-MM-ddTHH:mm:ss.SSSZ``, so a plain cast
+    parses it; the trailing ``Z`` makes the result independent of the session time zone, and an
+    impossible date or time (Feb 30, hour 24) gives null. This is several times cheaper than a
+    pattern-driven parse.
+    """
+    return F.substr(body, F.lit(1), F.lit(24)).try_cast("timestamp")
 
 
 def _well_formed(body: Column) -> Column:
