@@ -10,10 +10,9 @@ spaces or double quotes, status/bytes/lat digits, and an agent without double qu
 that overflow their column type make the line malformed, so every input row lands in exactly one
 of the two outputs.
 
-Validation is one regular expression plus a cast of the fixed-width timestamp; the fields are then
-cut out with a single ``split`` (all
-fields before the agent are free of spaces once the line has matched), which is cheaper than one
-regular-expression extraction per field.
+Validation is one regular expression plus a cast of the fixed-width timestamp; the fields are
+then cut out with a single ``split`` (all fields before the agent are free of spaces once the
+line has matched), which is cheaper than one regular-expression extraction per field.
 """
 
 from __future__ import annotations
