@@ -17,6 +17,31 @@ from keelson.session import ensure_checkpoint_dir
 _LOCAL_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
+def _ranged_and_frozen(
+    df: DataFrame, order: list[Column], keep: Sequence[str], partitions: int | None
+) -> DataFrame:
+    """Range-partition and sort on ``order``, tag rows with partition and local place, checkpoint.
+
+    The checkpoint goes to the reliable folder, so every later pass (and a recomputation after
+    a lost executor) sees the very same split.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tagged = ranged.sortWithinPartitions(*order).select(
+        *keep,
+        F.spark_partition_id().alias("_part"),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS))).alias("_local"),
+    )
+    return tagged.checkpoint(eager=True)
+
+
+def _offsets(frozen: DataFrame) -> DataFrame:
+    """Rows before each partition: one row per partition, a bound that does not grow with the data."""
+    counts = frozen.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select("_part", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
+
+
 def with_gap_free_index(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -29,29 +54,11 @@ def with_gap_free_index(
     Positions run 0..n-1 without gaps. ``order_by`` should be unique for positions to repeat
     between runs. Steps: range-partition and sort on the ordering (a sampled, balanced shuffle;
     no single task receives the table), tag each row with its partition and its place inside it,
-    save that narrow copy to the reliable checkpoint folder so every later pass sees the very
-    same split, count rows per partition (one row per partition), turn the counts into running
-    offsets and broadcast them back (their size is the partition count, not the data size).
+    checkpoint that narrow copy, count rows per partition, turn the counts into running offsets
+    and broadcast them back (their size is the partition count, not the data size).
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    order = list(order_by)
-    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
-    tagged = ranged.sortWithinPartitions(*order).select(
-        *keep,
-        F.spark_partition_id().alias("_part"),
-        (F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS))).alias("_local"),
-    )
-    frozen = tagged.checkpoint(eager=True)
-    return _add_offsets(frozen, keep, name)
-
-
-def _add_offsets(frozen: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
-    counts = frozen.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
-    # One row per partition: a bound that does not grow with the data.
-    joined = frozen.join(F.broadcast(offsets), "_part")
+    frozen = _ranged_and_frozen(df, list(order_by), keep, num_partitions)
+    joined = frozen.join(F.broadcast(_offsets(frozen)), "_part")
     return joined.select(*keep, (F.col("_offset") + F.col("_local")).alias(name))
 
 
@@ -63,30 +70,13 @@ def sort_into_ranges(
 ) -> DataFrame:
     """All rows in ``partitions`` range partitions, each sorted, in key order, with global positions.
 
-    ``partitions=None`` lets the session's shuffle settings choose the count.
-
-    Reading partition 0, 1, ... in order gives the global order. The partition layout survives
-    the position join because the offsets table is broadcast and the sorted side streams.
+    ``partitions=None`` lets the session's shuffle settings choose the count. Reading partition
+    0, 1, ... in order gives the global order: the broadcast join streams the checkpointed
+    partitions in their saved, sorted order.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    order = list(order_by)
     keep = df.columns
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    tagged = (
-        ranged.sortWithinPartitions(*order)
-        .select(
-            *keep,
-            F.spark_partition_id().alias("_part"),
-            (F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS))).alias("_local"),
-        )
-    )
-    frozen = tagged.checkpoint(eager=True)
-    counts = frozen.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
-    # The broadcast join streams the checkpointed partitions in their saved, sorted order.
-    joined = frozen.join(F.broadcast(offsets), "_part")
+    frozen = _ranged_and_frozen(df, list(order_by), keep, partitions)
+    joined = frozen.join(F.broadcast(_offsets(frozen)), "_part")
     return joined.select((F.col("_offset") + F.col("_local")).alias(position), *keep)
 
 
