@@ -225,3 +225,14 @@ def test_partition_profile_reports_non_empty_partitions(spark) -> None:
     df = spark.createDataFrame([(k,) for k in [1, 1, 1, 17, 2, None]], "k bigint")
     got = sorted(tuple(r) for r in layout.partition_profile(layout.route_by_key(df, "k", 16)).collect())
     assert got == [(0, 1), (1, 4), (2, 1)]
+
+
+def test_gap_free_index_keeps_the_table_spread(spark, capsys) -> None:
+    df = spark.range(0, 20_000, 1, 4).select((F.col("id") * 7 % 20_000).alias("v"))
+    indexed = ordering.with_gap_free_index(df, [F.col("v")], ["v"], "idx")
+    per_partition = indexed.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_partition) > 1 and max(r["count"] for r in per_partition) < 20_000
+    indexed.explain()
+    plan = capsys.readouterr().out
+    # the only single-partition step is the running sum over one row per partition
+    assert plan.count("SinglePartition") == 1 and "BroadcastHashJoin" in plan
