@@ -229,10 +229,11 @@ def test_partition_profile_reports_non_empty_partitions(spark) -> None:
 
 def test_gap_free_index_keeps_the_table_spread(spark, capsys) -> None:
     df = spark.range(0, 20_000, 1, 4).select((F.col("id") * 7 % 20_000).alias("v"))
-    indexed = ordering.with_gap_free_index(df, [F.col("v")], ["v"], "idx")
+    indexed = ordering.with_gap_free_index(df, [F.col("v")], ["v"], "idx", num_partitions=4)
     per_partition = indexed.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    assert len(per_partition) > 1 and max(r["count"] for r in per_partition) < 20_000
+    assert len(per_partition) == 4 and max(r["count"] for r in per_partition) < 10_000
+    assert sorted(r["idx"] for r in indexed.collect()) == list(range(20_000))
     indexed.explain()
-    plan = capsys.readouterr().out
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
     # the only single-partition step is the running sum over one row per partition
-    assert plan.count("SinglePartition") == 1 and "BroadcastHashJoin" in plan
+    assert final_plan.count("SinglePartition") == 1 and "BroadcastHashJoin" in final_plan
