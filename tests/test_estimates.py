@@ -21,7 +21,7 @@ def _java_words(line: str) -> list[str]:
     return pieces
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("folder", ["sf001", "sf01", "odd"])
 def test_approx_top_words_bounds(spark, request, folder) -> None:
     root = request.getfixturevalue(folder)
     lines = duckdb.sql(f"SELECT line FROM '{root}/text_lines.parquet'").fetchall()
@@ -42,7 +42,7 @@ def _requests(root: str) -> list[tuple]:
     return duckdb_rows(root, sql)[1]
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("folder", ["sf001", "sf01", "odd"])
 def test_daily_users_within_five_percent(spark, request, folder) -> None:
     root = request.getfixturevalue(folder)
     users: dict = defaultdict(set)
@@ -58,7 +58,7 @@ def test_daily_users_within_five_percent(spark, request, folder) -> None:
         assert abs(estimate - len(users[day])) <= 0.05 * len(users[day])
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("folder", ["sf001", "sf01", "odd"])
 def test_latency_quantiles_within_rank_tolerance(spark, request, folder) -> None:
     root = request.getfixturevalue(folder)
     per_path: dict = defaultdict(list)
