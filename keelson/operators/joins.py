@@ -31,17 +31,39 @@ def checked_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFr
     return df
 
 
-def _key_cond(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> Column:
-    return left[left_key].eqNullSafe(right[right_key])
+def _keyed(df: DataFrame, key: str, side: str) -> DataFrame:
+    """Add a never-null form of ``key``: ``_<side>n`` (is it null) and ``_<side>v`` (null filled).
+
+    Joining on both with plain equality matches null with null and nothing else, and unlike
+    ``eqNullSafe`` it lets a distinct-key probe reuse its own aggregation partitioning for the
+    join. Keys must have a type that an integer casts to (numbers, text).
+    """
+    filler = F.lit(0).cast(df.schema[key].dataType)
+    return df.withColumn(f"_{side}n", F.col(key).isNull()).withColumn(f"_{side}v", F.coalesce(F.col(key), filler))
+
+
+_KEY_COLUMNS = ["_ln", "_lv", "_rn", "_rv"]
+
+
+def _same_key() -> Column:
+    return (F.col("_ln") == F.col("_rn")) & (F.col("_lv") == F.col("_rv"))
 
 
-def _distinct_keys(df: DataFrame, key: str, alias: str) -> DataFrame:
-    return df.select(F.col(key).alias(alias)).distinct()
+def _probe(df: DataFrame, key: str, side: str) -> DataFrame:
+    """The distinct keys of ``df`` in never-null form (a partial aggregate collapses hot keys)."""
+    return _keyed(df.select(key), key, side).select(f"_{side}n", f"_{side}v").distinct()
+
+
+def _nulls_for(df: DataFrame, schema_of: DataFrame) -> DataFrame:
+    for field in schema_of.schema.fields:
+        df = df.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return df
 
 
 def inner_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Every (left row, right row) pair with equal keys, nulls equal; repeats multiply."""
-    return left.join(right, _key_cond(left, right, left_key, right_key), "inner")
+    joined = _keyed(left, left_key, "l").join(_keyed(right, right_key, "r"), _same_key(), "inner")
+    return joined.drop(*_KEY_COLUMNS)
 
 
 def left_join_flagged(
@@ -50,14 +72,13 @@ def left_join_flagged(
     """All left rows with their partners; ``flag`` is false for left rows without a partner.
 
     Written as inner join + (left anti distinct right keys) so a right-side hot key is never
-    buffered whole in one sort-merge task.
+    buffered whole in one sort-merge task; the left side's shuffle is shared by both branches.
     """
-    pairs = inner_join(left, right, left_key, right_key).withColumn(flag, F.lit(True))
-    probe = _distinct_keys(right, right_key, "_rk")
-    lonely = left.join(probe, left[left_key].eqNullSafe(probe["_rk"]), "left_anti")
-    for field in right.schema.fields:
-        lonely = lonely.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return pairs.unionByName(lonely.withColumn(flag, F.lit(False)))
+    keyed_left = _keyed(left, left_key, "l")
+    pairs = keyed_left.join(_keyed(right, right_key, "r"), _same_key(), "inner").drop(*_KEY_COLUMNS)
+    lonely = keyed_left.join(_probe(right, right_key, "r"), _same_key(), "left_anti").drop("_ln", "_lv")
+    lonely = _nulls_for(lonely, right)
+    return pairs.withColumn(flag, F.lit(True)).unionByName(lonely.withColumn(flag, F.lit(False)))
 
 
 def right_join_flagged(
@@ -68,8 +89,8 @@ def right_join_flagged(
     The right side is the preserved, streamed side of a left outer join, which adaptive
     execution may split when one of its keys is hot.
     """
-    marked = left.withColumn("_present", F.lit(True))
-    joined = right.join(marked, right[right_key].eqNullSafe(marked[left_key]), "left")
+    marked = _keyed(left, left_key, "l").withColumn("_present", F.lit(True))
+    joined = _keyed(right, right_key, "r").join(marked, _same_key(), "left").drop(*_KEY_COLUMNS)
     return joined.withColumn(flag, F.coalesce(F.col("_present"), F.lit(False))).drop("_present")
 
 
@@ -82,25 +103,26 @@ def full_join_flagged(
     left_flag: str = "in_left",
     right_flag: str = "in_right",
 ) -> DataFrame:
-    """Pairs, plus unmatched rows of both sides; ``key`` holds whichever side's key is present."""
+    """Pairs, plus unmatched rows of both sides; ``key`` holds whichever side's key is present.
+
+    Built from an inner join and two anti joins against distinct keys, because adaptive
+    execution cannot split a skewed key of a full outer join. Each side is shuffled once; the
+    inner and anti branches reuse that shuffle.
+    """
+    keyed_left = _keyed(left, left_key, "l")
+    keyed_right = _keyed(right, right_key, "r")
     pairs = (
-        inner_join(left, right, left_key, right_key)
-        .withColumn(key, F.coalesce(left[left_key], right[right_key]))
+        keyed_left.join(keyed_right, _same_key(), "inner")
+        .drop(*_KEY_COLUMNS)
+        .withColumn(key, F.coalesce(F.col(left_key), F.col(right_key)))
         .withColumn(left_flag, F.lit(True))
         .withColumn(right_flag, F.lit(True))
     )
-    right_probe = _distinct_keys(right, right_key, "_rk")
-    left_only = left.join(right_probe, left[left_key].eqNullSafe(right_probe["_rk"]), "left_anti")
-    left_only = left_only.withColumn(key, F.col(left_key))
-    for field in right.schema.fields:
-        left_only = left_only.withColumn(field.name, F.lit(None).cast(field.dataType))
+    left_only = keyed_left.join(_probe(right, right_key, "r"), _same_key(), "left_anti").drop("_ln", "_lv")
+    left_only = _nulls_for(left_only.withColumn(key, F.col(left_key)), right)
     left_only = left_only.withColumn(left_flag, F.lit(True)).withColumn(right_flag, F.lit(False))
-
-    left_probe = _distinct_keys(left, left_key, "_lk")
-    right_only = right.join(left_probe, right[right_key].eqNullSafe(left_probe["_lk"]), "left_anti")
-    right_only = right_only.withColumn(key, F.col(right_key))
-    for field in left.schema.fields:
-        right_only = right_only.withColumn(field.name, F.lit(None).cast(field.dataType))
+    right_only = keyed_right.join(_probe(left, left_key, "l"), _same_key(), "left_anti").drop("_rn", "_rv")
+    right_only = _nulls_for(right_only.withColumn(key, F.col(right_key)), left)
     right_only = right_only.withColumn(left_flag, F.lit(False)).withColumn(right_flag, F.lit(True))
     columns = pairs.columns
     return pairs.unionByName(left_only.select(columns)).unionByName(right_only.select(columns))
