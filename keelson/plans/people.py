@@ -326,8 +326,13 @@ PERSON_SOURCE_INTERSECT_SQL = (
 
 
 def person_source_intersect(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct ids present in both import sources (nulls ignored)."""
-    csv_ids = csv_people(read_table(spark, root, "person_lines")).select("id")
+    """Distinct ids present in both import sources (nulls ignored): the sources' intersection.
+
+    ``intersect`` would shuffle every id occurrence and deduplicate after the semi join; here
+    each side is deduplicated first (partially, before its shuffle), and the semi join reuses
+    the partitioning of those distinct ids.
+    """
+    csv_ids = csv_people(read_table(spark, root, "person_lines")).select("id").distinct()
     records, _ = json_people(read_table(spark, root, "person_json"))
-    json_ids = records.select("id").where(F.col("id").isNotNull())
-    return csv_ids.intersect(json_ids)
+    json_ids = records.select("id").where(F.col("id").isNotNull()).distinct()
+    return csv_ids.join(json_ids, "id", "left_semi")
