@@ -14,7 +14,7 @@ from keelson.operators.layout import persisted, widen
 from keelson.operators.layout import rebalance as spread
 from keelson.operators.metrics import write_observed
 from keelson.operators.ordering import first_k_positions, top_k
-from keelson.operators.sketches import distinct_estimate, quantile_estimates
+from keelson.operators.sketches import distinct_per_group, quantiles_per_group
 from keelson.session import new_output_folder
 from keelson.sources.gateway import (
     RECORD_COLUMNS,
@@ -258,23 +258,21 @@ def rebalance(spark: SparkSession, root: str, partitions: int = 64) -> DataFrame
     return spread(read_table(spark, root, "gateway_lines").select("line_id", "line"), partitions)
 
 
-def gateway_daily_users_approx(spark: SparkSession, root: str, relative_error: float = 0.01) -> DataFrame:
-    """Per UTC day: exact signed-in requests and an estimate of distinct users (HyperLogLog++)."""
+def gateway_daily_users_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: exact signed-in requests and an estimate of distinct users (HyperLogLog)."""
     signed_in = _requests(spark, root).where(F.col("user_id").isNotNull())
-    return signed_in.groupBy(utc_day(F.col("event_time")).alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        distinct_estimate("user_id", relative_error).alias("users"),
-    )
-
-
-def gateway_latency_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
-    """Per URL path: exact request count and approximate p50/p95/p99 latency."""
-    per_path = _requests(spark, root).groupBy(path_of(F.col("url")).alias("path")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        quantile_estimates("latency_ms", [0.5, 0.95, 0.99], accuracy).alias("_q"),
-    )
-    return per_path.select(
-        "path", "requests", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99")
+    days = signed_in.select(utc_day(F.col("event_time")).alias("day"), "user_id")
+    estimated = distinct_per_group(days, ["day"], "user_id")
+    return estimated.select("day", F.col("rows").alias("requests"), F.col("distinct").alias("users"))
+
+
+def gateway_latency_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per URL path: exact request count and approximate p50/p95/p99 latency (KLL sketches)."""
+    paths = _requests(spark, root).select(path_of(F.col("url")).alias("path"), "latency_ms")
+    estimated = quantiles_per_group(paths, ["path"], "latency_ms", [0.5, 0.95, 0.99])
+    q = F.col("quantiles")
+    return estimated.select(
+        "path", F.col("rows").alias("requests"), q[0].alias("p50"), q[1].alias("p95"), q[2].alias("p99")
     )
 
 
