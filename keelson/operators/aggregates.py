@@ -76,14 +76,19 @@ def reduce_by_key(
     key_arrow = to_arrow_type(key_field.dataType)
     value_arrow = to_arrow_type(out_type)
 
+    def fold(parts: list[pd.Series]) -> pd.Series:
+        return pd.concat(parts).groupby(level=0, dropna=False, sort=False).agg(reducer)
+
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        per_batch = []
+        pending: list[pd.Series] = []
         for batch in batches:
             frame = batch.to_pandas(types_mapper=pd.ArrowDtype)
-            per_batch.append(frame.groupby(key, dropna=False, sort=False)[value].agg(reducer))
-        if not per_batch:
+            pending.append(frame.groupby(key, dropna=False, sort=False)[value].agg(reducer))
+            if len(pending) >= 16:  # keep memory at about one partial value per distinct key
+                pending = [fold(pending)]
+        if not pending:
             return
-        merged = pd.concat(per_batch).groupby(level=0, dropna=False, sort=False).agg(reducer)
+        merged = fold(pending)
         keys = pa.array([None if pd.isna(k) else k for k in merged.index], type=key_arrow)
         values = pa.array([None if _is_missing(v) else v for v in merged.tolist()], type=value_arrow)
         yield pa.RecordBatch.from_arrays([keys, values], names=[key, "_partial"])

@@ -8,6 +8,7 @@ records where the job's purpose is loading.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
 from typing import Annotated
 
 import pyarrow as pa
@@ -123,7 +124,7 @@ def person_unknown_ids(spark: SparkSession, root: str) -> DataFrame:
 MAP_PARTITIONS_SQL = "SELECT line_id, line || '~' AS value FROM person_lines"
 
 
-def map_partitions(spark: SparkSession, root: str, setup=None) -> DataFrame:
+def map_partitions(spark: SparkSession, root: str, setup: Callable[[], str] | None = None) -> DataFrame:
     """Each person line with '~' appended, computed a whole Arrow batch at a time.
 
     ``setup`` (called once per partition, also an empty one) returns the resource the batches
