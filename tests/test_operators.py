@@ -237,3 +237,24 @@ def test_gap_free_index_keeps_the_table_spread(spark, capsys) -> None:
     final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
     # the only single-partition step is the running sum over one row per partition
     assert final_plan.count("SinglePartition") == 1 and "BroadcastHashJoin" in final_plan
+
+
+def test_widen_only_spreads_narrow_inputs(spark, capsys) -> None:
+    narrow = spark.range(0, 100, 1, 1)
+    assert layout.widen(narrow, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(0, 100, 1, 8)
+    same = layout.widen(wide, 4)
+    same.explain()
+    assert same.rdd.getNumPartitions() == 8 and "Exchange" not in capsys.readouterr().out
+
+
+def test_checked_broadcast_falls_back_beyond_its_bound(spark, capsys) -> None:
+    big = spark.range(0, 50).select(F.col("id").cast("string").alias("entry"))
+    small = spark.range(0, 5).select(F.col("id").cast("string").alias("entry"))
+    lines = spark.range(0, 100).select(F.col("id").cast("string").alias("line"))
+    for listing, bound, hinted in ((small, 10, True), (big, 10, False)):
+        kept = joins.drop_listed(lines, "line", listing, "entry", max_broadcast_rows=bound)
+        assert kept.count() == 100 - listing.count()
+        kept.explain(mode="extended")
+        plan = capsys.readouterr().out
+        assert ("BROADCAST" in plan.upper().split("== OPTIMIZED LOGICAL PLAN ==")[1].split("== PHYSICAL PLAN ==")[0]) == hinted
