@@ -30,9 +30,11 @@ def jobs() -> dict[str, Job]:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters.values())
+            signature = inspect.signature(fn)
+            params = list(signature.parameters.values())
             required = [p for p in params if p.default is inspect.Parameter.empty]
-            if [p.name for p in params[:2]] == ["spark", "root"] and len(required) == 2:
+            returns_frame = signature.return_annotation in ("DataFrame", DataFrame)
+            if [p.name for p in params[:2]] == ["spark", "root"] and len(required) == 2 and returns_frame:
                 found[name] = fn
     return dict(sorted(found.items()))
 
