@@ -156,12 +156,10 @@ def cogroup(
     Keys must have a type that an integer casts to (numbers, text). A side without rows for a
     key gives ``[]``.
     """
-    lg = gather_sorted(
-        _split_key(left, left_key, left_value).select(F.struct("_kn", "_kv").alias("_k"), "_v"), "_k", "_v", left_name
-    )
-    rg = gather_sorted(
-        _split_key(right, right_key, right_value).select(F.struct("_kn", "_kv").alias("_k"), "_v"), "_k", "_v", right_name
-    )
+    left_keyed = _split_key(left, left_key, left_value).select(F.struct("_kn", "_kv").alias("_k"), "_v")
+    right_keyed = _split_key(right, right_key, right_value).select(F.struct("_kn", "_kv").alias("_k"), "_v")
+    lg = gather_sorted(left_keyed, "_k", "_v", left_name)
+    rg = gather_sorted(right_keyed, "_k", "_v", right_name)
     joined = lg.join(rg, "_k", "full")
     left_type = left.schema[left_value].dataType.simpleString()
     right_type = right.schema[right_value].dataType.simpleString()

@@ -174,7 +174,8 @@ def load_people_json(spark: SparkSession, root: str, out: str | None = None) ->
     target = out or new_output_folder(spark, "json_scan")
     record_cols = ["line_id", *fields]
     store_outcomes(kept, F.col("_json").isNotNull(), record_cols, ["line_id", "line"], target)
-    return read_outcome(spark, target, "record", record_cols), read_outcome(spark, target, "quarantine", ["line_id", "line"])
+    records = read_outcome(spark, target, "record", record_cols)
+    return records, read_outcome(spark, target, "quarantine", ["line_id", "line"])
 
 
 def json_scan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -233,7 +234,8 @@ def parse_people_text(spark: SparkSession, root: str, out: str | None = None) ->
     target = out or new_output_folder(spark, "people_text")
     record_cols = ["line_id", *[f.name for f in fields]]
     store_outcomes(parsed, F.col("good"), record_cols, ["line_id", "line"], target)
-    return read_outcome(spark, target, "record", record_cols), read_outcome(spark, target, "quarantine", ["line_id", "line"])
+    records = read_outcome(spark, target, "record", record_cols)
+    return records, read_outcome(spark, target, "quarantine", ["line_id", "line"])
 
 
 def people_text_by_class(spark: SparkSession, root: str, view: str = "person_records") -> DataFrame:

@@ -323,7 +323,9 @@ FROM {person} p LEFT JOIN (
   FROM {score} WHERE person_id IS NOT NULL GROUP BY person_id) a ON a.person_id = p.id"""
 
 
-def person_score_summary(spark: SparkSession, root: str, person_view: str = "person", score_view: str = "score") -> DataFrame:
+def person_score_summary(
+    spark: SparkSession, root: str, person_view: str = "person", score_view: str = "score"
+) -> DataFrame:
     """Per person: number, mean and best of their non-null scores, via SQL over named views.
 
     Scores are aggregated per person before the join, so the hot person is one row by then.
@@ -359,7 +361,12 @@ FROM {person} p JOIN {score} s ON p.id = s.person_id AND p.id = :person_id"""
 
 
 def join_one_person(
-    spark: SparkSession, person: DataFrame, scores: DataFrame, person_id: int, person_view: str = "person", score_view: str = "score"
+    spark: SparkSession,
+    person: DataFrame,
+    scores: DataFrame,
+    person_id: int,
+    person_view: str = "person",
+    score_view: str = "score",
 ) -> DataFrame:
     """SQL join of a person table and a score table restricted to one id in the join condition.
 

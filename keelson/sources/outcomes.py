@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def store_outcomes(parsed: DataFrame, good: Column, record_cols: Sequence[str], quarantine_cols: Sequence[str], folder: str) -> None:
+def store_outcomes(
+    parsed: DataFrame, good: Column, record_cols: Sequence[str], quarantine_cols: Sequence[str], folder: str
+) -> None:
     """Write each row of ``parsed`` once, under ``outcome=record`` when ``good`` else ``quarantine``."""
     columns = list(dict.fromkeys([*record_cols, *quarantine_cols]))
     outcome = F.when(good, F.lit("record")).otherwise(F.lit("quarantine")).alias("outcome")
