@@ -20,15 +20,21 @@ from keelson.operators.aggregates import gather_sorted
 SMALL_TABLE_ROWS = 100_000
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them.
+
+    Use it on a plain scan or filter: the limit stops the scan early, while an aggregate or a
+    join below the limit would still run in full.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df`` itself.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the table turned
-    out to be large; the large case falls back to a shuffled join chosen by the planner.
+    The large case falls back to a shuffled join chosen by the planner.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
 def _keyed(df: DataFrame, key: str, side: str) -> DataFrame:
@@ -183,6 +189,10 @@ def drop_listed(
     repeated entries change nothing. A listing of checked small size is broadcast, so the large
     side is never shuffled.
     """
-    entries = listing.where(F.col(entry).isNotNull()).select(F.col(entry).alias("_entry")).distinct()
-    entries = checked_broadcast(entries, max_broadcast_rows)
+    listed = listing.where(F.col(entry).isNotNull()).select(F.col(entry).alias("_entry"))
+    # Checking the raw list bounds the check's cost; its distinct entries are no more numerous.
+    small = has_at_most(listed, max_broadcast_rows)
+    entries = listed.distinct()
+    if small:
+        entries = F.broadcast(entries)
     return df.join(entries, df[column] == entries["_entry"], "left_anti")
