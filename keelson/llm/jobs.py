@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import identifiers, language, line_dedup, packing, simhash
-from keelson.llm.tokens import ByteTokens
+from keelson.llm import identifiers, language, line_dedup, packing, pieces, sections, simhash, token_store, vectors
+from keelson.llm.tokens import ByteTokens, WordTokens
+from keelson.session import new_output_folder
 from keelson.sources.tables import read_table
 
 END_ID = 2
@@ -66,3 +67,37 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language_column(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def line_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every line of each document, encoded as a whole."""
+    tokens = ByteTokens(tokenizer_file("byte_bpe_50k.json", tokenizers))
+    return sections.count_lines(read_table(spark, root, "documents"), tokens)
+
+
+def piece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Checksums of each document's SentencePiece ids and of the text decoded from them."""
+    model = pieces.PieceModel.load(tokenizer_file("piece_bpe_32k.model", tokenizers))
+    docs = read_table(spark, root, "documents")
+    coded = docs.select("doc_id", pieces.encoded_column(F.col("text"), model).alias("coded"))
+    ids = F.col("coded.ids")
+    return coded.select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def stored_token_ranges(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Store the token ids of all documents, read them back, and tell where each document lies."""
+    tokens = WordTokens(tokenizer_file("word_bpe_49k.json", tokenizers))
+    folder = new_output_folder(spark, "tokens")
+    token_store.write_tokens(read_table(spark, root, "documents"), folder, tokens, END_ID)
+    return token_store.with_starts(token_store.read_tokens(spark, folder))
+
+
+def close_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """For each embedding how many others of its label are nearly equal, and the group they form."""
+    links = vectors.vector_links(read_table(spark, root, "embeddings"))
+    return links.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
