@@ -6,10 +6,12 @@ A vocabulary file is read once on the driver and sent with the tasks, so it can
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -51,30 +53,61 @@ class ByteTokens:
 
 
 class WordTokens:
-    """A vocabulary of words with word ends, from a tokenizers JSON file, that drops white space.
+    """A vocabulary of lower-case words with word ends, from a tokenizers JSON file, that drops white space.
 
-    No token reaches across a space, so each different word is encoded once and then looked up.
-    The table of known words starts anew when it holds ``most_words``.
+    No token reaches across white space, so each different word is encoded once and then looked up.
+    The library's whole chain of steps is slow on single words. Words of Latin letters, digits and
+    signs are only lower-cased and cut by the file's own pattern, which is done here; the library's
+    model encodes the parts, and all other words go through the whole chain.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 500_000):
         self.spec = Path(path).read_text(encoding="utf-8")
         self.most_words = most_words
 
-    def encoder(self) -> Callable[[Iterable[str]], list[np.ndarray]]:
-        """A function from texts to their ids."""
+    def encoder(self) -> Callable[[str], np.ndarray]:
+        """A function from text to ids. It starts its table of words anew beyond ``most_words``."""
         tokenizer = Tokenizer.from_str(self.spec)
-        known: dict[str, bytes] = {}
-
-        def encode(texts: Iterable[str]) -> list[np.ndarray]:
-            split = [t.split(" ") for t in texts]
-            if len(known) > self.most_words:
-                known.clear()
-            new = list({w for words in split for w in words if w not in known})
-            for at in range(0, len(new), 10_000):
-                part = new[at : at + 10_000]
-                for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
-            return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in split]
+        steps = json.loads(self.spec)["pre_tokenizer"]["pretokenizers"]
+        parts_of = regex.compile(steps[0]["pattern"]["Regex"]).findall
+        signs = {byte: sign for sign, byte in _byte_of_sign().items()}
+        special = tuple(t["content"] for t in json.loads(self.spec)["added_tokens"])
+
+        def whole(text: str) -> bytes:
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+        def encode_part(part: str) -> bytes:
+            written = part if part.isascii() else "".join([signs[b] for b in part.encode()])
+            return array("I", [t.id for t in tokenizer.model.tokenize(written)]).tobytes()
+
+        parts = _Table(encode_part)
+
+        def encode_word(word: str) -> bytes:
+            if not word.isprintable() or max(word, default="") >= "\u0250":
+                return whole(word)
+            return b"".join(map(parts.__getitem__, parts_of(word.lower())))
+
+        words = _Table(encode_word)
+
+        def encode(text: str) -> np.ndarray:
+            if len(words) > self.most_words:
+                words.clear()
+                parts.clear()
+            if any(token in text for token in special):
+                return np.frombuffer(whole(text), np.uint32)
+            split = text.replace("\n", " ").split(" ")
+            return np.frombuffer(b"".join(map(words.__getitem__, split)), np.uint32)
 
         return encode
+
+
+class _Table(dict):
+    """Values are made when first looked up."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.make(key)
+        return value
