@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from keelson.llm.rows import column
 from keelson.llm.tokens import WordTokens
 
-SCHEMA = "doc_id bigint, ids array<int>"
+SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
 
 
 def ids_column(text: Column, tokens: WordTokens, end_id: int) -> Column:
@@ -30,7 +30,7 @@ def ids_column(text: Column, tokens: WordTokens, end_id: int) -> Column:
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode, end = tokens.encoder(), np.uint32(end_id)
         for texts in batches:
-            found = [np.append(ids, end) for ids in encode(t.as_py() or "" for t in texts)]
+            found = [np.append(ids, end) for ids in (encode(t.as_py() or "") for t in texts)]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             values = np.concatenate(found).astype(np.int32) if found else np.array([], np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
@@ -44,6 +44,7 @@ def write_tokens(docs: DataFrame, folder: str, tokens: WordTokens, end_id: int,
     # Texts are dealt out before they are encoded: finding the ranges reads all rows once more.
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ids = ordered.select("doc_id", ids_column(F.col("text"), tokens, end_id).alias("ids"))
+    ids = ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
     options = {
         "compression": "zstd",
         "orc.bloom.filter.columns": "doc_id",
@@ -55,7 +56,7 @@ def write_tokens(docs: DataFrame, folder: str, tokens: WordTokens, end_id: int,
 
 
 def read_tokens(spark: SparkSession, folder: str, doc_ids: list[int] | None = None) -> DataFrame:
-    """``doc_id`` and ``ids``, of all documents or of some."""
+    """``doc_id``, ``n_tokens`` and ``ids``, of all documents or of some."""
     stored = spark.read.schema(SCHEMA).orc(folder)
     return stored if doc_ids is None else stored.where(F.col("doc_id").isin(doc_ids))
 
@@ -72,9 +73,8 @@ def with_starts(stored: DataFrame) -> DataFrame:
         values, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), ids.offsets.to_numpy()
         return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.int64())
 
-    rows = stored.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"), F.col("_metadata.file_path").alias("file"))
-    files = stored.select("doc_id", F.size("ids").alias("n"), F.col("_metadata.file_path").alias("file")).groupBy("file")
-    totals = files.agg(F.min("doc_id").alias("first_id"), F.sum("n").alias("n"))
+    rows = stored.select("doc_id", "n_tokens", checksum("ids").alias("ids_crc32"), F.col("_metadata.file_path").alias("file"))
+    totals = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     in_file = Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
