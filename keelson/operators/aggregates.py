@@ -8,12 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
 
 
 def _names(cols: str | Sequence[str]) -> list[str]:
@@ -54,59 +52,61 @@ def gather_sorted(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     return lists.select(F.col(key), expanded.alias(name))
 
 
-def reduce_by_key(
-    df: DataFrame,
-    key: str,
-    value: str,
-    reducer: Callable[[pd.Series], object],
-    result_type: str,
-    name: str = "value",
-) -> DataFrame:
-    """Reduce the values of each key with a caller-supplied associative, commutative function.
-
-    ``reducer`` receives a pandas Series of values (nulls included) and returns one value of
-    ``result_type``. It runs as a tree: first inside every input partition, where each Arrow
-    batch is grouped by key and the batch results are merged (no shuffle, like a map-side
-    combine), then once per key over the per-partition results. A hot key therefore reaches the
-    final call as one value per input partition, never as all of its rows.
+Reducer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def reduce_by_key(df: DataFrame, key: str, value: str, reducer: Reducer, name: str = "value") -> DataFrame:
+    """Combine the non-null values of each key, two at a time, with a function of the caller.
+
+    ``reducer(a, b)`` takes two numpy arrays and combines them element by element (``np.add``,
+    ``np.maximum``, ``lambda a, b: a * b``; wrap a function of single values in ``np.vectorize``).
+    Neither order nor grouping of the values may matter to it. A key with null values only gives
+    null, and null is a key of its own.
+
+    Every batch is reduced where it is read, so a hot key is shuffled as one value per batch. The
+    values of a key then meet in one partition and are reduced once more.
     """
-    key_field = df.schema[key]
-    out_type = _parse_type(df, result_type)
-    partial_schema = StructType([key_field, StructField("_partial", out_type, True)])
-    key_arrow = to_arrow_type(key_field.dataType)
-    value_arrow = to_arrow_type(out_type)
+    pairs = df.select(F.col(key), F.col(value).alias(name))
 
-    def fold(parts: list[pd.Series]) -> pd.Series:
-        return pd.concat(parts).groupby(level=0, dropna=False, sort=False).agg(reducer)
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _reduced(batch, reducer)
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[pd.Series] = []
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            frame = batch.to_pandas(types_mapper=pd.ArrowDtype)
-            pending.append(frame.groupby(key, dropna=False, sort=False)[value].agg(reducer))
-            if len(pending) >= 16:  # keep memory at about one partial value per distinct key
-                pending = [fold(pending)]
-        if not pending:
-            return
-        merged = fold(pending)
-        keys = pa.array([None if pd.isna(k) else k for k in merged.index], type=key_arrow)
-        values = pa.array([None if _is_missing(v) else v for v in merged.tolist()], type=value_arrow)
-        yield pa.RecordBatch.from_arrays([keys, values], names=[key, "_partial"])
-
-    @F.pandas_udf(out_type)
-    def combine(values: pd.Series) -> object:  # a Series-to-scalar function is an aggregate
-        return reducer(values)
-
-    partials = df.select(key, value).mapInArrow(partial, partial_schema)
-    return partials.groupBy(key).agg(combine(F.col("_partial")).alias(name))
-
-
-def _is_missing(v: object) -> bool:
-    try:
-        return bool(pd.isna(v))
-    except (TypeError, ValueError):
-        return False
-
-
-def _parse_type(df: DataFrame, ddl: str) -> DataType:
-    return df.sparkSession.createDataFrame([], f"`_v` {ddl}").schema["_v"].dataType
+            waiting.append(batch)
+            if len(waiting) == 16:  # holds about one value per key
+                waiting = [_reduced(pa.concat_batches(waiting), reducer)]
+        if waiting:
+            yield _reduced(pa.concat_batches(waiting), reducer)
+
+    met = pairs.mapInArrow(per_batch, pairs.schema).repartition(key)
+    return met.mapInArrow(per_partition, pairs.schema)
+
+
+def reduce_all(df: DataFrame, value: str, reducer: Reducer, name: str = "value") -> DataFrame:
+    """One row: all non-null values combined as in :func:`reduce_by_key`; null if there is none."""
+    all_rows = df.select(F.lit(0).alias("_all"), value).unionAll(df.sparkSession.sql("SELECT 0, NULL"))
+    return reduce_by_key(all_rows, "_all", value, reducer, name).select(name)
+
+
+def _reduced(batch: pa.RecordBatch, reducer: Reducer) -> pa.RecordBatch:
+    """One row per key. Neighbours of equal key are combined, in rounds, until each key has one value."""
+    keys, values = batch.columns
+    codes = keys.dictionary_encode("encode").indices.to_numpy()
+    order = np.argsort(codes, kind="stable")
+    codes, rows = codes[order], order
+    known = values.is_valid().to_numpy(zero_copy_only=False)[order]
+    firsts = np.flatnonzero(np.diff(codes, prepend=-1))
+    left, at = codes[known], values.take(pa.array(order[known])).to_numpy(zero_copy_only=False).copy()
+    while len(left) and (again := left[1:] == left[:-1]).any():
+        starts = np.flatnonzero(np.diff(left, prepend=-1))
+        place = np.arange(len(left)) - np.repeat(starts, np.diff(starts, append=len(left)))
+        merged = np.flatnonzero((place % 2 == 0)[:-1] & again)
+        at[merged] = reducer(at[merged], at[merged + 1])
+        left, at = left[place % 2 == 0], at[place % 2 == 0]
+    result = np.zeros(len(firsts), at.dtype)
+    empty = np.ones(len(firsts), bool)
+    result[left], empty[left] = at, False
+    return pa.record_batch([keys.take(pa.array(rows[firsts])), pa.array(result, values.type, mask=empty)], batch.schema.names)

@@ -17,26 +17,6 @@ from pyspark.sql import functions as F
 
 from keelson.operators.aggregates import gather_sorted
 
-SMALL_TABLE_ROWS = 100_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them.
-
-    Use it on a plain scan or filter: the limit stops the scan early, while an aggregate or a
-    join below the limit would still run in full.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df`` itself.
-
-    The large case falls back to a shuffled join chosen by the planner.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def _keyed(df: DataFrame, key: str, side: str) -> DataFrame:
     """Add a never-null form of ``key``: ``_<side>n`` (is it null) and ``_<side>v`` (null filled).
 
@@ -111,27 +91,15 @@ def full_join_flagged(
 ) -> DataFrame:
     """Pairs, plus unmatched rows of both sides; ``key`` holds whichever side's key is present.
 
-    Built from an inner join and two anti joins against distinct keys, because adaptive
-    execution cannot split a skewed key of a full outer join. Each side is shuffled once; the
-    inner and anti branches reuse that shuffle.
+    Put the side that may have a hot key on the right: it is the streamed side of an outer join,
+    which adaptive execution can split. The left rows without a partner are found by an anti join
+    against the distinct right keys.
     """
-    keyed_left = _keyed(left, left_key, "l")
-    keyed_right = _keyed(right, right_key, "r")
-    pairs = (
-        keyed_left.join(keyed_right, _same_key(), "inner")
-        .drop(*_KEY_COLUMNS)
-        .withColumn(key, F.coalesce(F.col(left_key), F.col(right_key)))
-        .withColumn(left_flag, F.lit(True))
-        .withColumn(right_flag, F.lit(True))
-    )
-    left_only = keyed_left.join(_probe(right, right_key, "r"), _same_key(), "left_anti").drop("_ln", "_lv")
-    left_only = _nulls_for(left_only.withColumn(key, F.col(left_key)), right)
-    left_only = left_only.withColumn(left_flag, F.lit(True)).withColumn(right_flag, F.lit(False))
-    right_only = keyed_right.join(_probe(left, left_key, "l"), _same_key(), "left_anti").drop("_rn", "_rv")
-    right_only = _nulls_for(right_only.withColumn(key, F.col(right_key)), left)
-    right_only = right_only.withColumn(left_flag, F.lit(False)).withColumn(right_flag, F.lit(True))
-    columns = pairs.columns
-    return pairs.unionByName(left_only.select(columns)).unionByName(right_only.select(columns))
+    right_rows = right_join_flagged(left, right, left_key, right_key, left_flag)
+    right_rows = right_rows.withColumn(right_flag, F.lit(True)).withColumn(key, F.coalesce(F.col(right_key), F.col(left_key)))
+    lonely = _keyed(left, left_key, "l").join(_probe(right, right_key, "r"), _same_key(), "left_anti").drop("_ln", "_lv")
+    lonely = _nulls_for(lonely, right).withColumn(key, F.col(left_key))
+    return right_rows.unionByName(lonely.withColumn(left_flag, F.lit(True)).withColumn(right_flag, F.lit(False)))
 
 
 def _split_key(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -176,23 +144,12 @@ def cogroup(
     )
 
 
-def drop_listed(
-    df: DataFrame,
-    column: str,
-    listing: DataFrame,
-    entry: str,
-    max_broadcast_rows: int = SMALL_TABLE_ROWS,
-) -> DataFrame:
+def drop_listed(df: DataFrame, column: str, listing: DataFrame, entry: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals no non-null ``entry`` of ``listing``.
 
     Equality is exact (case, spaces and Unicode form all count). Null entries block nothing and
-    repeated entries change nothing. A listing of checked small size is broadcast, so the large
-    side is never shuffled.
+    repeated entries change nothing. Spark broadcasts the listing if it is small in bytes, so the
+    large side is then not shuffled.
     """
     listed = listing.where(F.col(entry).isNotNull()).select(F.col(entry).alias("_entry"))
-    # Checking the raw list bounds the check's cost; its distinct entries are no more numerous.
-    small = has_at_most(listed, max_broadcast_rows)
-    entries = listed.distinct()
-    if small:
-        entries = F.broadcast(entries)
-    return df.join(entries, df[column] == entries["_entry"], "left_anti")
+    return df.join(listed, df[column] == listed["_entry"], "left_anti")

@@ -107,18 +107,11 @@ def zip_by_position(
 ) -> DataFrame:
     """Pair the i-th row of ``left`` with the i-th row of ``right`` (each in its own order).
 
-    Both sides get a gap-free index and are joined on it. Unequal lengths fail the job at run
-    time instead of silently dropping the surplus rows.
+    Both sides get a gap-free index and are joined on it. Unequal lengths raise ``ValueError``
+    instead of silently dropping the surplus rows.
     """
-    li = with_gap_free_index(left, left_order, left_keep, "_pos").alias("l")
-    ri = with_gap_free_index(right, right_order, right_keep, "_pos").alias("r")
-    joined = li.join(ri, F.col("l._pos") == F.col("r._pos"), "full")
-    unequal = F.col("l._pos").isNull() | F.col("r._pos").isNull()
-
-    def checked(c: Column) -> Column:
-        # Every output column carries the check, so pruning can never skip it.
-        return F.when(unequal, F.raise_error(F.lit("zip: the two inputs have different lengths"))).otherwise(c)
-
-    cols = [checked(F.col(f"l.{c}")).alias(c) for c in left_keep]
-    cols += [checked(F.col(f"r.{c}")).alias(c) for c in right_keep]
-    return joined.select(*cols)
+    li = with_gap_free_index(left, left_order, left_keep, "_pos")
+    ri = with_gap_free_index(right, right_order, right_keep, "_pos")
+    if (n := li.count()) != (m := ri.count()):  # counts checkpointed rows
+        raise ValueError(f"zip: the two inputs have different lengths, {n} and {m}")
+    return li.join(ri, "_pos").drop("_pos")

@@ -16,7 +16,7 @@ from keelson.operators.layout import route_by_key, with_partition_id
 from keelson.operators.ordering import sort_into_ranges, with_gap_free_index
 from keelson.operators.sketches import heavy_hitters
 from keelson.session import new_output_folder
-from keelson.sources.tables import read_table
+from keelson.sources.tables import read_table, sliced_list
 
 # DuckDB definition of the corpus words, shared by the job statements below.
 WORDS_SQL = """
@@ -209,3 +209,16 @@ def corpus_words(spark: SparkSession, root: str) -> DataFrame:
     return lines.select("line_id", F.posexplode(split_words(F.col("line"))).alias("pos", "word")).select(
         "line_id", F.col("pos").cast("int").alias("pos"), "word"
     )
+
+
+LITERAL_SLICES_SQL = """
+WITH entries AS (
+  SELECT row_number() OVER (ORDER BY added_at, entry) - 1 AS pos, entry, count(*) OVER () AS n FROM blocklist)
+SELECT pos, entry, (((pos + 1) * 3 - 1) // n)::INT AS slice FROM entries"""
+
+
+def literal_slices(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
+    """The blocklist, held by the calling program, spread over contiguous slices with each entry's position."""
+    rows = read_table(spark, root, "blocklist").orderBy("added_at", "entry").select("entry").collect()
+    spread = sliced_list(spark, [r["entry"] for r in rows], "STRING", slices, "entry")
+    return with_partition_id(spread, "slice")

@@ -7,10 +7,10 @@ their shuffle, which matters here: one crawler user makes a large share of all r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.layout import persisted, widen
+from keelson.operators.layout import persisted
 from keelson.operators.layout import rebalance as spread
 from keelson.operators.metrics import write_observed
 from keelson.operators.ordering import first_k_positions, top_k
@@ -58,8 +58,7 @@ requests AS (
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
-    """The raw log, spread over the cluster first when the scan alone would use few cores."""
-    return widen(read_table(spark, root, "gateway_lines"))
+    return read_table(spark, root, "gateway_lines")
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
@@ -305,3 +304,11 @@ def status_class_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests")
     )
     return per_class.join(F.broadcast(classes), "status_class", "left").select("status_class", "label", "requests")
+
+
+def gateway_node_partition_skew(spark: SparkSession, root: str, partitions: int = 16) -> DataFrame:
+    """Rows of each node and of the partition it shares when the log is routed by node."""
+    routed = _log(spark, root).select("node").repartition(partitions, "node")
+    nodes = routed.groupBy("node", F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("node_rows"))
+    whole = Window.partitionBy("pid")
+    return nodes.select("node", "node_rows", "pid", F.sum("node_rows").over(whole).alias("partition_rows"))

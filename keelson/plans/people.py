@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.aggregates import count_by_key
-from keelson.operators.layout import widen
 from keelson.operators.ordering import top_k
 from keelson.operators.rows import map_partitions as map_batches
 from keelson.session import new_output_folder
@@ -82,11 +81,8 @@ def csv_people(lines: DataFrame) -> DataFrame:
 
 
 def json_people(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(person records of JSON-object lines, quarantine of non-empty non-object lines).
-
-    Parsing is the costly step, so a narrow scan is spread over the cluster first.
-    """
-    return split_json_records(widen(lines), person_fields(), PERSON_LAYOUT)
+    """(person records of JSON-object lines, quarantine of non-empty non-object lines)."""
+    return split_json_records(lines, person_fields(), PERSON_LAYOUT)
 
 
 PERSON_CONFLICTING_IDS_SQL = (
@@ -167,7 +163,7 @@ FROM json_people p JOIN objects o USING (line_id)"""
 def load_people_json(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse person JSON lines; store records and quarantine in one pass; return both, read back."""
     fields = person_fields()
-    parsed = with_json_object(widen(read_table(spark, root, "person_json")), layout=PERSON_LAYOUT).select(
+    parsed = with_json_object(read_table(spark, root, "person_json"), layout=PERSON_LAYOUT).select(
         "line_id", "line", "_json", "is_empty", *[e.alias(n) for n, e in fields.items()]
     )
     kept = parsed.where(F.col("_json").isNotNull() | ~F.col("is_empty"))

@@ -7,10 +7,23 @@ so that adaptive execution may split the hot key (see :mod:`keelson.operators.jo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import reduce
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.aggregates import count_by_key, gather_sorted, reduce_by_key, sum_all, sum_by_key
+from keelson.functions.text import trim_control
+from keelson.operators.aggregates import (
+    Reducer,
+    count_by_key,
+    gather_sorted,
+    reduce_all,
+    reduce_by_key,
+    sum_all,
+    sum_by_key,
+)
 from keelson.operators.joins import cogroup as cogroup_tables
 from keelson.operators.joins import full_join_flagged, inner_join, left_join_flagged, right_join_flagged
 from keelson.operators.layout import checkpointed as checkpoint_table
@@ -208,27 +221,72 @@ def row_sink(spark: SparkSession, root: str, folder: str | None = None) -> DataF
 CUSTOM_REDUCE_BY_KEY_SQL = SCORE_TOTAL_BY_PERSON_SQL
 
 
-def custom_reduce_by_key(spark: SparkSession, root: str) -> DataFrame:
-    """Per person id, the scores combined by a Python reducer (here: the sum of non-null values)."""
-    scores = read_table(spark, root, "score")
-    return reduce_by_key(scores, "person_id", "score", lambda s: s.sum(min_count=1), "bigint", "total")
+def custom_reduce_by_key(spark: SparkSession, root: str, reducer: Reducer = np.add) -> DataFrame:
+    """Per person id, the non-null scores combined by the caller's function; by default their sum."""
+    scores = read_table(spark, root, "score").select("person_id", F.col("score").cast("bigint"))
+    return reduce_by_key(scores, "person_id", "score", reducer, "total")
 
 
-COLLECT_ROWS_SQL = "SELECT id, name FROM person WHERE id < 1000000100000"
+CUSTOM_REDUCE_ALL_SQL = """
+SELECT 'sum' AS reducer, sum(score)::BIGINT AS value FROM score UNION ALL SELECT 'max', max(score)::BIGINT FROM score"""
+
+SUM_AND_MAX = {"sum": np.add, "max": np.maximum}
+
+
+def custom_reduce_all(spark: SparkSession, root: str, reducers: Mapping[str, Reducer] = SUM_AND_MAX) -> DataFrame:
+    """All non-null scores combined to one value by each of the caller's functions."""
+    scores = read_table(spark, root, "score").select(F.col("score").cast("bigint"))
+    results = [reduce_all(scores, "score", f).select(F.lit(name).alias("reducer"), "value") for name, f in reducers.items()]
+    return reduce(DataFrame.unionAll, results)
+
+
+PERSON_SCORE_PAIRS_SQL = "SELECT person_id, score FROM score"
+
+
+def person_score_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The score table as pairs of a key, the person id, and a value; null ids are a key of their own."""
+    return read_table(spark, root, "score").select("person_id", "score")
 
 
-def collect_small(df: DataFrame, max_rows: int) -> list:
-    """Rows of ``df`` brought to the caller; fails rather than pulling more than ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"result has more than {max_rows} rows; write it out instead of collecting it")
-    return rows
+COURSE_STANDINGS_SQL = r"""
+WITH best AS (
+  SELECT upper(regexp_replace(course, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS course, person_id, max(score) AS best
+  FROM score WHERE person_id IS NOT NULL AND score IS NOT NULL GROUP BY 1, 2)
+SELECT b.course, b.person_id, p.name, b.best, rank() OVER (PARTITION BY b.course ORDER BY b.best DESC) AS place,
+       count(*) OVER (PARTITION BY b.course) AS persons
+FROM best b LEFT JOIN person p ON p.id = b.person_id"""
 
 
-def collect_rows(spark: SparkSession, root: str, below: int = 1000000100000, max_rows: int = 100_000) -> DataFrame:
-    """Persons with ``id < below``, handed to the calling program (returned as a small frame)."""
+def course_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Persons ranked within each course by their best result; equal results share a place.
+
+    There are few courses but many persons, so places come from the number of persons per result
+    rather than from sorting a course's persons in one task.
+    """
+    course = F.upper(trim_control(F.col("course"))).alias("course")
+    scores = read_table(spark, root, "score").where("person_id is not null and score is not null")
+    best = scores.groupBy(course, "person_id").agg(F.max("score").alias("best"))
+    results = best.groupBy("course", "best").agg(F.count(F.lit(1)).alias("n"))
+    course_rows = Window.partitionBy("course")
+    better = course_rows.orderBy(F.desc("best")).rowsBetween(Window.unboundedPreceding, -1)
+    places = results.select(
+        "course", "best", (F.coalesce(F.sum("n").over(better), F.lit(0)) + 1).alias("place"), F.sum("n").over(course_rows).alias("persons")
+    )
+    names = read_table(spark, root, "person").select(F.col("id").alias("person_id"), "name")
+    ranked = best.join(places, ["course", "best"]).join(names, "person_id", "left")
+    return ranked.select("course", "person_id", "name", "best", "place", "persons")
+
+
+COLLECT_ROWS_SQL = "SELECT id, name FROM person WHERE id < 1000000100000"
+
+
+def collect_rows(spark: SparkSession, root: str, below: int = 1000000100000) -> DataFrame:
+    """Persons with ``id < below``, handed to the calling program (returned as a small frame).
+
+    Ids are unique, so the condition bounds the result.
+    """
     person = read_table(spark, root, "person").select("id", "name")
-    rows = collect_small(person.where(F.col("id") < F.lit(below)), max_rows)
+    rows = person.where(F.col("id") < F.lit(below)).collect()
     return spark.createDataFrame(rows, "id BIGINT, name STRING")
 
 

@@ -9,6 +9,7 @@ time. Everything happens in one projection, so Catalyst prunes what a query does
 
 from __future__ import annotations
 
+import re
 import dataclasses
 import typing
 from collections.abc import Sequence
@@ -55,7 +56,7 @@ def _typed(piece: Column, kind: str) -> Column:
 
 def with_parsed_fields(df: DataFrame, fields: Sequence[Field], line: str = "line", sep: str = ",") -> DataFrame:
     """Add one typed column per field and a boolean ``good``; fields are null on bad lines."""
-    pieces = F.split(F.col(line), sep, -1)
+    pieces = F.split(F.col(line), re.escape(sep), -1)
     staged = df.withColumn("_pieces", pieces)
     good_shape = F.size(F.col("_pieces")) == F.lit(len(fields))
     typed = {}

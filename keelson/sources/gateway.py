@@ -146,16 +146,6 @@ def requests(df: DataFrame, line: str = "line") -> DataFrame:
     return parsed.withColumnRenamed("node_in_line", "node")
 
 
-def split_requests(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
-    """(typed records of well-formed rows, quarantine of ``line_id`` and ``line`` for the rest)."""
-    parsed = with_request_fields(df, line)
-    records = parsed.where(F.col("well_formed")).select(
-        *[F.col("node_in_line").alias("node") if c == "node" else F.col(c) for c in RECORD_COLUMNS]
-    )
-    quarantine = parsed.where(~F.col("well_formed")).select("line_id", line)
-    return records, quarantine
-
-
 def path_of(url: Column) -> Column:
     """The url up to, not including, the first '?' (the whole url when there is none)."""
     return F.substring_index(url, "?", 1)

@@ -49,18 +49,25 @@ def json_string_array(v: Column) -> Column:
     return F.when(_kind(v).isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(v, "$", "array<string>"))
 
 
+# Follows the line in the array it is parsed in. Any value after the first moves it out of place.
+_AFTER_LINE = "\u2403 end of line \u2403"
+
+
 def with_json_object(df: DataFrame, line: str = "line", layout: str | None = None) -> DataFrame:
-    """Add ``_json`` (VARIANT, null unless the line is one JSON object) and ``is_empty``.
+    """Add ``_json`` (VARIANT, null unless the line is exactly one JSON object) and ``is_empty``.
 
     With ``layout`` (a struct type whose leaves are ``variant``) also add ``_fields``, the object
-    cast to that struct.
+    cast to that struct. An object that repeats a name is ambiguous and counts as no object.
     """
-    trimmed = F.btrim(F.col(line), F.lit(JSON_SPACE))
-    parsed = F.try_parse_json(F.col(line))
-    # The parser stops after the first complete value, so also require the object to span the
-    # line; a parsed value whose text starts with '{' is an object.
-    is_object = trimmed.startswith("{") & trimmed.endswith("}") & parsed.isNotNull()
-    out = df.withColumn("_json", F.when(is_object, parsed)).withColumn("is_empty", F.col(line) == F.lit(""))
+    # The parser ignores what follows the first value, so the line is parsed as the first element
+    # of an array whose second element is known.
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit(f',"{_AFTER_LINE}"]')))
+    # Filters are not pushed below a generator, so each line is parsed once.
+    once = df.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed")))))
+    alone = F.try_variant_get("_parsed", "$[1]", "string") == F.lit(_AFTER_LINE)
+    is_object = F.btrim(F.col(line), F.lit(JSON_SPACE)).startswith("{") & alone
+    value = F.try_variant_get("_parsed", "$[0]", "variant")
+    out = once.withColumn("_json", F.when(is_object, value)).withColumn("is_empty", F.col(line) == F.lit("")).drop("_parsed")
     if layout:
         out = out.withColumn("_fields", F.try_variant_get(F.col("_json"), "$", layout))
     return out

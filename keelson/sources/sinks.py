@@ -24,6 +24,7 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -102,6 +103,10 @@ class _RowWriter(_ManifestWriter, DataSourceWriter):
 
 
 class _PartitionWriter(_ManifestWriter, DataSourceArrowWriter):
+    def __init__(self, folder: str, schema: pa.Schema) -> None:
+        super().__init__(folder)
+        self.schema = schema
+
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
         ctx = TaskContext.get()
         partition = ctx.partitionId() if ctx else 0
@@ -109,19 +114,13 @@ class _PartitionWriter(_ManifestWriter, DataSourceArrowWriter):
         name = f"{self.folder}/data/{self.job}/part-{partition:05d}-{attempt}.parquet"
         fs, path = _filesystem(name)
         fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-        writer = None  # the connection: opened once per partition, closed at its end
         rows = 0
-        try:
+        # The connection is opened once per partition, an empty one too, and closed before success
+        # is reported: a failure to finish the file then fails the task.
+        with fs.open_output_stream(path) as stream, pq.ParquetWriter(stream, self.schema) as writer:
             for batch in iterator:
-                if writer is None:
-                    writer = pq.ParquetWriter(fs.open_output_stream(path), batch.schema)
                 writer.write_batch(batch)
                 rows += batch.num_rows
-        finally:
-            if writer is not None:
-                writer.close()
-        if writer is None:
-            return _Delivered(partition, "", 0)
         return _Delivered(partition, name, rows)
 
 
@@ -144,7 +143,7 @@ class PartitionSink(DataSource):
         return "keelson_partition_sink"
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceWriter:
-        return _PartitionWriter(self.options["path"])
+        return _PartitionWriter(self.options["path"], to_arrow_schema(schema))
 
 
 def register(spark: SparkSession) -> None:

@@ -11,7 +11,7 @@ from keelson.__main__ import jobs, main
 def test_jobs_are_discovered() -> None:
     found = jobs()
     assert {"word_count", "join_full", "gateway_parse", "json_scan", "top_n"} <= set(found)
-    assert "join_one_person" not in found and "collect_small" not in found
+    assert "join_one_person" not in found
     assert "parse_log" not in found and "load_people_json" not in found  # these return two tables
 
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keelson.operators import aggregates, joins, layout, metrics, ordering, rows
+from keelson.sources.tables import read_table, sliced_list
 
 
 def _set(df):
@@ -102,7 +104,7 @@ def test_sums_are_wide_and_null_on_empty(spark) -> None:
 @given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.one_of(st.none(), st.integers(-50, 50))), max_size=60))
 def test_reduce_by_key_matches_brute_force(spark, pairs) -> None:
     df = spark.createDataFrame(pairs, "k bigint, v bigint").repartition(3)
-    got = {r["k"]: r["total"] for r in aggregates.reduce_by_key(df, "k", "v", lambda s: s.sum(min_count=1), "bigint", "total").collect()}
+    got = {r["k"]: r["total"] for r in aggregates.reduce_by_key(df, "k", "v", np.add, "total").collect()}
     expected: dict = defaultdict(lambda: None)
     for k, v in pairs:
         expected.setdefault(k, None)
@@ -131,7 +133,7 @@ def test_zip_pairs_and_fails_on_unequal_lengths(spark) -> None:
     assert sorted(tuple(r) for r in zipped.collect()) == [("lisi", 200), ("wangwu", 300), ("zhangsan", 100)]
     longer = spark.createDataFrame([(100, 0), (200, 1), (300, 2), (400, 3)], "score int, pos bigint")
     with pytest.raises(Exception, match="different lengths"):
-        ordering.zip_by_position(names, [F.col("pos")], ["name"], longer, [F.col("pos")], ["score"]).collect()
+        ordering.zip_by_position(names, [F.col("pos")], ["name"], longer, [F.col("pos")], ["score"]).count()
 
 
 def test_ranked_order_ties_do_not_depend_on_partitions(spark) -> None:
@@ -239,22 +241,20 @@ def test_gap_free_index_keeps_the_table_spread(spark, capsys) -> None:
     assert final_plan.count("SinglePartition") == 1 and "BroadcastHashJoin" in final_plan
 
 
-def test_widen_only_spreads_narrow_inputs(spark, capsys) -> None:
-    narrow = spark.range(0, 100, 1, 1)
-    assert layout.widen(narrow, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(0, 100, 1, 8)
-    same = layout.widen(wide, 4)
-    same.explain()
-    assert same.rdd.getNumPartitions() == 8 and "Exchange" not in capsys.readouterr().out
-
-
-def test_checked_broadcast_falls_back_beyond_its_bound(spark, capsys) -> None:
-    big = spark.range(0, 50).select(F.col("id").cast("string").alias("entry"))
-    small = spark.range(0, 5).select(F.col("id").cast("string").alias("entry"))
-    lines = spark.range(0, 100).select(F.col("id").cast("string").alias("line"))
-    for listing, bound, hinted in ((small, 10, True), (big, 10, False)):
-        kept = joins.drop_listed(lines, "line", listing, "entry", max_broadcast_rows=bound)
-        assert kept.count() == 100 - listing.count()
-        kept.explain(mode="extended")
-        plan = capsys.readouterr().out
-        assert ("BROADCAST" in plan.upper().split("== OPTIMIZED LOGICAL PLAN ==")[1].split("== PHYSICAL PLAN ==")[0]) == hinted
+def test_small_listing_is_broadcast_without_a_hint(spark, sf001, capsys) -> None:
+    lines = read_table(spark, sf001, "text_lines")
+    joins.drop_listed(lines, "line", read_table(spark, sf001, "blocklist"), "entry").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_reduce_all_takes_any_function(spark) -> None:
+    df = spark.range(1, 1001).select(F.when(F.col("id") % 7 > 0, F.col("id")).alias("v")).repartition(5)
+    assert aggregates.reduce_all(df, "v", np.minimum).first()[0] == 1
+    assert aggregates.reduce_all(df, "v", np.vectorize(lambda a, b: max(a, b))).first()[0] == 1000
+    assert aggregates.reduce_all(df.where("v < 0"), "v", np.add).collect() == [(None,)]
+
+
+def test_sliced_list_is_contiguous(spark) -> None:
+    for n in (0, 1, 4, 10):
+        rows = layout.with_partition_id(sliced_list(spark, list("abcdefghij")[:n], "string", 3)).collect()
+        assert {r["pos"]: r["pid"] for r in rows} == {p: i for i in range(3) for p in range(i * n // 3, (i + 1) * n // 3)}

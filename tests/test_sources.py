@@ -9,12 +9,13 @@ import tempfile
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from keelson.sources import sinks
-from keelson.sources.delimited import Field, fields_of, split_records
+from keelson.plans import people
+from keelson.plans.people import Person
+from keelson.sources import jdbc, sinks
+from keelson.sources.delimited import Field, fields_of, split_records, with_parsed_fields
 from keelson.sources.gateway import requests, with_request_fields
 from keelson.sources.json_lines import PERSON_LAYOUT, person_fields, split_json_records
 from keelson.sources.text import read_text_lines
-from keelson.plans.people import Person
 
 GOOD = '2026-02-03T11:22:33.456Z gw-a02 10.20.4.17 u=2000000040 "GET /api/v1/cart?q=x HTTP/1.1" 200 1834 37ms "AppShell/3.9 (iOS 19.1)"'
 
@@ -70,6 +71,11 @@ def test_json_records_and_quarantine(spark) -> None:
         '{"id": 5} x',
         '{"age": null, "address": {"city": "Y", "zip": "07"}, "tags": ["t", null]}',
         '{"ID": 9, "Name": "upper", "address": 5}',
+        '{"id": 1} {"id": 2}',
+        '{"id": 1}garbage}',
+        '{"id": 1}, {"id": 2}',
+        '{"id": 1}] {}',
+        '{"id": 1, "id": 2}',
     ]
     df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
     records, quarantine = split_json_records(df, person_fields(), PERSON_LAYOUT)
@@ -80,7 +86,22 @@ def test_json_records_and_quarantine(spark) -> None:
     assert got[7] == (None, None, None, "Y", "07", ["t", None])
     assert got[8] == (None, None, None, None, None, None)
     assert sorted(got) == [0, 1, 2, 7, 8]
-    assert sorted(r["line_id"] for r in quarantine.collect()) == [3, 5, 6]
+    assert sorted(r["line_id"] for r in quarantine.collect()) == [3, 5, 6, 9, 10, 11, 12, 13]
+
+
+def test_json_lines_are_parsed_once(spark, sf0001, capsys) -> None:
+    people.people_json_older_than(spark, sf0001).explain()
+    assert capsys.readouterr().out.lower().count("parsejson") == 1
+
+
+def test_bounds_are_read_by_the_database() -> None:
+    assert jdbc.bounds_query("person", "id") == "(SELECT MIN(id) AS lo, MAX(id) AS hi FROM person) bounds"
+
+
+def test_separator_is_taken_literally(spark) -> None:
+    df = spark.createDataFrame([(1, "7|ann|30")], "line_id bigint, line string")
+    row = with_parsed_fields(df, fields_of(people.Person), sep="|").first()
+    assert (row["id"], row["name"], row["age"], row["good"]) == (7, "ann", 30, True)
 
 
 def test_text_files_round_trip(spark) -> None:
