@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import identifiers, language, line_dedup, packing, pieces, sections, simhash, token_store, vectors
+from keelson.llm import identifiers, language, line_dedup, packing, pieces, search, sections, simhash, token_store, vectors
 from keelson.llm.tokens import ByteTokens, WordTokens
 from keelson.session import new_output_folder
 from keelson.sources.tables import read_table
@@ -101,3 +101,10 @@ def close_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """For each embedding how many others of its label are nearly equal, and the group they form."""
     links = vectors.vector_links(read_table(spark, root, "embeddings"))
     return links.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def similar_documents(spark: SparkSession, root: str, every: int = 20) -> DataFrame:
+    """The ten best matches among all documents for each document whose id ``every`` divides, by its whole text."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    queries = docs.where(F.col("doc_id") % every == 0).withColumnRenamed("doc_id", "query_id")
+    return search.top_k(docs, queries)
