@@ -1,8 +1,8 @@
 """Exact top-k search by BM25 over an inverted index with block-max pruning.
 
-Documents are dealt to shards of bounded size. Each shard indexes its documents in blocks and keeps,
+Documents are dealt to shards of bounded size. Each shard indexes its documents in blocks and finds,
 for every term, the largest score that any document of a block gets from it. The sum of these
-maxima over a query's terms bounds the whole block, so blocks are visited from the highest bound
+maxima over a query's terms bounds the whole block (of rare terms the exact sums are known and used), so blocks are visited from the highest bound
 on, and a query leaves out those that cannot beat its k-th best score so far. What is left is scored
 in full. Term weights use document counts of the whole table, so the shards' best merge exactly.
 
@@ -30,6 +30,7 @@ from keelson.session import ensure_checkpoint_dir
 
 TERM = re.compile(r"\w+")
 K1, B = 1.2, 0.75
+COMMON = 8  # queries of a batch that make a term common
 FOUND = "query_id long, doc_id long, score double"
 
 
@@ -69,6 +70,8 @@ class _Best:
 
     def add(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         k = self.scores.shape[1]
+        better = np.flatnonzero(scores.max(axis=1) >= self.scores[rows, -1])
+        rows, scores = rows[better], scores[better]
         all_scores = np.hstack([self.scores[rows], np.where(scores > 0, scores, -np.inf)])
         all_ids = np.hstack([self.ids[rows], np.broadcast_to(ids, scores.shape)])
         # Whatever equals the k-th score may still win by its id, so it is sorted too.
@@ -79,6 +82,16 @@ class _Best:
             self.scores[row], self.ids[row] = s[best], i[best]
 
 
+def _pair_scores(place, query, weight, spots, doc, scores, entries, shape: tuple[int, int]) -> np.ndarray:
+    """Scores (query, document) from the terms at ``place`` alone: each query's use of a term meets each document's."""
+    order = place.argsort(kind="stable")
+    first, last = (np.searchsorted(place[order], spots[entries], side=side) for side in ("left", "right"))
+    uses = last - first
+    entry = np.repeat(entries, uses)
+    use = order[np.arange(len(entry)) - np.repeat(np.cumsum(uses) - uses, uses) + np.repeat(first, uses)]
+    return np.bincount(query[use] * shape[1] + doc[entry], weight[use] * scores[entry], shape[0] * shape[1]).reshape(shape)
+
+
 def _search_shard(mean_length: float, k: int, block: int, batch: int):
     """Score queries (id, terms, weights) against the documents (id, terms, times) of one shard."""
 
@@ -92,29 +105,36 @@ def _search_shard(mean_length: float, k: int, block: int, batch: int):
         doc_ids, query_ids = docs["id"].to_numpy(), queries["id"].to_numpy()
         scores = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[doc] / mean_length))
         n_blocks = -(-len(docs) // block)
-        starts = np.searchsorted(doc, np.arange(n_blocks + 1) * block)
         for at in range(0, len(queries), batch):
             part = queries.slice(at, batch)
             asked, query = _flat(part["terms"])
-            known, place = np.unique(asked, return_inverse=True)
-            weights = np.zeros((len(part), len(known)))
-            weights[query, place] = _flat(part["weights"])[0]
+            weight = _flat(part["weights"])[0]
+            known, place, asking = np.unique(asked, return_inverse=True, return_counts=True)
             spots = np.searchsorted(known, terms).clip(max=len(known) - 1)
-            shared = known[spots] == terms
-            largest = np.zeros((n_blocks, len(known)))
-            np.maximum.at(largest, (doc[shared] // block, spots[shared]), scores[shared])
-            bounds = weights @ largest.T * (1 + 1e-9)
+            entries = np.flatnonzero(known[spots] == terms)
+            # Terms that many queries of the batch share are multiplied as matrices, the others pair by pair.
+            common = np.flatnonzero(asking >= COMMON)
+            rank = np.full(len(known), -1)
+            rank[common] = np.arange(len(common))
+            weights = np.zeros((len(part), len(common)))
+            shared = rank[place] >= 0
+            weights[query[shared], rank[place[shared]]] = weight[shared]
+            dense = entries[rank[spots[entries]] >= 0]
+            rare = _pair_scores(place[~shared], query[~shared], weight[~shared], spots, doc, scores, entries[rank[spots[entries]] < 0], (len(part), len(docs)))
+            largest = np.zeros((n_blocks, len(common)))
+            np.maximum.at(largest, (doc[dense] // block, rank[spots[dense]]), scores[dense])
+            edges = np.searchsorted(doc[dense], np.arange(n_blocks + 1) * block)
+            most_rare = np.maximum.reduceat(rare, np.arange(n_blocks) * block, axis=1)
+            bounds = (weights @ largest.T + most_rare) * (1 + 1e-9)
             best = _Best(len(part), k)
             for b in np.argsort(-bounds.max(axis=0)):
                 rows = np.flatnonzero((bounds[:, b] > 0) & (bounds[:, b] >= best.scores[:, -1]))
                 if not len(rows):
                     continue
-                own = np.arange(starts[b], starts[b + 1])[shared[starts[b] : starts[b + 1]]]
-                used, column_of = np.unique(spots[own], return_inverse=True)
-                ids = doc_ids[b * block : (b + 1) * block]
-                matrix = np.zeros((len(used), len(ids)))
-                matrix[column_of, doc[own] - b * block] = scores[own]
-                best.add(rows, weights[np.ix_(rows, used)] @ matrix, ids)
+                own, span = dense[edges[b] : edges[b + 1]], slice(b * block, (b + 1) * block)
+                matrix = np.zeros((len(common), len(doc_ids[span])))
+                matrix[rank[spots[own]], doc[own] - b * block] = scores[own]
+                best.add(rows, weights[rows] @ matrix + rare[rows, span], doc_ids[span])
             hit = best.scores > -np.inf
             row = np.nonzero(hit)[0]
             found.append(pa.table({"query_id": query_ids[at + row], "doc_id": best.ids[hit], "score": best.scores[hit]}))
@@ -131,7 +151,7 @@ def top_k(
     text_col: str = "text",
     shard_rows: int = 16_384,
     query_rows: int = 16_384,
-    block: int = 256,
+    block: int = 1024,
     batch: int = 256,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``doc_id`` and ``score`` of the ``k`` best documents for each query.
