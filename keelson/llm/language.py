@@ -6,7 +6,8 @@ bounded sample of labelled rows. As averaging and the output layer are linear, t
 one table of class scores per bucket, small enough to travel with every task.
 
 The softmax is calibrated on held-back sample rows by a temperature. The same rows set the score
-below which a prediction is rejected: one that nearly all right predictions exceed.
+below which a prediction is rejected: one that nearly all right predictions exceed, and that is
+never far above a blind guess.
 
 Defined results for odd input: a null text, or one without any letter, is ``und`` with score 0 and
 is rejected. If no row has a label, every text is. Rows with a null label are never trained on.
@@ -109,7 +110,10 @@ def fit(
     temperature = min(np.geomspace(0.05, 20, 60), key=lambda t: -np.log(_softmax(logits / t)[np.arange(len(held)), wanted[held]] + 1e-12).mean())
     shares = _softmax(logits / temperature)
     right = shares.argmax(axis=1) == wanted[held]
-    least = min(0.5, float(np.quantile(shares.max(axis=1)[right], 0.001)) * 0.9) if right.any() else 0.5
+    # Mixed or repetitive texts may score low and still be fine; only those near a blind guess are rejected.
+    least = min(0.5, 1.5 / len(languages))
+    if right.any():
+        least = min(least, 0.9 * float(np.quantile(shares.max(axis=1)[right], 0.001)))
     return LanguageModel(languages, scores.astype(np.float32), float(temperature), least)
 
 
