@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm import identifiers, language, line_dedup, packing, pieces, search, sections, simhash, token_store, vectors
 from keelson.llm.tokens import ByteTokens, WordTokens
-from keelson.session import new_output_folder
+from keelson.session import ensure_checkpoint_dir, new_output_folder
 from keelson.sources.tables import read_table
 
 END_ID = 2
@@ -49,8 +49,10 @@ def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = No
     """Where each piece of every document lies when all are packed into sequences of 1024 tokens."""
     tokens = ByteTokens(tokenizer_file("byte_bpe_50k.json", tokenizers))
     pieces = packing.token_pieces(read_table(spark, root, "documents"), tokens, END_ID)
-    # Only lengths and checksums are moved, not the ids themselves.
-    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    # Only lengths and checksums are moved, not the ids themselves. They are stored first, as finding
+    # the ranges to number them by reads them once more.
+    ensure_checkpoint_dir(spark)
+    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint()
     return packing.pack(narrow, ["doc_id", "piece"])
 
 
