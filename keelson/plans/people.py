@@ -144,8 +144,9 @@ PARTITION_SINK_SQL = "SELECT line_id, line FROM person_json"
 def partition_sink(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write person JSON lines to a folder store, one connection per partition; read it back."""
     target = folder or new_output_folder(spark, "partition_sink")
-    sinks.send_partitions(read_table(spark, root, "person_json").select("line_id", "line"), target)
-    return sinks.read_partition_sink(spark, target, "line_id BIGINT, line STRING")
+    lines = read_table(spark, root, "person_json").select("line_id", "line")
+    sinks.send_partitions(lines, sinks.parquet_files(spark, target, lines.schema))
+    return sinks.read_parquet_files(spark, target, lines.schema)
 
 
 JSON_SCAN_SQL = (

@@ -214,8 +214,9 @@ ROW_SINK_SQL = "SELECT id, name FROM person"
 def row_sink(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Send every person row to a folder sink from the executors, then read back what it holds."""
     target = folder or new_output_folder(spark, "row_sink")
-    sinks.send_rows(read_table(spark, root, "person").select("id", "name"), target)
-    return sinks.read_row_sink(spark, target, "id BIGINT, name STRING")
+    people = read_table(spark, root, "person").select("id", "name")
+    sinks.send_rows(people, sinks.line_files(spark, target))
+    return sinks.read_line_files(spark, target, people.schema)
 
 
 CUSTOM_REDUCE_BY_KEY_SQL = SCORE_TOTAL_BY_PERSON_SQL

@@ -1,191 +1,238 @@
-"""Retry-safe external sinks written from the executors.
+"""Retry-safe external stores written from the executors.
 
-Both sinks are Spark Python data sources, so they use Spark's write commit protocol: each task
-attempt writes its own uniquely named file through one connection, reports it in a commit
-message, and only the messages of the successful attempt of every partition reach ``commit``
-on the driver, which records them in a manifest. Files of failed or speculative attempts are
-never listed, so readers see every row exactly once. ``abort`` removes the files this job made.
+The caller says how to reach the store: a :class:`Store` holds a ``connect`` function, which every
+partition calls once, empty partitions included. The connection takes the partition's rows, returns
+a receipt from ``commit`` and is closed before the task reports success, so an error on closing
+fails the task and the partition is sent again.
 
-* ``keelson_row_sink`` hands rows to the connection one at a time (JSON lines).
-* ``keelson_partition_sink`` opens one connection per partition and writes Arrow batches
-  (Parquet), never building Python row objects.
+Receipts travel by Spark's write commit protocol: only those of the successful attempt of every
+partition reach ``publish``, once, after the last partition. A store that shows nothing before
+``publish`` names it therefore holds every row exactly once; one that writes by key may do without.
+
+* :func:`send_rows` hands rows to the connection one at a time.
+* :func:`send_partitions` hands over Arrow batches, never building Python row objects.
+
+:func:`line_files` and :func:`parquet_files` are stores that keep a folder of files.
 """
 
 from __future__ import annotations
 
+import base64
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
-from pyspark import TaskContext
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:") :]
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
+class Connection(Protocol):
+    """One partition's connection to a store."""
 
+    def send(self, rows: Row | pa.RecordBatch) -> None: ...
 
-def _json_value(v: object) -> object:
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    return v
+    def commit(self) -> object:
+        """Finish what was sent and return a receipt for it."""
 
+    def close(self) -> None:
+        """Called once, after success and failure alike."""
 
-@dataclass
-class _Delivered(WriterCommitMessage):
-    partition: int
-    file: str
-    rows: int
 
+def _nothing(receipts: list[object]) -> None:
+    pass
 
-class _Connection:
-    """A connection to the folder store: one open file per task attempt."""
 
-    def __init__(self, folder: str, job: str, suffix: str) -> None:
-        ctx = TaskContext.get()
-        self.partition = ctx.partitionId() if ctx else 0
-        attempt = ctx.taskAttemptId() if ctx else 0
-        self.name = f"{folder}/data/{job}/part-{self.partition:05d}-{attempt}.{suffix}"
-        self.fs, path = _filesystem(self.name)
-        self.fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-        self.stream = self.fs.open_output_stream(path)
-        self.rows = 0
+@dataclass(frozen=True)
+class Store:
+    """``publish`` gets the receipts of a finished job, ``discard`` those known of a failed one."""
 
-    def send_line(self, text: str) -> None:
-        self.stream.write((text + "\n").encode("utf-8"))
-        self.rows += 1
+    connect: Callable[[], Connection]
+    publish: Callable[[list[object]], None] = _nothing
+    discard: Callable[[list[object]], None] = _nothing
 
-    def close(self) -> _Delivered:
-        self.stream.close()
-        return _Delivered(self.partition, self.name, self.rows)
+
+@dataclass
+class _Delivered(WriterCommitMessage):
+    receipt: object
 
 
-class _ManifestWriter:
-    def __init__(self, folder: str) -> None:
-        self.folder = folder.rstrip("/")
-        self.job = uuid.uuid4().hex
+class _StoreWriter:
+    def __init__(self, store: Store) -> None:
+        self.store = store
+
+    def write(self, iterator: Iterator[Row] | Iterator[pa.RecordBatch]) -> WriterCommitMessage:
+        connection = self.store.connect()
+        try:
+            for rows in iterator:
+                connection.send(rows)
+            receipt = connection.commit()
+        finally:
+            connection.close()
+        return _Delivered(receipt)
 
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
-        files = sorted(m.file for m in messages if getattr(m, "file", None))
-        fs, path = _filesystem(f"{self.folder}/_manifests/{self.job}.json")
-        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-        with fs.open_output_stream(path) as out:
-            out.write(json.dumps({"job": self.job, "files": files}).encode("utf-8"))
+        self.store.publish([m.receipt for m in messages if m is not None])
 
     def abort(self, messages: list[WriterCommitMessage | None]) -> None:
-        for m in messages:
-            if getattr(m, "file", None):
-                fs, path = _filesystem(m.file)
-                fs.delete_file(path)
+        self.store.discard([m.receipt for m in messages if m is not None])
 
 
-class _RowWriter(_ManifestWriter, DataSourceWriter):
-    def write(self, iterator: Iterator[Row]) -> WriterCommitMessage:
-        connection = _Connection(self.folder, self.job, "jsonl")
-        try:
-            for row in iterator:  # one row at a time, as a per-record sink API would take them
-                connection.send_line(json.dumps({k: _json_value(v) for k, v in row.asDict().items()}))
-        except BaseException:
-            connection.stream.close()
-            raise
-        return connection.close()
+class _RowWriter(_StoreWriter, DataSourceWriter):
+    pass
 
 
-class _PartitionWriter(_ManifestWriter, DataSourceArrowWriter):
-    def __init__(self, folder: str, schema: pa.Schema) -> None:
-        super().__init__(folder)
-        self.schema = schema
-
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
-        ctx = TaskContext.get()
-        partition = ctx.partitionId() if ctx else 0
-        attempt = ctx.taskAttemptId() if ctx else 0
-        name = f"{self.folder}/data/{self.job}/part-{partition:05d}-{attempt}.parquet"
-        fs, path = _filesystem(name)
-        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-        rows = 0
-        # The connection is opened once per partition, an empty one too, and closed before success
-        # is reported: a failure to finish the file then fails the task.
-        with fs.open_output_stream(path) as stream, pq.ParquetWriter(stream, self.schema) as writer:
-            for batch in iterator:
-                writer.write_batch(batch)
-                rows += batch.num_rows
-        return _Delivered(partition, name, rows)
+class _PartitionWriter(_StoreWriter, DataSourceArrowWriter):
+    pass
 
 
 class RowSink(DataSource):
-    """``df.write.format("keelson_row_sink").option("path", folder).mode("append").save()``."""
+    """Hands a store single rows."""
 
     @classmethod
     def name(cls) -> str:
         return "keelson_row_sink"
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceWriter:
-        return _RowWriter(self.options["path"])
+        return _RowWriter(_unpacked(self.options["store"]))
 
 
 class PartitionSink(DataSource):
-    """``df.write.format("keelson_partition_sink").option("path", folder).mode("append").save()``."""
+    """Hands a store Arrow batches."""
 
     @classmethod
     def name(cls) -> str:
         return "keelson_partition_sink"
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceWriter:
-        return _PartitionWriter(self.options["path"], to_arrow_schema(schema))
+        return _PartitionWriter(_unpacked(self.options["store"]))
 
 
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(RowSink)
-    spark.dataSource.register(PartitionSink)
+def _unpacked(store: str) -> Store:
+    return cloudpickle.loads(base64.b64decode(store))
 
 
-def committed_files(folder: str) -> list[str]:
-    """Files listed by every committed job of the sink folder (one small manifest per job)."""
-    fs, base = _filesystem(f"{folder.rstrip('/')}/_manifests")
-    info = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-    files: list[str] = []
-    for entry in info:
-        if entry.type == pafs.FileType.File and entry.path.endswith(".json"):
-            with fs.open_input_stream(entry.path) as f:
-                files.extend(json.loads(f.read().decode("utf-8"))["files"])
-    return files
+def _send(df: DataFrame, source: type[DataSource], store: Store) -> None:
+    # Options of a data source are strings, so the store's functions travel as one.
+    packed = base64.b64encode(cloudpickle.dumps(store)).decode("ascii")
+    df.sparkSession.dataSource.register(source)
+    df.write.format(source.name()).option("store", packed).mode("append").save()
+
+
+def send_rows(df: DataFrame, store: Store) -> None:
+    """Hand every row of ``df`` to ``store`` from the executors, one at a time."""
+    _send(df, RowSink, store)
+
+
+def send_partitions(df: DataFrame, store: Store) -> None:
+    """Hand ``df`` to ``store`` from the executors as Arrow batches."""
+    _send(df, PartitionSink, store)
+
+
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """The folder as Spark itself would resolve it, with its scheme and host."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+
+
+def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
+    """Arrow's file system for a full URI, and the path in it."""
+    scheme, rest = uri.split(":", 1)
+    if scheme == "file":
+        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return pafs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}")
+
+
+class _File:
+    """A new file of the folder; its name is the receipt."""
+
+    def __init__(self, folder: str, suffix: str) -> None:
+        self.name = f"{folder}/data/{uuid.uuid4().hex}.{suffix}"
+        fs, path = _filesystem(self.name)
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        self.stream = fs.open_output_stream(path)
+
+    def commit(self) -> str:
+        self.stream.close()
+        return self.name
 
+    def close(self) -> None:
+        self.stream.close()
+
+
+class _LineFile(_File):
+    def __init__(self, folder: str) -> None:
+        super().__init__(folder, "jsonl")
 
-def send_rows(df: DataFrame, folder: str) -> None:
-    """Hand every row of ``df`` to the row sink at ``folder`` from the executors."""
-    register(df.sparkSession)
-    df.write.format("keelson_row_sink").option("path", folder).mode("append").save()
+    def send(self, row: Row) -> None:
+        values = {k: v.isoformat() if hasattr(v, "isoformat") else v for k, v in row.asDict().items()}
+        self.stream.write((json.dumps(values) + "\n").encode("utf-8"))
+
+
+class _ParquetFile(_File):
+    def __init__(self, folder: str, schema: pa.Schema) -> None:
+        super().__init__(folder, "parquet")
+        self.writer = pq.ParquetWriter(self.stream, schema)
 
+    def send(self, batch: pa.RecordBatch) -> None:
+        self.writer.write_batch(batch)
 
-def send_partitions(df: DataFrame, folder: str) -> None:
-    """Write ``df`` to the partition sink at ``folder``, one connection per partition."""
-    register(df.sparkSession)
-    df.write.format("keelson_partition_sink").option("path", folder).mode("append").save()
+    def commit(self) -> str:
+        self.writer.close()
+        return super().commit()
+
+
+def _list_files(folder: str, files: list[str]) -> None:
+    """Readers see a file once a manifest lists it, so those of failed attempts are never read."""
+    fs, path = _filesystem(f"{folder}/_manifests/{uuid.uuid4().hex}.json")
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(json.dumps({"files": sorted(files)}).encode("utf-8"))
+
+
+def _delete_files(files: list[str]) -> None:
+    for name in files:
+        fs, path = _filesystem(name)
+        fs.delete_file(path)
+
+
+def line_files(spark: SparkSession, folder: str) -> Store:
+    """A folder of JSON lines, for :func:`send_rows`."""
+    uri = full_uri(spark, folder)
+    return Store(partial(_LineFile, uri), partial(_list_files, uri), _delete_files)
+
+
+def parquet_files(spark: SparkSession, folder: str, schema: StructType) -> Store:
+    """A folder of Parquet files, for :func:`send_partitions`."""
+    uri = full_uri(spark, folder)
+    return Store(partial(_ParquetFile, uri, to_arrow_schema(schema)), partial(_list_files, uri), _delete_files)
+
+
+def committed_files(spark: SparkSession, folder: str) -> list[str]:
+    """Files that finished jobs left in the folder (one small manifest per job)."""
+    fs, base = _filesystem(f"{full_uri(spark, folder)}/_manifests")
+    files: list[str] = []
+    for entry in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+        with fs.open_input_stream(entry.path) as f:
+            files.extend(json.loads(f.read().decode("utf-8"))["files"])
+    return files
 
 
-def read_row_sink(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """What the row sink holds: every committed row, read back with ``schema``."""
-    files = committed_files(folder)
-    if not files:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(files)
+def read_line_files(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Every row that finished jobs sent to :func:`line_files`, read with ``schema``."""
+    files = committed_files(spark, folder)
+    return spark.read.schema(schema).json(files) if files else spark.createDataFrame([], schema)
 
 
-def read_partition_sink(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """What the partition sink holds: every committed row."""
-    files = committed_files(folder)
-    if not files:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*files)
+def read_parquet_files(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Every row that finished jobs sent to :func:`parquet_files`."""
+    files = committed_files(spark, folder)
+    return spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)

@@ -43,10 +43,11 @@ def main() -> None:
     )
     flaky_id = F.udf(fail_first_attempt, "bigint")
     flaky = rows.select(flaky_id("id", "pos").alias("id"), "name")
-    sinks.send_rows(flaky, folder + "/rows")
-    held_rows = sinks.read_row_sink(spark, folder + "/rows", "id BIGINT, name STRING")
-    sinks.send_partitions(flaky.select(F.col("id").alias("line_id"), F.col("name").alias("line")), folder + "/parts")
-    held_parts = sinks.read_partition_sink(spark, folder + "/parts", "line_id BIGINT, line STRING")
+    sinks.send_rows(flaky, sinks.line_files(spark, folder + "/rows"))
+    held_rows = sinks.read_line_files(spark, folder + "/rows", "id BIGINT, name STRING")
+    lines = flaky.select(F.col("id").alias("line_id"), F.col("name").alias("line"))
+    sinks.send_partitions(lines, sinks.parquet_files(spark, folder + "/parts", lines.schema))
+    held_parts = sinks.read_parquet_files(spark, folder + "/parts", "line_id BIGINT, line STRING")
     observed = write_observed(flaky, {"n": F.count(F.lit(1)), "total": F.lit(20) + F.sum("id")}, folder + "/copy")
     print(
         json.dumps(

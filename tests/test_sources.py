@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -115,36 +117,76 @@ def test_text_files_round_trip(spark) -> None:
     assert got == sorted([("/a/x.txt", "one \t"), ("/a/x.txt", "two"), ("/a/x.txt", ""), ("/b/y z.txt", "c\rd")])
 
 
-class _FakeContext:
-    def __init__(self, partition: int, attempt: int) -> None:
-        self._p, self._a = partition, attempt
+def _recording_store(log: str, fail_on_close: bool = False) -> sinks.Store:
+    """Every call on a connection leaves a file in ``log``; made here so that it travels with the task."""
 
-    def partitionId(self) -> int:
-        return self._p
+    class Recorder:
+        def __init__(self) -> None:
+            self.key, self.rows = uuid.uuid4().hex, 0
+            self.note("open")
 
-    def taskAttemptId(self) -> int:
-        return self._a
+        def note(self, event: str) -> None:
+            with open(f"{log}/{event}-{self.key}", "x"):
+                pass
 
+        def send(self, row: object) -> None:
+            self.rows += getattr(row, "num_rows", 1)
 
-def test_row_sink_commits_one_attempt_per_partition(spark, monkeypatch) -> None:
+        def commit(self) -> int:
+            self.note("commit")
+            return self.rows
+
+        def close(self) -> None:
+            self.note("close")
+            if fail_on_close:
+                raise OSError("connection lost")
+
+    def publish(receipts: list) -> None:
+        with open(f"{log}/published", "x") as out:
+            out.write(str(sum(receipts)))
+
+    return sinks.Store(Recorder, publish)
+
+
+def _events(log: str, event: str) -> set[str]:
+    return {f.split("-")[1] for f in os.listdir(log) if f.startswith(event + "-")}
+
+
+@pytest.mark.parametrize("send", [sinks.send_rows, sinks.send_partitions])
+def test_one_connection_per_partition_empty_ones_included(spark, send) -> None:
+    log = tempfile.mkdtemp(prefix="keelson-connections-")
+    send(spark.range(0, 3, 1, 5), _recording_store(log))  # three rows in five partitions
+    assert len(_events(log, "open")) == 5
+    assert _events(log, "open") == _events(log, "commit") == _events(log, "close")
+    with open(f"{log}/published") as f:
+        assert f.read() == "3"
+
+
+def test_error_on_close_fails_the_job(spark) -> None:
+    log = tempfile.mkdtemp(prefix="keelson-connections-")
+    with pytest.raises(Exception, match="connection lost"):
+        sinks.send_rows(spark.range(3), _recording_store(log, fail_on_close=True))
+    assert "published" not in os.listdir(log)
+
+
+def test_folder_shows_only_published_files(spark) -> None:
     folder = tempfile.mkdtemp(prefix="keelson-sink-")
-    writer = sinks._RowWriter(folder)
-    rows = [Row(id=1, name="a"), Row(id=2, name=None)]
-    monkeypatch.setattr(sinks.TaskContext, "get", staticmethod(lambda: _FakeContext(0, 7)))
-    failed_attempt = writer.write(iter(rows[:1]))  # an attempt that died after one row
-    monkeypatch.setattr(sinks.TaskContext, "get", staticmethod(lambda: _FakeContext(0, 8)))
-    retried = writer.write(iter(rows))
-    assert failed_attempt.file != retried.file
-    writer.commit([retried])
-    back = sinks.read_row_sink(spark, folder, "id BIGINT, name STRING")
-    assert sorted([tuple(r) for r in back.collect()], key=str) == sorted([(1, "a"), (2, None)], key=str)
-    assert os.path.exists(failed_attempt.file)  # left behind but never listed
-
-
-def test_partition_sink_round_trip(spark) -> None:
+    store = sinks.line_files(spark, folder)
+    attempts = [store.connect(), store.connect()]
+    attempts[0].send(Row(id=1, name="a"))  # an attempt that died after one row
+    attempts[0].close()
+    for row in (Row(id=1, name="a"), Row(id=2, name=None)):
+        attempts[1].send(row)
+    store.publish([attempts[1].commit()])
+    attempts[1].close()
+    back = sinks.read_line_files(spark, folder, "id BIGINT, name STRING")
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "a"), (2, None)]
+
+
+def test_parquet_files_round_trip(spark) -> None:
     folder = tempfile.mkdtemp(prefix="keelson-psink-")
     df = spark.range(0, 1000, 1, 7).select(F.col("id").alias("line_id"), F.concat(F.lit("l"), F.col("id")).alias("line"))
-    sinks.send_partitions(df, folder)
-    back = sinks.read_partition_sink(spark, folder, "line_id BIGINT, line STRING")
+    sinks.send_partitions(df, sinks.parquet_files(spark, folder, df.schema))
+    back = sinks.read_parquet_files(spark, folder, df.schema)
     assert back.count() == 1000 and back.distinct().count() == 1000
-    assert len(sinks.committed_files(folder)) == 7
+    assert len(sinks.committed_files(spark, folder)) == 7
