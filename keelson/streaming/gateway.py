@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keelson.sources.gateway import RECORD_COLUMNS, with_request_fields
-from keelson.streaming.batches import latest_per_key, overwrite_batch, per_batch
+from keelson.sources.gateway import RECORD_COLUMNS, requests, with_request_fields
+from keelson.streaming.batches import overwrite_batch, per_batch
 
 
 def start_parse(
@@ -44,24 +44,30 @@ def start_status_windows(
 
     The watermark trails the largest event time of earlier batches by ``lateness``, so a line
     is dropped only when it is older than that, and state for windows behind the watermark is
-    removed: state stays bounded by the lateness allowance. Each batch writes the windows it
-    changed; the newest row per window is its count.
+    removed: state stays bounded by the lateness allowance. A window is appended to ``table`` once,
+    when it closes; until then its count is in the state only.
     """
-    requests = with_request_fields(lines).where("well_formed")
     counts = (
-        requests.withWatermark("event_time", lateness)
+        requests(lines)
+        .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", window).alias("w"), "status")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .select(F.col("w.start").alias("window_start"), "status", "cnt")
     )
     writer = (
-        counts.writeStream.outputMode("update")
+        counts.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: overwrite_batch(batch, table, batch_id))
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_status_windows(spark: SparkSession, table: str) -> DataFrame:
-    """Current count of every (window_start, status)."""
-    return latest_per_key(spark.read.parquet(table), ["window_start", "status"], ["cnt"])
+def read_status_windows(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
+    """Count of every (window_start, status): closed windows from the table, open ones from the state.
+
+    Meant for a stopped stream; while it runs, a window may close between the two reads.
+    """
+    closed = spark.read.parquet(table).select("window_start", "status", "cnt")
+    state = spark.read.format("statestore").load(checkpoint)
+    open_windows = state.select(F.col("key.window.start").alias("window_start"), "key.status", F.col("value.count").alias("cnt"))
+    return closed.unionByName(open_windows)

@@ -73,7 +73,11 @@ def test_status_windows_count_within_lateness(spark) -> None:
         _arrive(spark, batch, schema, f"{base}/in")
         source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
         gateway_streams.start_status_windows(source, f"{base}/table", f"{base}/ck").awaitTermination()
-    got = {(r["window_start"], r["status"]): r["cnt"] for r in gateway_streams.read_status_windows(spark, f"{base}/table").collect()}
+    got = {(r["window_start"], r["status"]): r["cnt"] for r in gateway_streams.read_status_windows(spark, f"{base}/table", f"{base}/ck").collect()}
+    closed = [(r["window_start"], r["status"]) for r in spark.read.parquet(f"{base}/table").collect()]
+    assert len(closed) == len(set(closed)) and set(closed) < set(got)  # some closed, each appended once
+    assert gateway_streams.read_status_windows(spark, f"{base}/table", f"{base}/ck").count() == len(got)
+
     def w(m: int) -> dt.datetime:
         return t0 + dt.timedelta(minutes=m)
 
