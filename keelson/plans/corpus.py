@@ -7,8 +7,13 @@ word per task; a very frequent word never concentrates in one task.
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from keelson.functions.text import append_marker, is_blank, split_words, word_total
 from keelson.operators.joins import drop_listed
@@ -222,3 +227,25 @@ def literal_slices(spark: SparkSession, root: str, slices: int = 3) -> DataFrame
     rows = read_table(spark, root, "blocklist").orderBy("added_at", "entry").select("entry").collect()
     spread = sliced_list(spark, [r["entry"] for r in rows], "STRING", slices, "entry")
     return with_partition_id(spread, "slice")
+
+
+@F.arrow_udf(StringType())
+def _folded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Lower case in composed form, so that spellings and encodings of a word are equal."""
+    for texts in batches:
+        yield pa.array([None if t is None else unicodedata.normalize("NFC", t.lower()) for t in texts.to_pylist()], pa.string())
+
+
+def corpus_search_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """For each term the files that hold it, how often, and how telling that is (``cnt * ln(files / files with it)``).
+
+    Terms are runs of letters, marks and numbers, whatever their case. Lines without a path belong to no file.
+    """
+    lines = read_table(spark, root, "text_lines").where("path IS NOT NULL")
+    files = lines.agg(F.count_distinct("path").alias("files")).first()["files"]
+    terms = F.regexp_extract_all(_folded(F.col("line")), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    counts = lines.select("path", F.explode(terms).alias("term")).groupBy("term", "path").agg(F.count(F.lit(1)).alias("cnt"))
+    spread = counts.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    weight = F.col("cnt") * F.ln(F.lit(float(files)) / F.col("with_term"))
+    index = counts.join(spread, "term").select("term", "path", "cnt", weight.alias("weight"))
+    return _stored(index.sortWithinPartitions("term", "path"), spark, "search_index", out)

@@ -24,6 +24,7 @@ from keelson.sources.gateway import (
     utc_day,
     utc_hour,
     with_request_fields,
+    without_final_cr,
 )
 from keelson.sources.outcomes import read_outcome, store_outcomes
 from keelson.sources.tables import literal_table, read_table
@@ -35,13 +36,13 @@ WITH g AS (
          CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS body
   FROM gateway_lines),
 m AS (
-  SELECT line_id, received_at, line,
+  SELECT line_id, received_at, line, body,
          regexp_full_match(body, '([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z) ([^ "]+) ([0-9]+\.[0-9]+\.[0-9]+\.[0-9]+) u=([0-9]+|-) "([^ "]+) ([^ "]+) ([^ "]+)" ([0-9]+) ([0-9]+) ([0-9]+)ms "([^"]*)"') AS shape,
          regexp_extract(body, '^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z) ([^ "]+) ([0-9]+\.[0-9]+\.[0-9]+\.[0-9]+) u=([0-9]+|-) "([^ "]+) ([^ "]+) ([^ "]+)" ([0-9]+) ([0-9]+) ([0-9]+)ms "([^"]*)"$',
                         ['ts', 'node', 'ip', 'usr', 'method', 'url', 'proto', 'status', 'bytes', 'lat', 'agent']) AS f
   FROM g),
 typed AS (
-  SELECT line_id, line, received_at, shape, f.usr AS usr,
+  SELECT line_id, line, body, received_at, shape, f.usr AS usr,
          try_strptime(f.ts, '%Y-%m-%dT%H:%M:%S.%gZ') AS ts_utc,
          f.node AS node, f.ip AS client_ip,
          CASE WHEN f.usr = '-' THEN NULL ELSE TRY_CAST(f.usr AS BIGINT) END AS user_id,
@@ -50,7 +51,7 @@ typed AS (
   FROM m),
 requests AS (
   SELECT line_id, ts_utc AT TIME ZONE 'UTC' AS event_time, ts_utc, node, client_ip, user_id, method, url,
-         status, bytes, latency_ms, agent, received_at
+         status, bytes, latency_ms, agent, received_at, body
   FROM typed
   WHERE shape AND ts_utc IS NOT NULL AND (usr = '-' OR user_id IS NOT NULL)
     AND status IS NOT NULL AND bytes IS NOT NULL AND latency_ms IS NOT NULL)
@@ -151,6 +152,54 @@ def gateway_user_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+GATEWAY_SESSIONS_SQL = (
+    REQUESTS_SQL
+    + """, once AS (SELECT DISTINCT body, user_id, event_time, bytes FROM requests WHERE user_id IS NOT NULL),
+flagged AS (
+  SELECT *, CASE WHEN event_time <= lag(event_time) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS first
+  FROM once WINDOW w AS (PARTITION BY user_id ORDER BY event_time, body)),
+numbered AS (SELECT *, sum(first) OVER (PARTITION BY user_id ORDER BY event_time, body) AS visit FROM flagged)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests,
+       sum(bytes)::BIGINT AS bytes
+FROM numbered GROUP BY user_id, visit"""
+)
+
+
+def _joined_visits(parts: DataFrame, keys: list[str], silence: str) -> DataFrame:
+    """Joins parts of visits, which don't overlap, unless more than ``silence`` lies between them."""
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    near = F.col("session_start") <= F.lag("session_end").over(order) + F.expr(f"INTERVAL {silence}")
+    flagged = parts.withColumn("first", F.when(near, 0).otherwise(1))
+    numbered = flagged.withColumn("visit", F.sum("first").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "visit").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests"),
+        F.sum("bytes").alias("bytes"),
+    )
+
+
+def gateway_sessions(spark: SparkSession, root: str, silence: str = "30 MINUTES") -> DataFrame:
+    """Visits of each signed-in user: runs of requests with at most ``silence`` between them.
+
+    Visits are formed within each hour first and joined across hours afterwards, so that the
+    crawler's requests are spread over as many tasks as there are hours. Redelivered copies of a
+    line count once.
+    """
+    signed_in = _requests(spark, root).where(F.col("user_id").isNotNull())
+    once = signed_in.select(without_final_cr(F.col("line")).alias("body"), "user_id", "event_time", "bytes").distinct()
+    single = once.select(
+        "user_id",
+        utc_hour(F.col("event_time")).alias("hour"),
+        F.col("event_time").alias("session_start"),
+        F.col("event_time").alias("session_end"),
+        F.lit(1).cast("bigint").alias("requests"),
+        "bytes",
+    )
+    hourly = _joined_visits(single, ["user_id", "hour"], silence)
+    return _joined_visits(hourly.drop("hour", "visit"), ["user_id"], silence).drop("visit")
+
+
 GATEWAY_TOP_PATHS_SQL = (
     REQUESTS_SQL
     + """SELECT (row_number() OVER (ORDER BY requests DESC, path))::INT AS rank, path, requests

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from keelson.plans import corpus, gateway, people, scores
+from keelson.plans import archive, corpus, gateway, people, registry, scores
 from oracle import assert_same
 
 SHARED = {"WORDS_SQL", "CSV_PEOPLE_SQL", "JSON_PEOPLE_SQL", "REQUESTS_SQL"}
@@ -15,7 +15,7 @@ SHARED = {"WORDS_SQL", "CSV_PEOPLE_SQL", "JSON_PEOPLE_SQL", "REQUESTS_SQL"}
 
 def _jobs() -> list[tuple[str, object, str]]:
     found = []
-    for module in (corpus, scores, people, gateway):
+    for module in (corpus, scores, people, gateway, archive, registry):
         for name in dir(module):
             if not name.endswith("_SQL") or name.endswith("SPARK_SQL") or name in SHARED:
                 continue

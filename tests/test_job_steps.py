@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import glob
+import math
 import os
 import tempfile
+import unicodedata
+from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from keelson.plans import corpus, gateway, people, scores
+from keelson.plans import archive, corpus, gateway, people, scores
 from keelson.sources.tables import read_table
 
 
@@ -113,3 +116,26 @@ def test_parsers_by_schema_and_age_groups_store_quarantine(spark, sf0001) -> Non
     assert groups.agg(F.sum("gg")).first()[0] == stored.where("outcome = 'record'").count()
     lines = read_table(spark, sf0001, "person_json")
     assert stored.count() + lines.where(F.col("line") == "").count() == lines.count()
+
+
+def test_archive_loaded_again_stays_the_same(spark, sf0001) -> None:
+    folder = _out()
+    log = read_table(spark, sf0001, "gateway_lines")
+    archive.add_delivery(log, folder)
+    once = archive.read_archive(spark, folder).count(), spark.read.parquet(f"{folder}/quarantine").count()
+    archive.add_delivery(log, folder)
+    assert once == (archive.read_archive(spark, folder).count(), spark.read.parquet(f"{folder}/quarantine").count())
+    assert min(once) > 0
+
+
+def test_search_index_matches_plain_count(spark, sf0001) -> None:
+    lines = read_table(spark, sf0001, "text_lines").select("path", "line").collect()
+    counts = Counter()
+    for r in lines:
+        text = unicodedata.normalize("NFC", (r["line"] or "").lower())
+        kept = "".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in text)
+        counts.update((term, r["path"]) for term in kept.split(" ") if term)
+    files, with_term = len({r["path"] for r in lines}), Counter(term for term, _ in counts)
+    got = {(r["term"], r["path"]): (r["cnt"], r["weight"]) for r in corpus.corpus_search_index(spark, sf0001).collect()}
+    assert {k: v[0] for k, v in got.items()} == counts
+    assert all(abs(w - n * math.log(files / with_term[term])) < 1e-9 for (term, _), (n, w) in got.items())
