@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from collections import Counter
 
@@ -43,6 +44,20 @@ def test_word_counts_survive_restart(spark) -> None:
     assert got == _expected_words(LINES)
 
 
+def test_old_updates_are_merged(spark) -> None:
+    base = tempfile.mkdtemp(prefix="keelson-merge-")
+    schema = "line_id bigint, line string"
+    rows = list(enumerate(LINES + LINES[:4]))
+    for batch in (rows[:3], rows[3:]):  # batches 0 to 2, then 3 to 12
+        _arrive(spark, batch, schema, f"{base}/in")
+        source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
+        word_streams.start_word_counts(source, f"{base}/table", f"{base}/ck", merge_every=2).awaitTermination()
+    got = {r["word"]: r["cnt"] for r in word_streams.read_word_counts(spark, f"{base}/table").collect()}
+    assert got == _expected_words(LINES + LINES[:4])
+    kept = sorted(int(f.split("=")[1]) for f in os.listdir(f"{base}/table") if f.startswith("batch_id="))
+    assert kept == [0, 1, 2, 10, 11, 12]  # the first run's, and those since the last merge but one
+
+
 def _line(ts: dt.datetime, status: int) -> str:
     stamp = ts.strftime("%Y-%m-%dT%H:%M:%S.") + f"{ts.microsecond // 1000:03d}Z"
     return f'{stamp} gw-a01 10.0.0.1 u=- "GET /x HTTP/1.1" {status} 10 5ms "t"'
