@@ -83,7 +83,10 @@ class WordTokens:
         parts = _Table(encode_part)
 
         def encode_word(word: str) -> bytes:
-            if not word.isprintable() or max(word, default="") >= "\u0250":
+            plain = word.isascii()
+            if plain and word.isalpha():
+                return parts[word.lower()]
+            if not word.isprintable() or not plain and max(word) >= "\u0250":
                 return whole(word)
             return b"".join(map(parts.__getitem__, parts_of(word.lower())))
 
