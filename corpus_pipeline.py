@@ -31,8 +31,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def masked_identifiers(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replaces personal identifiers by their kind."""
-    patterns = identifiers.learn_patterns(docs)
-    return docs.withColumn("text", identifiers.masked_column(docs["text"], patterns))
+    return identifiers.mask_identifiers(docs, identifiers.learn_patterns(docs))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

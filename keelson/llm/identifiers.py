@@ -7,8 +7,8 @@ them form a graph. Scores travel between both sides: a pattern is as good as the
 it (an occurrence followed by plain words counts as a miss), and a value is as good as its best
 pattern. Patterns that end up with a high score also mark values of a form unknown before.
 
-A pattern must stand before at least ``min_seeds`` different seeds and before a hundred-thousandth
-of all seeds, so however large the corpus, at most 200,000 are tried.
+A pattern must stand before at least ``min_seeds`` different seeds, however large the corpus.
+Patterns stay in a table and meet the texts in joins, so any number of them can be tried and used.
 
 Defined results for odd input: a null text holds nothing. Repeated rows count once as evidence, as
 patterns are judged by different values. With no seed at all, only the forms are used.
@@ -16,19 +16,21 @@ patterns are judged by different values. With no seed at all, only the forms are
 
 from __future__ import annotations
 
+import hashlib
 import re
 import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.rows import column
-from keelson.session import ensure_checkpoint_dir
+from keelson.llm.rows import column, packed
+from keelson.session import ensure_checkpoint_dir, new_output_folder
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -36,9 +38,13 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-CONTEXT = re.compile(r"(?:[^\s\d]{1,30}[^\S\n]){1,2}\Z")
+WORD = re.compile(r"(?<!\S)[^\s\d]{1,30}[^\S\n]")
+CONTEXT = re.compile(r"(?<!\S)(?:[^\s\d]{1,30}[^\S\n]){1,2}\Z")
+HOLDS_DIGIT = re.compile(r"(?<=[^\S\n])[^\s\d]*\d")
 VALUE = re.compile(r"(?=[^\s]*\d[^\s]*\d[^\s]*\d[^\s]*\d)[\w+(][\w.@+()-]*\w")  # at least four digits
 
+FILTER_BITS = 1 << 25
+
 Span = tuple[str, int, int]
 
 
@@ -90,41 +96,27 @@ def standard_spans(text: str | None) -> list[Span]:
 
 @dataclass(frozen=True)
 class Patterns:
-    """Trusted contexts: the literal words before an identifier, and the kind that follows."""
-
-    kinds: dict[str, str]
-
-    def automaton(self) -> ahocorasick.Automaton | None:
-        return _automaton(self.kinds)
+    """Trusted contexts: a table of the literal words before an identifier, ``context``, and the ``kind`` that follows."""
 
+    contexts: DataFrame
 
-def _automaton(contexts: dict[str, str]) -> ahocorasick.Automaton | None:
-    if not contexts:
-        return None
-    words = ahocorasick.Automaton()
-    for context, kind in contexts.items():
-        words.add_word(context, (context, kind))
-    words.make_automaton()
-    return words
+    @property
+    def kinds(self) -> dict[str, str]:
+        """All of them at once, to look at."""
+        return {r["context"]: r["kind"] for r in self.contexts.collect()}
 
 
-def _occurrences(text: str, words: ahocorasick.Automaton) -> Iterator[tuple[str, str, int]]:
-    """Each place where a context occurs as whole words: context, kind, and where the next value begins."""
-    for last, (context, kind) in words.iter(text):
-        start = last + 1 - len(context)
-        if start == 0 or text[start - 1].isspace():
-            yield context, kind, last + 1
+def _contexts(text: str, at: int) -> set[str]:
+    """The one and the two whole words before a place."""
+    words = CONTEXT.search(text[max(0, at - 63) : at])
+    return {words[0], words[0][re.search(r"\S+\s\Z", words[0]).start() :]} if words else set()
 
 
-def all_spans(text: str | None, words: ahocorasick.Automaton | None) -> list[Span]:
-    """Standard spans, and those that trusted contexts add without overlapping one."""
+def all_spans(text: str | None, revealed: list[Span]) -> list[Span]:
+    """Standard spans, and those of the revealed ones that overlap none before them."""
     spans = standard_spans(text)
-    if not text or words is None:
-        return spans
     taken = sorted((s, e) for _, s, e in spans)
-    after = ((kind, VALUE.match(text, at)) for _, kind, at in _occurrences(text, words))
-    found = {(m.start(), m.end()): kind for kind, m in after if m}
-    for (start, end), kind in sorted(found.items()):
+    for kind, start, end in revealed:
         if all(e <= start or s >= end for s, e in taken):
             spans.append((kind, start, end))
             taken.append((start, end))
@@ -139,9 +131,7 @@ def _evidence(docs: DataFrame, text_col: str) -> DataFrame:
             rows = []
             for text in map(pa.StringScalar.as_py, batch.column(0)):
                 for kind, start, end in standard_spans(text):
-                    if words := CONTEXT.search(text[max(0, start - 62) : start]):
-                        nearest = words[0][re.search(r"\S+\s+\Z", words[0]).start() :]
-                        rows += [(context, kind, text[start:end]) for context in {words[0], nearest}]
+                    rows += [(context, kind, text[start:end]) for context in _contexts(text, start)]
             yield _batch(rows, ["context", "kind", "value"], [pa.string()] * 3)
 
     return docs.select(column(text_col).cast("string")).mapInArrow(seeds, "context string, kind string, value string")
@@ -152,39 +142,65 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
-def _followers(docs: DataFrame, text_col: str, contexts: dict[str, str]) -> DataFrame:
-    """(context, kind, value, n): what follows each context, null for plain words; summed per batch."""
+def _filter(strings: DataFrame) -> bytes:
+    """A Bloom filter of a column of strings. Its size is fixed: of more strings, it rules out less."""
+    bit = strings.select(F.pmod(F.xxhash64(strings.columns[0]), F.lit(FILTER_BITS)).alias("bit"))
+    words = bit.groupBy(F.expr("bit div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("word")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, "<i8")
+    bits[words["at"].to_numpy()] = words["word"].to_numpy()
+    return bits.tobytes()
+
+
+def _may_hold(bits: bytes, string: str) -> bool:
+    bit = xxhash.xxh64_intdigest(string.encode(), 42) % FILTER_BITS
+    return bool(bits[bit >> 3] >> (bit & 7) & 1)
+
+
+def _followers(docs: DataFrame, text_col: str, contexts: DataFrame) -> DataFrame:
+    """(context, value, n): what follows each context, null for plain words; summed per batch.
+
+    The filter lets some other words pass as contexts, too.
+    """
+    known = _filter(contexts.select("context"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _automaton(contexts)
         for batch in batches:
             counts: Counter = Counter()
+            passed: dict[str, bool] = {}
             for text in map(pa.StringScalar.as_py, batch.column(0)):
                 standard = {start: text[start:end] for _, start, end in standard_spans(text)}
-                for context, kind, at in _occurrences(text or "", words):
-                    value = standard.get(at) or VALUE.match(text, at)
-                    counts[context, kind, value[0] if isinstance(value, re.Match) else value] += 1
-            yield _batch([(*k, n) for k, n in counts.items()], ["context", "kind", "value", "n"], [pa.string()] * 3 + [pa.int64()])
-
-    schema = "context string, kind string, value string, n bigint"
-    return docs.select(column(text_col).cast("string")).mapInArrow(counted, schema)
+                before, end = "", -1
+                for found in WORD.finditer(text or ""):
+                    word, at = found[0], found.end()
+                    if word not in passed:
+                        passed[word] = _may_hold(known, word)
+                    if passed[word]:  # two words are a context only if the second alone is one
+                        value = standard.get(at) or VALUE.match(text, at)
+                        value = value[0] if isinstance(value, re.Match) else value
+                        counts[word, value] += 1
+                        if found.start() == end and _may_hold(known, before + word):
+                            counts[before + word, value] += 1
+                    before, end = word, at
+            yield _batch([(*k, n) for k, n in counts.items()], ["context", "value", "n"], [pa.string()] * 2 + [pa.int64()])
+
+    return docs.select(column(text_col).cast("string")).mapInArrow(counted, "context string, value string, n bigint")
 
 
 def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5, trust: float = 0.9, rounds: int = 3) -> Patterns:
     """Bootstrap the contexts that reliably announce an identifier."""
     ensure_checkpoint_dir(docs.sparkSession)
     seeds = _evidence(docs, text_col).distinct().checkpoint()
-    least = max(min_seeds, seeds.count() // 100_000)
-    by_context = seeds.groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= least)
+    by_context = seeds.groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds"))
     # Of the kinds that one context announces, the most frequent is taken.
-    main = by_context.groupBy("context").agg(F.max_by("kind", F.struct("seeds", "kind")).alias("kind"))
-    contexts = {r["context"]: r["kind"] for r in main.collect()}
-    if not contexts:
-        return Patterns({})
+    main = by_context.where(F.col("seeds") >= min_seeds).groupBy("context").agg(F.max_by("kind", F.struct("seeds", "kind")).alias("kind"))
+    contexts = main.checkpoint()
+    if contexts.isEmpty():
+        return Patterns(contexts)
 
     # Copies of a text add nothing: a value counts once for its context, plain words each time.
     counted = F.when(F.col("value").isNull(), F.sum("n")).otherwise(F.lit(1))
-    graph = _followers(docs, text_col, contexts).groupBy("context", "value").agg(counted.alias("n")).checkpoint()
+    followers = _followers(docs, text_col, contexts).groupBy("context", "value").agg(counted.alias("n"))
+    graph = followers.join(contexts, "context", "left_semi").checkpoint()
     known = seeds.select("value").distinct().withColumn("seed", F.lit(1.0))
     edges = graph.where("value is not null").select("context", "value")
     totals = graph.groupBy("context").agg(F.sum("n").alias("total"))
@@ -194,38 +210,63 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
         judged = earned.join(totals, "context").select("context", (F.col("earned") / (F.col("total") + 0.5)).alias("trust")).checkpoint()
         offers = edges.join(judged, "context").groupBy("value").agg(F.max("trust").alias("offer"))
         values = values.join(offers, "value").select("value", F.greatest("score", "offer").alias("score")).checkpoint()
-    trusted = judged.where(F.col("trust") >= trust).select("context").collect()
-    return Patterns({r["context"]: contexts[r["context"]] for r in trusted})
+    return Patterns(contexts.join(judged.where(F.col("trust") >= trust), "context").select("context", "kind").checkpoint())
+
+
+def _revealed(docs: DataFrame, text_col: str, patterns: Patterns) -> DataFrame:
+    """Each row as ``row``, its ``text``, and ``revealed``: what follows trusted contexts in it, by place."""
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text in map(pa.StringScalar.as_py, batch.column(0)):
+                found = [m for place in HOLDS_DIGIT.finditer(text or "") if (m := VALUE.match(text, place.start()))]
+                key = hashlib.sha256(text.encode()).hexdigest() if found else None
+                rows += [(key, context, *m.span()) for m in found for context in _contexts(text, m.start())]
+            yield _batch(rows, ["key", "context", "start", "end"], [pa.string()] * 2 + [pa.int64()] * 2)
+
+    text = column(text_col).cast("string")
+    if patterns.contexts.isEmpty():
+        return packed(docs, text=text, revealed=F.lit(None).cast("array<struct<start:bigint,end:bigint,words:int,kind:string>>"))
+    places = docs.select(text).mapInArrow(values, "key string, context string, start bigint, end bigint").join(patterns.contexts, "context")
+    # Where both contexts of a place are trusted, the shorter one names the kind.
+    place = F.struct("start", "end", F.length("context").alias("words"), "kind")
+    # Stored first, so that its size is known: the texts themselves are moved only if it is large.
+    folder = new_output_folder(docs.sparkSession, "revealed")
+    places.groupBy("key").agg(F.sort_array(F.collect_set(place)).alias("revealed")).write.parquet(folder)
+    return packed(docs, text=text, key=F.sha2(text, 256)).join(docs.sparkSession.read.parquet(folder), "key", "left")
+
+
+def _spans(text: pa.StringScalar, revealed: pa.ListScalar) -> list[Span]:
+    return all_spans(text.as_py(), [(r["kind"], r["start"], r["end"]) for r in revealed.as_py() or []])
 
 
-def spans_column(text: Column, patterns: Patterns) -> Column:
-    """For each text an array of ``kind``, ``start``, ``end`` and ``standard`` (found by its form)."""
+def with_identifiers(docs: DataFrame, patterns: Patterns, text_col: str = "text", into: str = "identifiers") -> DataFrame:
+    """Adds an array of ``kind``, ``start``, ``end`` and ``standard`` (found by its form) to each row."""
 
     @F.arrow_udf("array<struct<kind:string,start:bigint,end:bigint,standard:boolean>>")
-    def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def of_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind_of = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("standard", pa.bool_())]))
-        words = patterns.automaton()
-        for texts in batches:
+        for texts, revealed in batches:
             rows = []
-            for t in texts:
-                text = t.as_py()
-                standard = set(standard_spans(text)) if words else None
-                rows.append([{"kind": k, "start": s, "end": e, "standard": standard is None or (k, s, e) in standard} for k, s, e in all_spans(text, words)])
+            for text, more in zip(texts, revealed, strict=True):
+                standard = set(standard_spans(text.as_py())) if more.is_valid else None
+                rows.append([{"kind": k, "start": s, "end": e, "standard": standard is None or (k, s, e) in standard} for k, s, e in _spans(text, more)])
             yield pa.array(rows, kind_of)
 
-    return of_texts(text)
+    return _revealed(docs, text_col, patterns).select("row.*", of_texts("text", "revealed").alias(into))
 
 
-def masked_column(text: Column, patterns: Patterns) -> Column:
-    """The text with every identifier replaced by its kind in brackets; null stays null."""
+def mask_identifiers(docs: DataFrame, patterns: Patterns, text_col: str = "text") -> DataFrame:
+    """The rows with every identifier in the text replaced by its kind in brackets; null stays null."""
 
     @F.arrow_udf("string")
-    def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = patterns.automaton()
-        for texts in batches:
-            yield pa.array([mask(t.as_py(), all_spans(t.as_py(), words)) for t in texts], pa.string())
+    def of_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, revealed in batches:
+            yield pa.array([mask(t.as_py(), _spans(t, more)) for t, more in zip(texts, revealed, strict=True)], pa.string())
 
-    return of_texts(text)
+    masked = of_texts("text", "revealed")
+    return _revealed(docs, text_col, patterns).select(*[(masked if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def mask(text: str | None, spans: list[Span]) -> str | None:

@@ -32,9 +32,9 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 
 def document_identifiers(spark: SparkSession, root: str) -> DataFrame:
     """Personal identifiers of each document: counts by kind, and all places as ``kind:start:end``."""
-    docs = read_table(spark, root, "documents")
-    found = identifiers.spans_column(F.col("text"), identifiers.learn_patterns(docs))
-    spans = docs.select("doc_id", found.alias("found")).withColumn("standard", F.filter("found", lambda s: s["standard"]))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = identifiers.with_identifiers(docs, identifiers.learn_patterns(docs), into="found")
+    spans = found.select("doc_id", "found").withColumn("standard", F.filter("found", lambda s: s["standard"]))
 
     def counted(kind: str) -> Column:
         return F.size(F.filter("standard", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -125,10 +125,21 @@ def test_contexts_discover_identifiers_of_other_forms(spark, docs, no_docs) -> N
     df = spark.createDataFrame([*known, (99, "as said, my phone: 555-0177-x9 or the year 2024-2025"), (100, None)], "doc_id long, text string")
     patterns = identifiers.learn_patterns(df)
     assert set(patterns.kinds.values()) == {"phone"}
-    masked = {r["doc_id"]: r["m"] for r in df.select("doc_id", identifiers.masked_column(F.col("text"), patterns).alias("m")).collect()}
+    masked = {r["doc_id"]: r["m"] for r in identifiers.mask_identifiers(df, patterns).withColumnRenamed("text", "m").collect()}
     assert masked[99] == "as said, my phone: [PHONE] or the year 2024-2025" and masked[100] is None
     assert masked[3] == "some words, my phone: [PHONE] and more words"
     plain = identifiers.learn_patterns(docs)
-    row = docs.where("doc_id = 10").select(identifiers.masked_column(F.col("text"), plain)).first()[0]
+    row = identifiers.mask_identifiers(docs.where("doc_id = 10"), plain).first()["text"]
     assert row == "write to [EMAIL] or [PHONE], host [IP], card [CARD]"
     assert identifiers.learn_patterns(no_docs).kinds == {}
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark) -> None:
+    """Addresses and numbers below are made up for the test."""
+    many = spark.range(0, 400, 1, 8).selectExpr("id doc_id", "array_join(transform(sequence(1, 1000), k -> concat('my mail: u', id, '.', k, '@example.org')), '\n') text")
+    few = [(k, f"my badge: +1 (555) 010-{k:04d}") for k in range(1000, 1006)]
+    df = many.unionAll(spark.createDataFrame([*few, (2000, "my badge: 555-0177-x9")], "doc_id long, text string"))
+    patterns = identifiers.learn_patterns(df)
+    assert patterns.kinds == {"my mail: ": "email", "mail: ": "email", "my badge: ": "phone", "badge: ": "phone"}
+    found = identifiers.with_identifiers(df.where("doc_id = 2000"), patterns).first()["identifiers"]
+    assert [tuple(f) for f in found] == [("phone", 10, 21, False)]
