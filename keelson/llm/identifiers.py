@@ -10,8 +10,9 @@ pattern. Patterns that end up with a high score also mark values of a form unkno
 A pattern must stand before at least ``min_seeds`` different seeds, however large the corpus.
 Patterns stay in a table and meet the texts in joins, so any number of them can be tried and used.
 
-Defined results for odd input: a null text holds nothing. Repeated rows count once as evidence, as
-patterns are judged by different values. With no seed at all, only the forms are used.
+Defined results for odd input: a null text holds nothing. Repeated rows count once as evidence: a
+pattern is judged by the different values after it, and by the different plain words after it in
+each different text. With no seed at all, only the forms are used.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"(?<!\S)[^\s\d]{1,30}[^\S\n]")
 CONTEXT = re.compile(r"(?<!\S)(?:[^\s\d]{1,30}[^\S\n]){1,2}\Z")
+NEXT = re.compile(r"\S*")
 HOLDS_DIGIT = re.compile(r"(?<=[^\S\n])[^\s\d]*\d")
 VALUE = re.compile(r"(?=[^\s]*\d[^\s]*\d[^\s]*\d[^\s]*\d)[\w+(][\w.@+()-]*\w")  # at least four digits
 
@@ -142,9 +144,9 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
-def _filter(strings: DataFrame) -> bytes:
-    """A Bloom filter of a column of strings. Its size is fixed: of more strings, it rules out less."""
-    bit = strings.select(F.pmod(F.xxhash64(strings.columns[0]), F.lit(FILTER_BITS)).alias("bit"))
+def _filter(hashes: DataFrame) -> bytes:
+    """A Bloom filter of strings by their ``hash``. Its size is fixed: of more strings, it rules out less."""
+    bit = hashes.select(F.pmod("hash", F.lit(FILTER_BITS)).alias("bit"))
     words = bit.groupBy(F.expr("bit div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("word")).toArrow()
     bits = np.zeros(FILTER_BITS // 64, "<i8")
     bits[words["at"].to_numpy()] = words["word"].to_numpy()
@@ -157,33 +159,46 @@ def _may_hold(bits: bytes, string: str) -> bool:
 
 
 def _followers(docs: DataFrame, text_col: str, contexts: DataFrame) -> DataFrame:
-    """(context, value, n): what follows each context, null for plain words; summed per batch.
+    """(context, value, copied, n): what follows each context, null for plain words; summed per batch.
 
-    The filter lets some other words pass as contexts, too.
+    Plain words of a text that has copies stay apart under its hash, ``copied``, to be counted once.
+    The filters let some other words pass as contexts, and some other texts as copied, too.
     """
-    known = _filter(contexts.select("context"))
+    texts = docs.select(column(text_col).cast("string").alias("text"))
+    known = _filter(contexts.select(F.xxhash64("context").alias("hash")))
+    copies = _filter(texts.groupBy(F.xxhash64("text").alias("hash")).count().where("count > 1"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: Counter = Counter()
             passed: dict[str, bool] = {}
-            for text in map(pa.StringScalar.as_py, batch.column(0)):
+            for text in filter(None, map(pa.StringScalar.as_py, batch.column(0))):
                 standard = {start: text[start:end] for _, start, end in standard_spans(text)}
+                missed = set()
                 before, end = "", -1
-                for found in WORD.finditer(text or ""):
+                for found in WORD.finditer(text):
                     word, at = found[0], found.end()
                     if word not in passed:
                         passed[word] = _may_hold(known, word)
                     if passed[word]:  # two words are a context only if the second alone is one
                         value = standard.get(at) or VALUE.match(text, at)
                         value = value[0] if isinstance(value, re.Match) else value
-                        counts[word, value] += 1
-                        if found.start() == end and _may_hold(known, before + word):
-                            counts[before + word, value] += 1
+                        both = [before + word] if found.start() == end and _may_hold(known, before + word) else []
+                        for context in [word, *both]:
+                            if value:
+                                counts[context, value, None] = 1
+                            else:
+                                missed.add((context, NEXT.match(text, at)[0]))
                     before, end = word, at
-            yield _batch([(*k, n) for k, n in counts.items()], ["context", "value", "n"], [pa.string()] * 2 + [pa.int64()])
+                misses = Counter(context for context, _ in missed)
+                if _may_hold(copies, text):
+                    copied = hashlib.sha256(text.encode()).hexdigest()
+                    counts.update({k: n for context, n in misses.items() if (k := (context, None, copied)) not in counts})
+                else:
+                    counts.update({(context, None, None): n for context, n in misses.items()})
+            yield _batch([(*k, n) for k, n in counts.items()], ["context", "value", "copied", "n"], [pa.string()] * 3 + [pa.int64()])
 
-    return docs.select(column(text_col).cast("string")).mapInArrow(counted, "context string, value string, n bigint")
+    return texts.mapInArrow(counted, "context string, value string, copied string, n bigint")
 
 
 def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5, trust: float = 0.9, rounds: int = 3) -> Patterns:
@@ -197,9 +212,9 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
     if contexts.isEmpty():
         return Patterns(contexts)
 
-    # Copies of a text add nothing: a value counts once for its context, plain words each time.
-    counted = F.when(F.col("value").isNull(), F.sum("n")).otherwise(F.lit(1))
-    followers = _followers(docs, text_col, contexts).groupBy("context", "value").agg(counted.alias("n"))
+    # Copies of a text add nothing: only plain words of different texts add up.
+    counted = F.when(F.col("value").isNull() & F.col("copied").isNull(), F.sum("n")).otherwise(F.max("n"))
+    followers = _followers(docs, text_col, contexts).groupBy("context", "value", "copied").agg(counted.alias("n"))
     graph = followers.join(contexts, "context", "left_semi").checkpoint()
     known = seeds.select("value").distinct().withColumn("seed", F.lit(1.0))
     edges = graph.where("value is not null").select("context", "value")

@@ -143,3 +143,15 @@ def test_rare_contexts_count_in_a_large_corpus(spark) -> None:
     assert patterns.kinds == {"my mail: ": "email", "mail: ": "email", "my badge: ": "phone", "badge: ": "phone"}
     found = identifiers.with_identifiers(df.where("doc_id = 2000"), patterns).first()["identifiers"]
     assert [tuple(f) for f in found] == [("phone", 10, 21, False)]
+
+
+def test_copies_of_a_miss_count_once(spark) -> None:
+    """Numbers below are made up for the test."""
+    known = [(k, f"my phone: +1 (555) 010-{k:04d}") for k in range(100)]
+    copies = [(k, "my phone: none") for k in range(1000, 3000)]
+    df = spark.createDataFrame([*known, *copies, (9999, "my phone: 555-0177-x9")], "doc_id long, text string").repartition(8)
+    patterns = identifiers.learn_patterns(df)
+    assert patterns.kinds == {"my phone: ": "phone", "phone: ": "phone"}
+    assert identifiers.mask_identifiers(df.where("doc_id = 9999"), patterns).first()["text"] == "my phone: [PHONE]"
+    different = df.withColumn("text", F.when(F.col("text").endswith("none"), F.concat("text", F.lit(" in row "), "doc_id")).otherwise(F.col("text")))
+    assert identifiers.learn_patterns(different).kinds == {}
