@@ -5,7 +5,8 @@ They are the seeds of a bootstrap: the words that stand before many different se
 patterns; each pattern's occurrences in the corpus are gathered, and patterns and the values after
 them form a graph. Scores travel between both sides: a pattern is as good as the values that follow
 it (an occurrence followed by plain words counts as a miss), and a value is as good as its best
-pattern. Patterns that end up with a high score also mark values of a form unknown before.
+pattern. Patterns that end up with a high score also mark values of a form unknown before: those
+with at least four digits, which may stand in groups set apart by single spaces.
 
 A pattern must stand before at least ``min_seeds`` different seeds, however large the corpus.
 Patterns stay in a table and meet the texts in joins, so any number of them can be tried and used.
@@ -20,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -43,7 +45,8 @@ WORD = re.compile(r"(?<!\S)[^\s\d]{1,30}[^\S\n]")
 CONTEXT = re.compile(r"(?<!\S)(?:[^\s\d]{1,30}[^\S\n]){1,2}\Z")
 NEXT = re.compile(r"\S*")
 HOLDS_DIGIT = re.compile(r"(?<=[^\S\n])[^\s\d]*\d")
-VALUE = re.compile(r"(?=[^\s]*\d[^\s]*\d[^\s]*\d[^\s]*\d)[\w+(][\w.@+()-]*\w")  # at least four digits
+# One word, and from a digit on over single spaces to further groups that begin and end with a digit.
+VALUE = re.compile(r"(?:[\w+(][\w.@+()-]*)?\w(?:(?<=\d)\)?[ \xa0]\(?\d(?:[\w.()-]*\d)?(?!\w))*")
 
 FILTER_BITS = 1 << 25
 
@@ -114,6 +117,16 @@ def _contexts(text: str, at: int) -> set[str]:
     return {words[0], words[0][re.search(r"\S+\s\Z", words[0]).start() :]} if words else set()
 
 
+def _value_end(text: str, at: int, standard: list[int]) -> int | None:
+    """Where the value of any form that begins at a place ends: before the next of the ``standard`` starts."""
+    found = VALUE.match(text, at)
+    k = bisect_right(standard, at)
+    if found and k < len(standard) and standard[k] < found.end():
+        gap = max(text.rfind(blank, at, standard[k]) for blank in " \xa0")
+        found = VALUE.match(text, at, gap) if gap > at else found
+    return found.end() if found and sum(map(str.isdigit, found[0])) >= 4 else None
+
+
 def all_spans(text: str | None, revealed: list[Span]) -> list[Span]:
     """Standard spans, and those of the revealed ones that overlap none before them."""
     spans = standard_spans(text)
@@ -173,7 +186,8 @@ def _followers(docs: DataFrame, text_col: str, contexts: DataFrame) -> DataFrame
             counts: Counter = Counter()
             passed: dict[str, bool] = {}
             for text in filter(None, map(pa.StringScalar.as_py, batch.column(0))):
-                standard = {start: text[start:end] for _, start, end in standard_spans(text)}
+                standard = {start: end for _, start, end in standard_spans(text)}
+                starts = sorted(standard)
                 missed = set()
                 before, end = "", -1
                 for found in WORD.finditer(text):
@@ -181,12 +195,11 @@ def _followers(docs: DataFrame, text_col: str, contexts: DataFrame) -> DataFrame
                     if word not in passed:
                         passed[word] = _may_hold(known, word)
                     if passed[word]:  # two words are a context only if the second alone is one
-                        value = standard.get(at) or VALUE.match(text, at)
-                        value = value[0] if isinstance(value, re.Match) else value
+                        value_end = standard.get(at) or _value_end(text, at, starts)
                         both = [before + word] if found.start() == end and _may_hold(known, before + word) else []
                         for context in [word, *both]:
-                            if value:
-                                counts[context, value, None] = 1
+                            if value_end:
+                                counts[context, text[at:value_end], None] = 1
                             else:
                                 missed.add((context, NEXT.match(text, at)[0]))
                     before, end = word, at
@@ -234,10 +247,12 @@ def _revealed(docs: DataFrame, text_col: str, patterns: Patterns) -> DataFrame:
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in map(pa.StringScalar.as_py, batch.column(0)):
-                found = [m for place in HOLDS_DIGIT.finditer(text or "") if (m := VALUE.match(text, place.start()))]
+            for text in filter(None, map(pa.StringScalar.as_py, batch.column(0))):
+                starts = sorted(start for _, start, _ in standard_spans(text))
+                places = ((m.start(), _contexts(text, m.start())) for m in HOLDS_DIGIT.finditer(text))
+                found = [(context, at, end) for at, before in places if before and (end := _value_end(text, at, starts)) for context in before]
                 key = hashlib.sha256(text.encode()).hexdigest() if found else None
-                rows += [(key, context, *m.span()) for m in found for context in _contexts(text, m.start())]
+                rows += [(key, *f) for f in found]
             yield _batch(rows, ["key", "context", "start", "end"], [pa.string()] * 2 + [pa.int64()] * 2)
 
     text = column(text_col).cast("string")

@@ -155,3 +155,29 @@ def test_copies_of_a_miss_count_once(spark) -> None:
     assert identifiers.mask_identifiers(df.where("doc_id = 9999"), patterns).first()["text"] == "my phone: [PHONE]"
     different = df.withColumn("text", F.when(F.col("text").endswith("none"), F.concat("text", F.lit(" in row "), "doc_id")).otherwise(F.col("text")))
     assert identifiers.learn_patterns(different).kinds == {}
+
+
+def test_values_in_groups_of_digits_are_found_whole(spark) -> None:
+    """Numbers below are made up for the test."""
+    known = [(k, f"my phone: +1 (555) 010-{k:04d}\nmy card: {card}") for k, card in enumerate(_cards(60))]
+    cases = {
+        "my phone: 0207 946 0958 or later": "my phone: [PHONE] or later",
+        "my phone: 020 7946 0958.": "my phone: [PHONE].",
+        "my phone: (020) 7946 0958, 5 rooms": "my phone: [PHONE], 5 rooms",
+        "my phone: 0 20 79 46 09 58 5th floor": "my phone: [PHONE] 5th floor",
+        "my phone: 020 7946 0958 10.0.0.1": "my phone: [PHONE] [IP]",
+        "my phone: 020 7946 0958\n2024": "my phone: [PHONE]\n2024",
+        "my phone: 12 or 7946": "my phone: 12 or 7946",
+        "my card: 3782 822463 10005 is mine": "my card: [CARD] is mine",
+    }
+    df = spark.createDataFrame([*known, *enumerate(cases, 1000)], "doc_id long, text string")
+    patterns = identifiers.learn_patterns(df)
+    assert patterns.kinds == {"my phone: ": "phone", "phone: ": "phone", "my card: ": "card", "card: ": "card"}
+    masked = {r["doc_id"]: r["text"] for r in identifiers.mask_identifiers(df.where("doc_id >= 1000"), patterns).collect()}
+    assert [masked[k] for k in range(1000, 1000 + len(cases))] == [*cases.values()]
+
+
+def _cards(count: int) -> list[str]:
+    """Made-up card numbers of 16 digits that pass the check sum."""
+    stems = [f"4111 1111 {k:04d} 111" for k in range(count)]
+    return [next(c for d in range(10) if identifiers.standard_spans(c := f"{stem}{d}")) for stem in stems]
