@@ -1,4 +1,4 @@
-"""Exact top-k search by BM25 over an inverted index with block-max pruning.
+"""Exact top-k search by BM25 that scores queries in batches and leaves out blocks of documents by a bound.
 
 Documents are dealt to shards of bounded size. Each shard indexes its documents in blocks and finds,
 for every term, the largest score that any document of a block gets from it. The sum of these
