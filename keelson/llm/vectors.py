@@ -2,9 +2,9 @@
 
 The candidates come from an inverted multi-index. Each vector is scaled to length one and cut in
 two halves; each half has its own codebook, and the pairs of nearest codewords form a grid of cells.
-A vector's search visits cells from the nearest on and stops where no vector can be close enough:
-the distance to the border between two codewords bounds that to a cell from below, so the recall
-of the search is complete. Every candidate is then verified by its cosine in double precision.
+A vector's search visits, in any order, all cells that can hold a vector close enough: the distance
+to the border between two codewords bounds that to a cell from below, so the recall of the search
+is complete. Every candidate is then verified by its cosine in double precision.
 
 The codebooks are fitted on a bounded sample; all vectors are indexed. Copies of a vector are
 searched for once. A crowded row of the grid is cut into blocks of at most about ``block_rows``
