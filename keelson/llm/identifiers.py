@@ -172,14 +172,11 @@ def _may_hold(bits: bytes, string: str) -> bool:
 
 
 def _followers(docs: DataFrame, text_col: str, contexts: DataFrame) -> DataFrame:
-    """(context, value, copied, n): what follows each context, null for plain words; summed per batch.
+    """(context, value, n): what follows each context in different texts, null for plain words; summed per batch.
 
-    Plain words of a text that has copies stay apart under its hash, ``copied``, to be counted once.
-    The filters let some other words pass as contexts, and some other texts as copied, too.
+    The filter lets some other words pass as contexts, too.
     """
-    texts = docs.select(column(text_col).cast("string").alias("text"))
     known = _filter(contexts.select(F.xxhash64("context").alias("hash")))
-    copies = _filter(texts.groupBy(F.xxhash64("text").alias("hash")).count().where("count > 1"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,19 +196,14 @@ def _followers(docs: DataFrame, text_col: str, contexts: DataFrame) -> DataFrame
                         both = [before + word] if found.start() == end and _may_hold(known, before + word) else []
                         for context in [word, *both]:
                             if value_end:
-                                counts[context, text[at:value_end], None] = 1
+                                counts[context, text[at:value_end]] = 1
                             else:
                                 missed.add((context, NEXT.match(text, at)[0]))
                     before, end = word, at
-                misses = Counter(context for context, _ in missed)
-                if _may_hold(copies, text):
-                    copied = hashlib.sha256(text.encode()).hexdigest()
-                    counts.update({k: n for context, n in misses.items() if (k := (context, None, copied)) not in counts})
-                else:
-                    counts.update({(context, None, None): n for context, n in misses.items()})
-            yield _batch([(*k, n) for k, n in counts.items()], ["context", "value", "copied", "n"], [pa.string()] * 3 + [pa.int64()])
+                counts.update((context, None) for context, _ in missed)
+            yield _batch([(*k, n) for k, n in counts.items()], ["context", "value", "n"], [pa.string()] * 2 + [pa.int64()])
 
-    return texts.mapInArrow(counted, "context string, value string, copied string, n bigint")
+    return docs.select(column(text_col).cast("string")).distinct().mapInArrow(counted, "context string, value string, n bigint")
 
 
 def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5, trust: float = 0.9, rounds: int = 3) -> Patterns:
@@ -225,9 +217,9 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
     if contexts.isEmpty():
         return Patterns(contexts)
 
-    # Copies of a text add nothing: only plain words of different texts add up.
-    counted = F.when(F.col("value").isNull() & F.col("copied").isNull(), F.sum("n")).otherwise(F.max("n"))
-    followers = _followers(docs, text_col, contexts).groupBy("context", "value", "copied").agg(counted.alias("n"))
+    # A value counts once for its context, plain words in each text.
+    counted = F.when(F.col("value").isNull(), F.sum("n")).otherwise(F.lit(1))
+    followers = _followers(docs, text_col, contexts).groupBy("context", "value").agg(counted.alias("n"))
     graph = followers.join(contexts, "context", "left_semi").checkpoint()
     known = seeds.select("value").distinct().withColumn("seed", F.lit(1.0))
     edges = graph.where("value is not null").select("context", "value")
