@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import identifiers, language, line_dedup, packing, pieces, search, sections, simhash, token_store, vectors
+from keelson.llm import identifiers, language, line_dedup, packing, pieces, quality, search, sections, simhash, token_store, vectors
 from keelson.llm.tokens import ByteTokens, WordTokens
 from keelson.session import ensure_checkpoint_dir, new_output_folder
 from keelson.sources.tables import read_table
@@ -110,3 +110,15 @@ def similar_documents(spark: SparkSession, root: str, every: int = 20) -> DataFr
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     queries = docs.where(F.col("doc_id") % every == 0).withColumnRenamed("doc_id", "query_id")
     return search.top_k(docs, queries)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of each document, and whether it passes the minimum and the rules learned from labels."""
+    ensure_checkpoint_dir(spark)
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    # The texts are read once; rules are learned on and applied to the stored counts.
+    counted = quality.with_statistics(docs).select("doc_id", "stats", quality.fails_minimum().alias("base_failed")).checkpoint()
+    labels = read_table(spark, root, "labels").select("doc_id", (F.col("quality") == 0).alias("unwanted"))
+    labelled = counted.where("not base_failed").join(labels, "doc_id")
+    rule = quality.first_rule(quality.learn_rules(labelled, quality.shares(), F.col("unwanted")), quality.shares())
+    return counted.select("doc_id", "stats.*", "base_failed", (~F.col("base_failed") & rule.isNull()).alias("kept"), rule.alias("rule"))
