@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import identifiers, language, line_dedup, packing, pieces, quality, search, sections, simhash, token_store, vectors
+from keelson.llm import conversation_repair, identifiers, language, line_dedup, packing, pieces, prefix_trie, quality, search, sections, simhash, token_store, vectors
 from keelson.llm.tokens import ByteTokens, WordTokens
+from keelson.llm.turns import joined_digests
 from keelson.session import ensure_checkpoint_dir, new_output_folder
 from keelson.sources.tables import read_table
 
@@ -122,3 +123,32 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     labelled = counted.where("not base_failed").join(labels, "doc_id")
     rule = quality.first_rule(quality.learn_rules(labelled, quality.shares(), F.col("unwanted")), quality.shares())
     return counted.select("doc_id", "stats.*", "base_failed", (~F.col("base_failed") & rule.isNull()).alias("kept"), rule.alias("rule"))
+
+
+def shared_prefixes(turns: DataFrame, forks: DataFrame) -> DataFrame:
+    """What conversations have in common from the start: a row per distinct sequence of first turns.
+
+    ``forks`` lists conversations that begin with turns of another one (see ``prefix_trie``). The
+    digest is that of the ids of all conversations that end there.
+    """
+    nodes, ends = prefix_trie.prefix_trie(turns, forks)
+    digests = joined_digests(ends, prefix_trie.NODE, ["conv"], F.col("conv").cast("string"), ",", "ends_sha256")
+    numbers = ["depth", "parent_conv as parent_conv_id", "n_convs", "n_children", "n_leaves", "saved as saved_tokens"]
+    known = nodes.join(digests, prefix_trie.NODE, "left")
+    return known.selectExpr("conv as conv_id", *numbers, "coalesce(ends_sha256, sha2('', 256)) as ends_sha256")
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Per conversation: its faults, the cheapest changes that repair it, and a hash of the repaired text."""
+    ensure_checkpoint_dir(turns.sparkSession)
+    seen = conversation_repair.examined(turns).checkpoint()
+    changes = conversation_repair.find_changes(seen)
+    lines = conversation_repair.repaired(seen, changes)
+    hashes = joined_digests(lines, ["conv"], ["place", "part"], F.concat_ws(":", "role", "text"), "\n", "repaired_sha256")
+    letters = F.array_join(F.sort_array(F.collect_list(F.struct("stretch", "letters")))["letters"], "")
+    audits = changes.groupBy("conv").agg(F.sum("cost").alias("cost"), letters.alias("audit"))
+    found = conversation_repair.fault_counts(seen)
+    for more in (audits, hashes):
+        found = found.join(more.withColumnRenamed("conv", "c"), F.col("conv").eqNullSafe(F.col("c")), "left").drop("c")
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.selectExpr("conv as conv_id", *numbers, "audit", "coalesce(repaired_sha256, sha2('', 256)) as repaired_sha256")

@@ -24,7 +24,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.rows import packed, text_or_empty
+from keelson.llm.rows import column, text_or_empty
 from keelson.session import ensure_checkpoint_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -53,7 +53,10 @@ def with_statistics(docs: DataFrame, text_col: str = "text", into: str = "stats"
     ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier line; ``n_repeat_words``,
     words in a window of three words that the text holds at least twice.
     """
-    rows = _once(packed(docs, text=text_or_empty(text_col)), inner=F.btrim("text", F.lit(WHITE_SPACE)))
+    # Numbered names cannot clash with those used below.
+    numbered = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    rows = docs.select(*[column(c).alias(n) for c, n in numbered.items()], text_or_empty(text_col).alias("text"))
+    rows = _once(rows, inner=F.btrim("text", F.lit(WHITE_SPACE)))
     rows = _once(rows, words=F.when(F.col("inner") != "", F.split("inner", NOT_A_WORD)).otherwise(F.array().cast("array<string>"))).drop("inner")
     windows = F.transform(
         F.slice("words", WINDOW, F.size("words")), lambda last, i: F.xxhash64(F.get("words", i), F.get("words", i + 1), last)
@@ -62,7 +65,7 @@ def with_statistics(docs: DataFrame, text_col: str = "text", into: str = "stats"
     some_repeat = F.size(F.array_distinct("windows")) < F.size("windows")
     placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
     nothing = F.array().cast("array<struct<h:bigint,at:int>>")
-    rows = _once(rows.select("row", "text", "words", F.when(some_repeat, placed).otherwise(nothing).alias("placed")), by_hash=F.col("placed"))
+    rows = _once(rows.select(*numbered.values(), "text", "words", F.when(some_repeat, placed).otherwise(nothing).alias("placed")), by_hash=F.col("placed"))
     equal = F.flatten(_neighbours("by_hash", lambda a, b: F.when(a["h"] == b["h"], F.array(a["at"], b["at"])).otherwise(F.array().cast("array<int>"))))
     rows = _once(rows, starts=F.sort_array(F.array_distinct(equal)))
     covered = F.aggregate(_neighbours("starts", lambda a, b: F.least(b - a, F.lit(WINDOW))), F.lit(0), lambda total, n: total + n)
@@ -75,7 +78,7 @@ def with_statistics(docs: DataFrame, text_col: str = "text", into: str = "stats"
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size("starts") > 0, covered + WINDOW).otherwise(0).cast("long").alias("n_repeat_words"),
     )
-    return rows.select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c != into], stats.alias(into))
+    return rows.select(*[F.col(n).alias(c) for c, n in numbered.items() if c != into], stats.alias(into))
 
 
 @dataclass(frozen=True)
