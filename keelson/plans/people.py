@@ -22,6 +22,7 @@ from keelson.operators.rows import map_partitions as map_batches
 from keelson.session import new_output_folder
 from keelson.sources import sinks
 from keelson.sources.delimited import Field, fields_of, leading_integer, split_records, with_parsed_fields
+from keelson.sources.json_schema import load_json_table
 from keelson.sources.json_lines import PERSON_LAYOUT, person_fields, split_json_records, with_json_object
 from keelson.sources.outcomes import read_outcome, store_outcomes
 from keelson.sources.tables import read_table
@@ -180,6 +181,12 @@ def json_scan(spark: SparkSession, root: str, out: str | None = None) -> DataFra
     return load_people_json(spark, root, out)[0]
 
 
+def person_json_fields(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The fields that person JSON lines turn out to have, with types and counts; ``out`` gets them as a table."""
+    lines = read_table(spark, root, "person_json").select("line_id", "line")
+    return load_json_table(lines, out or new_output_folder(spark, "person_json_fields")).fields
+
+
 PEOPLE_JSON_AGE_GROUPS_SQL = JSON_PEOPLE_SQL + "SELECT age, count(*) AS gg FROM json_people GROUP BY age"
 
 AGE_GROUPS_SPARK_SQL = "SELECT age, count(*) AS gg FROM {view} GROUP BY age"

@@ -26,6 +26,7 @@ from keelson.operators.aggregates import (
 )
 from keelson.operators.joins import cogroup as cogroup_tables
 from keelson.operators.joins import full_join_flagged, inner_join, left_join_flagged, right_join_flagged
+from keelson.operators.layout import balance_by_key
 from keelson.operators.layout import checkpointed as checkpoint_table
 from keelson.operators.layout import compact as compact_table
 from keelson.operators.layout import partition_profile as profile_partitions
@@ -181,6 +182,14 @@ def route_by_key(spark: SparkSession, root: str, partitions: int = 3) -> DataFra
     return with_partition_id(route_rows(person, "id", partitions), "pid")
 
 
+def score_balanced_partitions(spark: SparkSession, root: str, partitions: int = 16) -> DataFrame:
+    """Where each person's score rows lie when all are spread evenly, a person's rows together."""
+    routed = balance_by_key(read_table(spark, root, "score").select("person_id"), "person_id", partitions)
+    placed = count_by_key(with_partition_id(routed), ["person_id", "pid"], "person_rows")
+    totals = placed.groupBy("pid").agg(F.sum("person_rows").alias("partition_rows"))  # one row per partition
+    return placed.join(F.broadcast(totals), "pid").select("person_id", "person_rows", "pid", "partition_rows")
+
+
 PARTITION_PROFILE_SQL = """
 SELECT coalesce((((person_id % 16) + 16) % 16)::INT, 0) AS pid, count(*) AS cnt FROM score GROUP BY 1"""
 
