@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.plans import corpus, gateway, people, scores
+from keelson.plans import archive, corpus, gateway, people, registry, scores
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -26,7 +26,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every public job of the plan modules: functions taking (spark, root) and returning a DataFrame."""
     found: dict[str, Job] = {}
-    for module in (corpus, scores, people, gateway):
+    for module in (corpus, scores, people, registry, gateway, archive):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

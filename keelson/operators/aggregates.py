@@ -7,6 +7,7 @@ share of the rows costs one partial row per task rather than all its rows in one
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -52,37 +53,34 @@ def gather_sorted(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     return lists.select(F.col(key), expanded.alias(name))
 
 
-Reducer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Reducer = np.ufunc | Callable[[Any, Any], Any]
 
 
 def reduce_by_key(df: DataFrame, key: str, value: str, reducer: Reducer, name: str = "value") -> DataFrame:
     """Combine the non-null values of each key, two at a time, with a function of the caller.
 
-    ``reducer(a, b)`` takes two numpy arrays and combines them element by element (``np.add``,
-    ``np.maximum``, ``lambda a, b: a * b``; wrap a function of single values in ``np.vectorize``).
-    Neither order nor grouping of the values may matter to it. A key with null values only gives
-    null, and null is a key of its own.
+    ``reducer(a, b)`` takes two values and returns one (``min``, ``lambda a, b: a * b``). A numpy
+    function such as ``np.add`` does the same to whole arrays and is much faster. Neither order nor
+    grouping of the values may matter to it. A key with null values only gives null, and null is a
+    key of its own.
 
-    Every batch is reduced where it is read, so a hot key is shuffled as one value per batch. The
+    Each task first reduces what it reads, so a hot key is shuffled as one value per task. The
     values of a key then meet in one partition and are reduced once more.
     """
     pairs = df.select(F.col(key), F.col(value).alias(name))
 
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        combine = reducer if isinstance(reducer, np.ufunc) else np.frompyfunc(reducer, 2, 1)
+        # Each part is over twice as large as the next, so a value is looked at again only a few times.
+        parts: list[pa.RecordBatch] = []
         for batch in batches:
-            yield _reduced(batch, reducer)
+            parts.append(_reduced(batch, combine))
+            while len(parts) > 1 and len(parts[-2]) <= 2 * len(parts[-1]):
+                parts.append(_reduced(pa.concat_batches([parts.pop(-2), parts.pop()]), combine))
+        if parts:
+            yield _reduced(pa.concat_batches(parts), combine)
 
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            waiting.append(batch)
-            if len(waiting) == 16:  # holds about one value per key
-                waiting = [_reduced(pa.concat_batches(waiting), reducer)]
-        if waiting:
-            yield _reduced(pa.concat_batches(waiting), reducer)
-
-    met = pairs.mapInArrow(per_batch, pairs.schema).repartition(key)
-    return met.mapInArrow(per_partition, pairs.schema)
+    return pairs.mapInArrow(per_task, pairs.schema).repartition(key).mapInArrow(per_task, pairs.schema)
 
 
 def reduce_all(df: DataFrame, value: str, reducer: Reducer, name: str = "value") -> DataFrame:
@@ -91,7 +89,7 @@ def reduce_all(df: DataFrame, value: str, reducer: Reducer, name: str = "value")
     return reduce_by_key(all_rows, "_all", value, reducer, name).select(name)
 
 
-def _reduced(batch: pa.RecordBatch, reducer: Reducer) -> pa.RecordBatch:
+def _reduced(batch: pa.RecordBatch, combine: np.ufunc) -> pa.RecordBatch:
     """One row per key. Neighbours of equal key are combined, in rounds, until each key has one value."""
     keys, values = batch.columns
     codes = keys.dictionary_encode("encode").indices.to_numpy()
@@ -104,7 +102,7 @@ def _reduced(batch: pa.RecordBatch, reducer: Reducer) -> pa.RecordBatch:
         starts = np.flatnonzero(np.diff(left, prepend=-1))
         place = np.arange(len(left)) - np.repeat(starts, np.diff(starts, append=len(left)))
         merged = np.flatnonzero((place % 2 == 0)[:-1] & again)
-        at[merged] = reducer(at[merged], at[merged + 1])
+        at[merged] = combine(at[merged], at[merged + 1])
         left, at = left[place % 2 == 0], at[place % 2 == 0]
     result = np.zeros(len(firsts), at.dtype)
     empty = np.ones(len(firsts), bool)

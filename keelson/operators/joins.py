@@ -12,10 +12,19 @@ collapsed by a partial aggregate before it is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from keelson.operators.aggregates import gather_sorted
+from keelson.operators.layout import checkpointed
+
+BITMAP_BITS = 1 << 15  # of one value of bitmap_construct_agg
+
 
 def _keyed(df: DataFrame, key: str, side: str) -> DataFrame:
     """Add a never-null form of ``key``: ``_<side>n`` (is it null) and ``_<side>v`` (null filled).
@@ -153,3 +162,50 @@ def drop_listed(df: DataFrame, column: str, listing: DataFrame, entry: str) -> D
     """
     listed = listing.where(F.col(entry).isNotNull()).select(F.col(entry).alias("_entry"))
     return df.join(listed, df[column] == listed["_entry"], "left_anti")
+
+
+def drop_long_list(df: DataFrame, column: str, listing: DataFrame, entry: str, most_bits: int = 1 << 30) -> DataFrame:
+    """:func:`drop_listed` for a list that no worker can hold, while only few rows of ``df`` are shuffled.
+
+    A bitmap with a bit for the hash of every entry is broadcast: 16 bits an entry, and ``most_bits``
+    (128 MB) at the most. Rows whose bit is not set surely are not listed and stay where they are.
+    The others, about one unlisted row in sixteen among them, are joined with the list itself. A
+    longer list makes more rows take that way, and the result stays the same.
+    """
+    listed = checkpointed(listing.where(F.col(entry).isNotNull()).select(F.col(entry).cast(df.schema[column].dataType).alias("_entry")).distinct())
+    maps = max(1, min(most_bits, 16 * listed.count()) // BITMAP_BITS + 1)
+
+    def bit(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(maps * BITMAP_BITS))
+
+    bits = listed.select(bit(F.col("_entry")).alias("_bit"))
+    bitmaps = bits.groupBy(F.expr(f"_bit div {BITMAP_BITS}").alias("_map")).agg(F.bitmap_construct_agg(F.col("_bit") % BITMAP_BITS).alias("_bits"))
+    placed = df.select("*", bit(F.col(column)).alias("_bit")).withColumn("_map", F.expr(f"_bit div {BITMAP_BITS}"))
+    byte = F.conv(F.hex(F.substr("_bits", F.expr(f"CAST(_bit % {BITMAP_BITS} div 8 AS INT) + 1"), F.lit(1))), 16, 10).cast("int")
+    maybe = F.coalesce(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1, F.lit(False))
+    seen = placed.join(F.broadcast(bitmaps), "_map", "left").select(*df.columns, maybe.alias("_maybe"))
+    candidates = seen.where("_maybe").drop("_maybe")
+    return seen.where("not _maybe").drop("_maybe").unionAll(candidates.join(listed, F.col(column) == F.col("_entry"), "left_anti"))
+
+
+def apply_to_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    function: Callable[[object, pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """``function(key, left rows, right rows)`` for every key of either side, null being one.
+
+    A side without rows arrives as an empty table. All rows of a key must be seen together, so they
+    meet in one Python worker: the largest key of both sides has to fit its memory. Select only the
+    columns that the function needs. Columns are taken by name and cast to the types of ``schema``.
+    """
+    result = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = to_arrow_schema(result)
+
+    def of_key(key: tuple[pa.Scalar, ...], left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        return function(key[0].as_py(), left_rows, right_rows).select(columns.names).cast(columns)
+
+    return left.groupBy(left_key).cogroup(right.groupBy(right_key)).applyInArrow(of_key, result)

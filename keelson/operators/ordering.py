@@ -7,9 +7,9 @@ counts of a range-partitioned copy, and top-k keeps k rows per task before mergi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from keelson.session import ensure_checkpoint_dir
@@ -115,3 +115,14 @@ def zip_by_position(
     if (n := li.count()) != (m := ri.count()):  # counts checkpointed rows
         raise ValueError(f"zip: the two inputs have different lengths, {n} and {m}")
     return li.join(ri, "_pos").drop("_pos")
+
+
+def rows_in_order(df: DataFrame, order_by: Sequence[Column], rows_at_once: int = 200_000) -> Iterator[Row]:
+    """Every row of ``df`` in order, for a calling program that cannot hold them all.
+
+    The table is sorted into ranges of about ``rows_at_once`` rows, which are fetched one by one, each
+    when the program has taken the rows before it. Rows that the order does not tell apart share a range.
+    """
+    order = list(order_by)
+    ranges = -(-df.count() // rows_at_once)
+    yield from df.repartitionByRange(max(ranges, 1), *order).sortWithinPartitions(*order).toLocalIterator()

@@ -7,11 +7,12 @@ a partition streams through in batches instead of being buffered.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.functions import udtf
 from pyspark.sql.types import StructType
 
 
@@ -34,3 +35,16 @@ def map_partitions(
                 teardown(resource)
 
     return df.mapInArrow(run, schema)
+
+
+def flat_map(df: DataFrame, value: Column, function: Callable[[Any], Iterable[tuple]], schema: StructType | str) -> DataFrame:
+    """Each row of ``df`` before every row that ``function`` returns for its value; none if it returns none.
+
+    The function becomes a table function that is joined laterally, so only the value travels to Python.
+    """
+
+    class Rows:
+        def eval(self, value: Any) -> Iterator[tuple]:
+            yield from function(value)
+
+    return df.lateralJoin(udtf(Rows, returnType=schema, useArrow=True)(value.outer()))

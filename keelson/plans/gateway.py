@@ -7,13 +7,21 @@ their shuffle, which matters here: one crawler user makes a large share of all r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import operator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from keelson.operators.layout import persisted
 from keelson.operators.layout import rebalance as spread
-from keelson.operators.metrics import write_observed
-from keelson.operators.ordering import first_k_positions, top_k
+from keelson.operators.metrics import Measure, write_measured, write_observed
+from keelson.operators.ordering import first_k_positions, rows_in_order, top_k
+from keelson.operators.rows import flat_map
 from keelson.operators.sketches import distinct_per_group, quantiles_per_group
 from keelson.session import new_output_folder
 from keelson.sources.gateway import (
@@ -27,6 +35,7 @@ from keelson.sources.gateway import (
     without_final_cr,
 )
 from keelson.sources.outcomes import read_outcome, store_outcomes
+from keelson.sources.sinks import Store, parquet_files, read_parquet_files
 from keelson.sources.tables import literal_table, read_table
 
 # DuckDB statement of the well-formed lines, shared by the job statements below.
@@ -361,3 +370,82 @@ def gateway_node_partition_skew(spark: SparkSession, root: str, partitions: int
     nodes = routed.groupBy("node", F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("node_rows"))
     whole = Window.partitionBy("pid")
     return nodes.select("node", "node_rows", "pid", F.sum("node_rows").over(whole).alias("partition_rows"))
+
+
+CUSTOM_FLAT_MAP_SQL = (
+    REQUESTS_SQL
+    + """, kept AS (
+  SELECT line_id, list_filter(string_split(url[strpos(url, '?') + 1:], '&'), lambda p: p <> '') AS pieces
+  FROM requests WHERE contains(url, '?')),
+each AS (SELECT line_id, unnest(range(len(pieces))) AS pos, unnest(pieces) AS piece FROM kept)
+SELECT line_id, pos::INTEGER AS pos, split_part(piece, '=', 1) AS name,
+       CASE WHEN contains(piece, '=') THEN piece[strpos(piece, '=') + 1:] END AS value
+FROM each"""
+)
+
+
+def url_parameters(url: str) -> Iterator[tuple[int, str, str | None]]:
+    """Position, name and value of each parameter after the first '?'; undecoded."""
+    pieces = [p for p in url.partition("?")[2].split("&") if p]
+    for pos, piece in enumerate(pieces):
+        name, equals, value = piece.partition("=")
+        yield pos, name, value if equals else None
+
+
+def custom_flat_map(
+    spark: SparkSession,
+    root: str,
+    function: Callable[[str], Iterable[tuple]] = url_parameters,
+    schema: str = "pos INT, name STRING, value STRING",
+) -> DataFrame:
+    """All rows that the caller's function makes of each request's url, after the request's line id."""
+    urls = _requests(spark, root).select("line_id", "url")
+    return flat_map(urls, F.col("url"), function, schema).drop("url")
+
+
+CUSTOM_WRITE_METRIC_SQL = "SELECT length(line) // 50 * 50 AS bucket, count(*) AS cnt FROM gateway_lines GROUP BY bucket"
+
+
+def _count_length(lengths: Counter, row: dict) -> Counter:
+    lengths[len(row["line"]) // 50 * 50] += 1
+    return lengths
+
+
+LINE_LENGTHS = Measure(Counter, _count_length, operator.add)
+
+
+def custom_write_metric(
+    spark: SparkSession, root: str, measure: Measure = LINE_LENGTHS, schema: str = "bucket BIGINT, cnt BIGINT", folder: str | None = None
+) -> DataFrame:
+    """Write all raw lines to ``folder``, and return the pairs of the caller's measure collected meanwhile."""
+    lines = _log(spark, root).select("line_id", "line")
+    store = parquet_files(spark, folder or new_output_folder(spark, "gateway_lines"), lines.schema)
+    return spark.createDataFrame(sorted(write_measured(lines, store, measure).items()), schema)
+
+
+GATEWAY_ORDERED_EXPORT_SQL = """
+SELECT row_number() OVER (ORDER BY received_at, line_id) - 1 AS pos, line_id, received_at, line FROM gateway_lines"""
+
+
+def store_received(rows: Iterable[Row], store: Store, rows_at_once: int = 50_000) -> None:
+    """Number rows as they come and store them, a batch at a time."""
+    connection = store.connect()
+    try:
+        numbered = enumerate(rows)
+        while part := list(islice(numbered, rows_at_once)):
+            connection.send(pa.RecordBatch.from_pylist([{"pos": pos, **row.asDict()} for pos, row in part]))
+        receipt = connection.commit()
+    finally:
+        connection.close()
+    store.publish([receipt])
+
+
+def gateway_ordered_export(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Receive the log in order of arrival in this process, piece by piece, and read back what it stored."""
+    # Instants travel as numbers, since Python would give them in this machine's time zone.
+    log = _log(spark, root).select("line_id", F.unix_micros("received_at").alias("received_us"), "line")
+    target = folder or new_output_folder(spark, "gateway_export")
+    schema = StructType([StructField("pos", LongType()), *log.schema.fields])
+    store_received(rows_in_order(log, [F.col("received_us"), F.col("line_id")]), parquet_files(spark, target, schema))
+    stored = read_parquet_files(spark, target, schema)
+    return stored.select("pos", "line_id", F.timestamp_micros("received_us").alias("received_at"), "line")

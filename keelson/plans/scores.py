@@ -7,10 +7,12 @@ so that adaptive execution may split the hot key (see :mod:`keelson.operators.jo
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from keelson.operators.aggregates import (
     sum_all,
     sum_by_key,
 )
+from keelson.operators.joins import apply_to_cogroups, drop_long_list
 from keelson.operators.joins import cogroup as cogroup_tables
 from keelson.operators.joins import full_join_flagged, inner_join, left_join_flagged, right_join_flagged
 from keelson.operators.layout import balance_by_key
@@ -34,8 +37,9 @@ from keelson.operators.layout import route_by_key as route_rows
 from keelson.operators.layout import with_partition_id
 from keelson.operators.metrics import write_observed
 from keelson.operators.ordering import first_k_positions, sort_into_ranges, top_k, zip_by_position
+from keelson.plans.people import JSON_PEOPLE_SQL, json_people
 from keelson.session import new_output_folder
-from keelson.sources import sinks
+from keelson.sources import jdbc, sinks
 from keelson.sources.tables import read_table
 
 GROUP_SCORES_BY_PERSON_SQL = """
@@ -287,6 +291,27 @@ def course_standings(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("course", "person_id", "name", "best", "place", "persons")
 
 
+LATEST_SCORES_SQL = r"""
+WITH known AS (
+  SELECT person_id, upper(regexp_replace(course, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS code, score, recorded_at
+  FROM score WHERE person_id IS NOT NULL AND score IS NOT NULL)
+SELECT person_id, code AS course, score, recorded_at FROM known
+QUALIFY row_number() OVER (PARTITION BY person_id, code ORDER BY recorded_at DESC, score DESC) = 1"""
+
+
+def load_latest_scores(delivery: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:
+    """Bring a database table of everyone's latest result per course up to date with one delivery of score rows.
+
+    Deliveries may come in any order and repeatedly: an older result never replaces a newer one.
+    """
+    course = F.upper(trim_control(F.col("course"))).alias("course")
+    known = delivery.where("person_id is not null and score is not null")
+    latest = known.groupBy("person_id", course).agg(F.max(F.struct("recorded_at", "score")).alias("last"))
+    rows = latest.select("person_id", "course", "last.score", "last.recorded_at")
+    types = "course VARCHAR(200)"  # a text type that databases can compare
+    jdbc.keep_largest(rows, url, table, ["person_id", "course"], ["recorded_at", "score"], properties, types)
+
+
 COLLECT_ROWS_SQL = "SELECT id, name FROM person WHERE id < 1000000100000"
 
 
@@ -365,6 +390,57 @@ def cogroup(spark: SparkSession, root: str) -> DataFrame:
     return cogroup_tables(person, scores, "id", "name", "person_id", "score", "id", "names", "scores")
 
 
+CUSTOM_COGROUP_SQL = """
+WITH known AS (SELECT person_id, score, recorded_at FROM score WHERE score IS NOT NULL),
+steps AS (
+  SELECT *, score > lag(score) OVER w AS rises, row_number() OVER w AS place
+  FROM known WINDOW w AS (PARTITION BY person_id ORDER BY recorded_at, score)),
+runs AS (SELECT *, sum(CASE WHEN rises THEN 0 ELSE 1 END) OVER (PARTITION BY person_id ORDER BY place) AS run FROM steps),
+longest AS (SELECT person_id, max(n) AS rise FROM (SELECT person_id, run, count(*) AS n FROM runs GROUP BY ALL) GROUP BY person_id),
+counts AS (SELECT person_id, count(*) AS scores FROM score GROUP BY person_id)
+SELECT coalesce(p.id, c.person_id) AS id, p.name, coalesce(c.scores, 0) AS scores, coalesce(l.rise, 0) AS rise
+FROM person p FULL JOIN counts c ON p.id IS NOT DISTINCT FROM c.person_id
+LEFT JOIN longest l ON c.scores > 0 AND l.person_id IS NOT DISTINCT FROM c.person_id"""
+
+
+def longest_rise(key: int | None, people: pa.Table, scores: pa.Table) -> pa.Table:
+    """One row: the person's name, number of scores, and the longest run of rising results."""
+    known = scores.filter(pc.is_valid(scores["score"])).sort_by([("recorded_at", "ascending"), ("score", "ascending")])
+    results = known["score"].to_numpy()
+    breaks = np.flatnonzero(np.concatenate(([True], results[1:] <= results[:-1], [True]))) if len(results) else np.zeros(1, int)
+    names = people["name"].to_pylist() or [None]
+    return pa.table({"id": [key], "name": [names[0]], "scores": [len(scores)], "rise": [int(np.diff(breaks).max(initial=0))]})
+
+
+def custom_cogroup(
+    spark: SparkSession,
+    root: str,
+    function: Callable[[int | None, pa.Table, pa.Table], pa.Table] = longest_rise,
+    schema: str = "id BIGINT, name STRING, scores BIGINT, rise BIGINT",
+) -> DataFrame:
+    """What the caller's function makes of each person's rows in both tables."""
+    people, results = read_table(spark, root, "person"), read_table(spark, root, "score")
+    return apply_to_cogroups(people, results, "id", "person_id", function, schema)
+
+
+BLOCKED_PERSON_SCORES_SQL = (
+    JSON_PEOPLE_SQL
+    + """, blocked AS (
+  SELECT id FROM json_people JOIN objects USING (line_id)
+  WHERE id IS NOT NULL AND json_type(j, '$.tags') = 'ARRAY' AND list_contains(CAST(j->'$.tags' AS VARCHAR[]), 'blocked'))
+SELECT person_id, course, score, recorded_at FROM score
+WHERE person_id IS NULL OR person_id NOT IN (SELECT id FROM blocked)"""
+)
+
+
+def blocked_person_scores(spark: SparkSession, root: str, tag: str = "blocked") -> DataFrame:
+    """Score rows of all persons but those whom a JSON export marks with ``tag``."""
+    people, _ = json_people(read_table(spark, root, "person_json"))
+    blocked = people.where(F.array_contains("tags", tag)).select("id")
+    scores = read_table(spark, root, "score").select("person_id", "course", "score", "recorded_at")
+    return drop_long_list(scores, "person_id", blocked, "id")
+
+
 ORPHAN_SCORES_SQL = """
 SELECT person_id, course, score, recorded_at FROM score s
 WHERE person_id IS NULL OR NOT EXISTS (SELECT 1 FROM person p WHERE p.id = s.person_id)"""

@@ -151,6 +151,21 @@ def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}")
 
 
+def save_object(uri: str, value: object) -> None:
+    """Keep a small Python object in a file of its own."""
+    fs, path = _filesystem(uri)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(cloudpickle.dumps(value))
+
+
+def load_object(uri: str) -> object:
+    """What :func:`save_object` kept; only for files that this library wrote."""
+    fs, path = _filesystem(uri)
+    with fs.open_input_stream(path) as file:
+        return cloudpickle.loads(file.read())
+
+
 class _File:
     """A new file of the folder; its name is the receipt."""
 

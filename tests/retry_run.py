@@ -7,9 +7,11 @@ retries (``local[N,maxFailures]``). Prints one JSON object with what the sinks a
 from __future__ import annotations
 
 import json
+import operator
 import os
 import sys
 import tempfile
+from collections import Counter
 
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from keelson.operators.metrics import write_observed
+from keelson.operators.metrics import Measure, write_measured, write_observed
 from keelson.sources import sinks
 
 
@@ -28,6 +30,11 @@ def fail_first_attempt(value: int, position: int) -> int:
     return value
 
 
+def count_length(lengths: Counter, row: dict) -> Counter:
+    lengths[len(row["line"])] += 1
+    return lengths
+
+
 def main() -> None:
     folder = tempfile.mkdtemp(prefix="keelson-retry-")
     spark = (
@@ -48,6 +55,8 @@ def main() -> None:
     lines = flaky.select(F.col("id").alias("line_id"), F.col("name").alias("line"))
     sinks.send_partitions(lines, sinks.parquet_files(spark, folder + "/parts", lines.schema))
     held_parts = sinks.read_parquet_files(spark, folder + "/parts", "line_id BIGINT, line STRING")
+    lengths = Measure(Counter, count_length, operator.add)
+    measured = write_measured(lines, sinks.parquet_files(spark, folder + "/measured", lines.schema), lengths)
     observed = write_observed(flaky, {"n": F.count(F.lit(1)), "total": F.lit(20) + F.sum("id")}, folder + "/copy")
     print(
         json.dumps(
@@ -56,6 +65,7 @@ def main() -> None:
                 "row_sink_distinct": held_rows.distinct().count(),
                 "partition_sink": held_parts.count(),
                 "partition_sink_distinct": held_parts.distinct().count(),
+                "lengths": sorted(measured.items()),
                 "observed_n": observed["n"],
                 "observed_total": observed["total"],
                 "copy": spark.read.parquet(folder + "/copy").count(),

@@ -15,5 +15,6 @@ def test_sinks_and_metrics_survive_failed_attempts() -> None:
     result = json.loads(done.stdout.strip().splitlines()[-1])
     assert result["row_sink"] == result["row_sink_distinct"] == 400
     assert result["partition_sink"] == result["partition_sink_distinct"] == 400
+    assert result["lengths"] == [[2, 10], [3, 90], [4, 300]]
     assert result["observed_n"] == 400 and result["copy"] == 400
     assert result["observed_total"] == 20 + sum(range(400))
