@@ -449,3 +449,68 @@ def gateway_ordered_export(spark: SparkSession, root: str, folder: str | None =
     store_received(rows_in_order(log, [F.col("received_us"), F.col("line_id")]), parquet_files(spark, target, schema))
     stored = read_parquet_files(spark, target, schema)
     return stored.select("pos", "line_id", F.timestamp_micros("received_us").alias("received_at"), "line")
+
+
+GATEWAY_CHECKOUT_PAYMENTS_SQL = (
+    REQUESTS_SQL
+    + """, once AS (
+  SELECT *, split_part(url, '?', 1) AS path FROM requests
+  QUALIFY row_number() OVER (PARTITION BY body ORDER BY received_at, line_id) = 1),
+steps AS (
+  SELECT line_id, user_id, event_time, path = '/api/v2/checkout' AS checkout FROM once
+  WHERE user_id IS NOT NULL
+    AND (path = '/api/v2/checkout' OR path = '/api/v2/payment/confirm' AND status BETWEEN 200 AND 299)),
+next AS (
+  SELECT *, lead(event_time) OVER w AS next_at, lead(checkout) OVER w AS next_checkout
+  FROM steps WINDOW w AS (PARTITION BY user_id ORDER BY event_time, line_id))
+SELECT line_id, user_id, event_time AS checkout_at, CASE WHEN NOT next_checkout THEN next_at END AS paid_at
+FROM next WHERE checkout"""
+)
+
+
+def gateway_checkout_payments(
+    spark: SparkSession, root: str, checkout: str = "/api/v2/checkout", payment: str = "/api/v2/payment/confirm"
+) -> DataFrame:
+    """Every checkout with the time of the payment that the user made next; null if another checkout came first, or none.
+
+    A user's steps are ordered within each day, and only the first one of a day is handed to the day
+    before, so that no task sorts all steps of a very active user.
+    """
+    path, body = path_of(F.col("url")), without_final_cr(F.col("line"))
+    log = requests(_log(spark, root).select("line_id", "received_at", "line"))
+    wanted = log.where(F.col("user_id").isNotNull() & ((path == checkout) | ((path == payment) & F.col("status").between(200, 299))))
+    # Equal lines agree in everything but their id and arrival.
+    first = wanted.groupBy(body.alias("body"), "user_id", "event_time", (path == checkout).alias("is_checkout")).agg(
+        F.min(F.struct("received_at", "line_id"))["line_id"].alias("line_id")
+    )
+    steps = first.select("user_id", "is_checkout", F.struct("event_time", "line_id").alias("at"), utc_day(F.col("event_time")).alias("day"))
+    step = F.struct("at", "is_checkout")
+    following = F.lead(step).over(Window.partitionBy("user_id", "day").orderBy("at"))
+    of_days = steps.groupBy("user_id", "day").agg(F.min(step).alias("first"))
+    next_day = of_days.select("user_id", "day", F.lead("first").over(Window.partitionBy("user_id").orderBy("day")).alias("later"))
+    linked = steps.withColumn("next", following).join(next_day, ["user_id", "day"])
+    after = F.coalesce("next", "later")
+    paid = F.when(~after["is_checkout"], after["at"]["event_time"])
+    return linked.where("is_checkout").select("at.line_id", "user_id", F.col("at.event_time").alias("checkout_at"), paid.alias("paid_at"))
+
+
+GATEWAY_USER_RETENTION_SQL = (
+    REQUESTS_SQL
+    + """, weeks AS (SELECT DISTINCT user_id, date_trunc('week', ts_utc)::DATE AS week FROM requests WHERE user_id IS NOT NULL),
+cohorts AS (SELECT *, min(week) OVER (PARTITION BY user_id) AS cohort FROM weeks)
+SELECT cohort, ((week - cohort) // 7)::INTEGER AS weeks_later, count(*) AS users,
+       count(*) / max(sum(CASE WHEN week = cohort THEN 1 ELSE 0 END)) OVER (PARTITION BY cohort) AS share
+FROM cohorts GROUP BY cohort, week"""
+)
+
+
+def gateway_user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users first seen in a week, how many made requests in each week since; weeks begin on Monday, UTC."""
+    signed_in = _requests(spark, root).where("user_id is not null")
+    # Day 0 is a Thursday, so weeks begin three days earlier.
+    week = F.floor((F.unix_date(utc_day(F.col("event_time"))) + 3) / 7).cast("int")
+    weeks = signed_in.select("user_id", week.alias("week")).distinct()
+    first = weeks.groupBy("user_id").agg(F.min("week").alias("first"))
+    users = weeks.join(first, "user_id").groupBy("first", (F.col("week") - F.col("first")).alias("weeks_later")).agg(F.count(F.lit(1)).alias("users"))
+    size = F.max("users").over(Window.partitionBy("first"))  # all of a cohort's users came in its own week
+    return users.select(F.date_from_unix_date(F.col("first") * 7 - 3).alias("cohort"), "weeks_later", "users", (F.col("users") / size).alias("share"))

@@ -13,7 +13,7 @@ from typing import Annotated
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.aggregates import count_by_key
@@ -104,6 +104,35 @@ def person_conflicting_ids(spark: SparkSession, root: str) -> DataFrame:
     return per_id.where(F.col("versions") >= 2)
 
 
+PERSON_IMPORT_HISTORY_SQL = (
+    CSV_PEOPLE_SQL
+    + """, marked AS (
+  SELECT *, row_number() OVER w > 1 AND name = lag(name) OVER w AND age = lag(age) OVER w AS same
+  FROM csv WINDOW w AS (PARTITION BY id ORDER BY line_id))
+SELECT id, row_number() OVER v AS version, name, age, line_id AS first_line_id, lead(line_id) OVER v AS next_line_id
+FROM marked WHERE NOT same WINDOW v AS (PARTITION BY id ORDER BY line_id)"""
+)
+
+
+def person_import_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each person's record in the comma-separated imports, and the line that ended it.
+
+    A line that repeats the one before it begins no version; values that return later begin a new one.
+    """
+    by_line = Window.partitionBy("id").orderBy("line_id")
+    people = csv_people(read_table(spark, root, "person_lines"))
+    record = F.struct("name", "age")
+    changes = people.withColumn("before", F.lag(record).over(by_line)).where(~F.col("before").eqNullSafe(record))
+    return changes.select(
+        "id",
+        F.row_number().over(by_line).cast("bigint").alias("version"),
+        "name",
+        "age",
+        F.col("line_id").alias("first_line_id"),
+        F.lead("line_id").over(by_line).alias("next_line_id"),
+    )
+
+
 PERSON_UNKNOWN_IDS_SQL = (
     CSV_PEOPLE_SQL
     + """SELECT id, count(*) AS lines FROM csv

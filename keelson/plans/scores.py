@@ -271,15 +271,20 @@ SELECT b.course, b.person_id, p.name, b.best, rank() OVER (PARTITION BY b.course
 FROM best b LEFT JOIN person p ON p.id = b.person_id"""
 
 
+def best_results(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's highest score in each course, courses compared in upper case and without surrounding blanks."""
+    course = F.upper(trim_control(F.col("course"))).alias("course")
+    scores = read_table(spark, root, "score").where("person_id is not null and score is not null")
+    return scores.groupBy(course, "person_id").agg(F.max("score").alias("best"))
+
+
 def course_standings(spark: SparkSession, root: str) -> DataFrame:
     """Persons ranked within each course by their best result; equal results share a place.
 
     There are few courses but many persons, so places come from the number of persons per result
     rather than from sorting a course's persons in one task.
     """
-    course = F.upper(trim_control(F.col("course"))).alias("course")
-    scores = read_table(spark, root, "score").where("person_id is not null and score is not null")
-    best = scores.groupBy(course, "person_id").agg(F.max("score").alias("best"))
+    best = best_results(spark, root)
     results = best.groupBy("course", "best").agg(F.count(F.lit(1)).alias("n"))
     course_rows = Window.partitionBy("course")
     better = course_rows.orderBy(F.desc("best")).rowsBetween(Window.unboundedPreceding, -1)
@@ -291,6 +296,27 @@ def course_standings(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("course", "person_id", "name", "best", "place", "persons")
 
 
+COURSE_PAIRS_SQL = r"""
+WITH best AS (
+  SELECT upper(regexp_replace(course, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS course, person_id, max(score) AS best
+  FROM score WHERE person_id IS NOT NULL AND score IS NOT NULL GROUP BY 1, 2)
+SELECT a.course AS course_a, b.course AS course_b, count(*) AS persons,
+       CASE WHEN min(a.best) < max(a.best) AND min(b.best) < max(b.best) THEN corr(a.best, b.best) END AS correlation
+FROM best a JOIN best b ON a.person_id = b.person_id AND a.course < b.course GROUP BY ALL"""
+
+
+def course_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """For every two courses, how many persons have results in both, and how these go together.
+
+    A person has one result per course by then, so each adds at most one row per pair of courses.
+    """
+    best = best_results(spark, root)
+    a, b = (best.select("person_id", F.col("course").alias(f"course_{n}"), F.col("best").alias(n)) for n in "ab")
+    differ = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    both = a.join(b, "person_id").where("course_a < course_b").groupBy("course_a", "course_b")
+    return both.agg(F.count(F.lit(1)).alias("persons"), F.when(differ, F.corr("a", "b")).alias("correlation"))
+
+
 LATEST_SCORES_SQL = r"""
 WITH known AS (
   SELECT person_id, upper(regexp_replace(course, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS code, score, recorded_at
