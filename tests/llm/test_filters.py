@@ -84,6 +84,26 @@ def test_near_copies_leave_one_row_each(docs, no_docs) -> None:
     assert simhash.drop_near_copies(no_docs).count() == 0
 
 
+def test_near_copies_of_rows_with_text_ids(docs) -> None:
+    named = docs.withColumn("doc_id", F.concat(F.lit("a"), F.col("doc_id").cast("string")))
+    left = simhash.drop_near_copies(named)
+    assert {r["doc_id"] for r in left.collect()} == {None, "a1", "a10", "a2", "a3", "a4", "a7", "a9"}
+
+
+@pytest.mark.parametrize("missing", ["de", "en", "es", "fr"])
+def test_languages_never_learned_are_rejected(spark, sf001, missing) -> None:
+    rows = spark.read.parquet(f"{sf001}/documents.parquet").where("text is not null and lang is not null").select("text", "lang").collect()
+    held = rows[::5]
+    learned = [r for k, r in enumerate(rows) if k % 5 and r["lang"] != missing]
+    model = language.fit([r["text"] for r in learned], [r["lang"] for r in learned])
+    accepted = {True: [], False: []}
+    for r in held:
+        accepted[r["lang"] == missing].append(model.predict(r["text"])[2])
+    assert sum(accepted[True]) <= 0.1 * len(accepted[True])
+    assert sum(accepted[False]) >= 0.99 * len(accepted[False])
+    assert model.predict("5² ½ Ⅷ") == ("und", 0.0, False)
+
+
 def test_language_on_held_out_texts(spark, docs, no_docs) -> None:
     rng = random.Random(2)
     parts = {"aa": ["ka", "tor", "win", "esh"], "bb": ["lu", "mié", "dar", "oño"], "cc": ["kat", "wor", "inn", "sche"]}
@@ -157,6 +177,18 @@ def test_copies_of_a_miss_count_once(spark) -> None:
     assert identifiers.learn_patterns(different).kinds == {}
 
 
+def test_long_words_are_contexts_and_columns_are_replaced(spark) -> None:
+    """Numbers below are made up for the test."""
+    word = "Telefonverbindungsnummernverzeichnis" * 3
+    known = [(k, f"{word}: +1 (555) 010-{k:04d}", 0) for k in range(20)]
+    df = spark.createDataFrame([*known, (99, f"see {word}: 555-0177-x9", 0)], "doc_id long, text string, identifiers int")
+    patterns = identifiers.learn_patterns(df)
+    assert patterns.kinds == {f"{word}: ": "phone"}
+    found = identifiers.with_identifiers(df, patterns)
+    assert found.columns == df.columns
+    assert [f["kind"] for f in found.where("doc_id = 99").first()["identifiers"]] == ["phone"]
+
+
 def test_values_in_groups_of_digits_are_found_whole(spark) -> None:
     """Numbers below are made up for the test."""
     known = [(k, f"my phone: +1 (555) 010-{k:04d}\nmy card: {card}") for k, card in enumerate(_cards(60))]
