@@ -41,8 +41,8 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = re.compile(r"(?<!\S)[^\s\d]{1,30}[^\S\n]")
-CONTEXT = re.compile(r"(?<!\S)(?:[^\s\d]{1,30}[^\S\n]){1,2}\Z")
+WORD = re.compile(r"(?<!\S)[^\s\d]+[^\S\n]")
+CONTEXT = re.compile(r"(?<!\S)(?:[^\s\d]+[^\S\n]){1,2}\Z")
 NEXT = re.compile(r"\S*")
 HOLDS_DIGIT = re.compile(r"(?<=[^\S\n])[^\s\d]*\d")
 # One word, and from a digit on over single spaces to further groups that begin and end with a digit.
@@ -113,7 +113,10 @@ class Patterns:
 
 def _contexts(text: str, at: int) -> set[str]:
     """The one and the two whole words before a place."""
-    words = CONTEXT.search(text[max(0, at - 63) : at])
+    size = 64
+    while size < at and len(text[at - size : at].split()) < 3:  # the first one may be cut
+        size *= 2
+    words = CONTEXT.search(text[max(0, at - size) : at])
     return {words[0], words[0][re.search(r"\S+\s\Z", words[0]).start() :]} if words else set()
 
 
@@ -264,7 +267,10 @@ def _spans(text: pa.StringScalar, revealed: pa.ListScalar) -> list[Span]:
 
 
 def with_identifiers(docs: DataFrame, patterns: Patterns, text_col: str = "text", into: str = "identifiers") -> DataFrame:
-    """Adds an array of ``kind``, ``start``, ``end`` and ``standard`` (found by its form) to each row."""
+    """Adds an array of ``kind``, ``start``, ``end`` and ``standard`` (found by its form) to each row.
+
+    A column named ``into`` is replaced.
+    """
 
     @F.arrow_udf("array<struct<kind:string,start:bigint,end:bigint,standard:boolean>>")
     def of_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -276,7 +282,8 @@ def with_identifiers(docs: DataFrame, patterns: Patterns, text_col: str = "text"
                 rows.append([{"kind": k, "start": s, "end": e, "standard": standard is None or (k, s, e) in standard} for k, s, e in _spans(text, more)])
             yield pa.array(rows, kind_of)
 
-    return _revealed(docs, text_col, patterns).select("row.*", of_texts("text", "revealed").alias(into))
+    others = [F.col("row").getField(c).alias(c) for c in docs.columns if c != into]
+    return _revealed(docs, text_col, patterns).select(*others, of_texts("text", "revealed").alias(into))
 
 
 def mask_identifiers(docs: DataFrame, patterns: Patterns, text_col: str = "text") -> DataFrame:

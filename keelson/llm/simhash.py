@@ -123,7 +123,7 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row of each group, unchanged: that with the smallest id (ids before nulls)."""
     groups = simhash_groups(docs, id_col, text_col, shingle, max_bits)
     first = groups.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "tag")).alias("kept"))
-    nothing = F.lit(0).cast("long")
+    nothing = F.lit(0).cast(groups.schema["id"].dataType)
     kept = first.select("kept.no_id", F.coalesce("kept.id", nothing).alias("id"), "kept.tag")
     no_id, known = column(id_col).isNull(), F.coalesce(column(id_col), nothing)
     rows = packed(docs, no_id=no_id, id=known, tag=F.xxhash64(text_or_empty(text_col)))
