@@ -28,27 +28,26 @@ def add_delivery(lines: DataFrame, archive: str) -> None:
     Deliveries are added in the order they were received. What an earlier or an interrupted load
     has stored is not stored again, so a delivery can be loaded any number of times.
     """
-    spark = lines.sparkSession
     parsed = with_request_fields(lines).drop("node").withColumnRenamed("node_in_line", "node")
-    parsed = parsed.withColumns({"body": without_final_cr(F.col("line")), "day": utc_day(F.col("event_time"))})
+    # Lines are compared by 128 bits of hash. Malformed ones have no time of their own, so they go by arrival.
+    body, at = without_final_cr(F.col("line")), F.when(F.col("well_formed"), F.col("event_time")).otherwise(F.col("received_at"))
+    parsed = parsed.withColumns({"h1": F.xxhash64(body), "h2": F.xxhash64(F.lit(1), body), "day": utc_day(at)})
     first_copy = F.min(F.struct("received_at", "line_id", *[c for c in RECORD_COLUMNS if c not in ("received_at", "line_id")]))
     with persisted(parsed) as kept:
-        requests = kept.where("well_formed").groupBy("day", "body").agg(first_copy.alias("r")).select("day", "body", "r.*")
-        malformed = kept.where(~F.col("well_formed")).select("line_id", "line")
+        requests = kept.where("well_formed").groupBy("day", "h1", "h2").agg(first_copy.alias("r")).select("day", "h1", "h2", "r.*")
+        malformed = kept.where(~F.col("well_formed")).select("day", "line_id", "line")
         # Equal lines are of one day, so only the delivery's own days are searched for copies.
-        days = [r["day"] for r in kept.where("well_formed").select("day").distinct().collect()]
-        stored = _stored(requests, f"{archive}/requests", ["day"]).where(F.col("day").isin(days))
-        new = requests.join(stored.select("day", "body"), ["day", "body"], "left_anti")
-        new.write.mode("append").partitionBy("day").parquet(f"{archive}/requests")
-        known = _stored(malformed, f"{archive}/quarantine", []).select("line_id")
-        malformed.join(known, "line_id", "left_anti").write.mode("append").parquet(f"{archive}/quarantine")
+        days = [r["day"] for r in kept.select("day").distinct().collect()]
+        _add_new(requests, f"{archive}/requests", ["day", "h1", "h2"], days)
+        _add_new(malformed, f"{archive}/quarantine", ["day", "line_id"], days)
 
 
-def _stored(like: DataFrame, folder: str, divided_by: list[str]) -> DataFrame:
-    """The table in ``folder``, made empty with the columns of ``like`` if there is none."""
-    spark = like.sparkSession
-    spark.createDataFrame([], like.schema).write.mode("append").partitionBy(*divided_by).parquet(folder)
-    return spark.read.schema(like.schema).parquet(folder)
+def _add_new(rows: DataFrame, folder: str, key: list[str], days: list[dt.date]) -> None:
+    """Append the rows whose key the table in ``folder``, divided by day, does not hold yet."""
+    spark = rows.sparkSession
+    spark.createDataFrame([], rows.schema).write.mode("append").partitionBy("day").parquet(folder)  # makes a missing table
+    stored = spark.read.schema(rows.schema).parquet(folder).where(F.col("day").isin(days))
+    rows.join(stored.select(*key), key, "left_anti").write.mode("append").partitionBy("day").parquet(folder)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
