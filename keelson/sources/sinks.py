@@ -28,6 +28,7 @@ from typing import Protocol
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
+from pyarrow.dataset import dataset
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceWriter, WriterCommitMessage
@@ -166,6 +167,13 @@ def load_object(uri: str) -> object:
         return cloudpickle.loads(file.read())
 
 
+def stored_batches(uri: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a folder of Parquet files, at most ``rows`` at a time, for tasks that read a second table."""
+    fs, path = _filesystem(uri)
+    stored = dataset(path, filesystem=fs, format="parquet")
+    yield from stored.to_batches(batch_size=rows, batch_readahead=1, fragment_readahead=1)
+
+
 class _File:
     """A new file of the folder; its name is the receipt."""
 
