@@ -1,23 +1,26 @@
-"""Exact top-k search by BM25 that scores queries in batches and leaves out blocks of documents by a bound.
+"""Exact top-k search by BM25 over an inverted index that leaves out blocks of documents by their maxima.
 
-Documents are dealt to shards of bounded size. Each shard indexes its documents in blocks and finds,
-for every term, the largest score that any document of a block gets from it. The sum of these
-maxima over a query's terms bounds the whole block (of rare terms the exact sums are known and used), so blocks are visited from the highest bound
-on, and a query leaves out those that cannot beat its k-th best score so far. What is left is scored
-in full. Term weights use document counts of the whole table, so the shards' best merge exactly.
+The terms of all documents are stored once, and so are the weighed terms of all queries. Tasks take
+the stored documents in shards of bounded size and read the queries in batches, so neither side is
+copied or shuffled. A shard keeps posting lists by term. Those of its most frequent terms are laid
+out as a matrix with the maximum of each block of documents. The maxima, and the exact sums of all other terms,
+bound what any document of a block can score; blocks are visited from the highest bound on, and a
+query leaves out those that cannot reach its k-th best score so far. Documents of like words and
+size share blocks, which keeps the bounds tight. Term weights use document counts of the whole
+table, so the shards' best merge exactly.
 
 Terms are runs of letters, digits and underscores in lower case, compared by a 64-bit hash.
 
 Defined results for odd input: a null or empty text is found by no query, and an empty query finds
-nothing. Equal scores are ordered by document id. Repeated rows are found as often as they occur.
-Rows without an id are left out.
+nothing. Equal scores are ordered by document id. Repeated rows are found as often as they occur;
+queries of equal id are searched for as one text. Rows without an id are left out. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +29,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.rows import column
-from keelson.session import ensure_checkpoint_dir
+from keelson.session import new_output_folder
+from keelson.sources.sinks import full_uri, stored_batches
 
 TERM = re.compile(r"\w+")
 K1, B = 1.2, 0.75
-COMMON = 8  # queries of a batch that make a term common
+SLACK = 1 - 1e-3  # more than single precision can be wrong by; what passes is scored again in double
 FOUND = "query_id long, doc_id long, score double"
 
 
@@ -43,7 +47,7 @@ def _terms(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
             terms, times = [], []
             for t in texts:
                 counts = Counter(TERM.findall((t.as_py() or "").lower()))
-                hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in counts), np.uint64, len(counts)).view(np.int64)
+                hashes = np.fromiter(map(xxhash.xxh64_intdigest, counts), np.uint64, len(counts)).view(np.int64)
                 order = hashes.argsort()
                 terms.append(hashes[order])
                 times.append(np.fromiter(counts.values(), np.int32, len(counts))[order])
@@ -54,93 +58,139 @@ def _terms(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return found.select("id", "found.*").where(F.size("terms") > 0)
 
 
+def _gathered(batches: Iterable[pa.RecordBatch], rows: int, terms: int) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows, or fewer if these hold ``terms`` terms."""
+    held, n_rows, n_terms = [], 0, 0
+    for batch in batches:
+        for at in range(0, len(batch), max(1, rows // 4)):
+            part = batch.slice(at, max(1, rows // 4))
+            held.append(part)
+            n_rows, n_terms = n_rows + len(part), n_terms + len(part["terms"].flatten())
+            if n_rows >= rows or n_terms >= terms:
+                yield pa.Table.from_batches(held)
+                held, n_rows, n_terms = [], 0, 0
+    if n_rows:
+        yield pa.Table.from_batches(held)
+
+
 def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values, and the row of each."""
+    """All values, and where each row's begin and end."""
     whole = lists.combine_chunks()
-    sizes = whole.value_lengths().to_numpy()
-    return whole.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(whole)), sizes)
-
-
-class _Best:
-    """The k best documents of each query so far."""
-
-    def __init__(self, queries: int, k: int):
-        self.scores = np.full((queries, k), -np.inf)
-        self.ids = np.full((queries, k), np.iinfo(np.int64).max)
-
-    def add(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        k = self.scores.shape[1]
-        better = np.flatnonzero(scores.max(axis=1) >= self.scores[rows, -1])
-        rows, scores = rows[better], scores[better]
-        all_scores = np.hstack([self.scores[rows], np.where(scores > 0, scores, -np.inf)])
-        all_ids = np.hstack([self.ids[rows], np.broadcast_to(ids, scores.shape)])
-        # Whatever equals the k-th score may still win by its id, so it is sorted too.
-        least = -np.partition(-all_scores, k - 1, axis=1)[:, k - 1]
-        for row, s, i, worst in zip(rows, all_scores, all_ids, least, strict=True):
-            may = np.flatnonzero(s >= worst)
-            best = may[np.lexsort((i[may], -s[may]))[:k]]
-            self.scores[row], self.ids[row] = s[best], i[best]
-
-
-def _pair_scores(place, query, weight, spots, doc, scores, entries, shape: tuple[int, int]) -> np.ndarray:
-    """Scores (query, document) from the terms at ``place`` alone: each query's use of a term meets each document's."""
-    order = place.argsort(kind="stable")
-    first, last = (np.searchsorted(place[order], spots[entries], side=side) for side in ("left", "right"))
-    uses = last - first
-    entry = np.repeat(entries, uses)
-    use = order[np.arange(len(entry)) - np.repeat(np.cumsum(uses) - uses, uses) + np.repeat(first, uses)]
-    return np.bincount(query[use] * shape[1] + doc[entry], weight[use] * scores[entry], shape[0] * shape[1]).reshape(shape)
-
-
-def _search_shard(mean_length: float, k: int, block: int, batch: int):
-    """Score queries (id, terms, weights) against the documents (id, terms, times) of one shard."""
-
-    def search(queries: pa.Table, docs: pa.Table) -> pa.Table:
-        found: list[pa.Table] = [pa.table({"query_id": pa.array([], pa.int64()), "doc_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})]
-        if not len(queries) or not len(docs):
-            return found[0]
-        terms, doc = _flat(docs["terms"])
-        times = _flat(docs["times"])[0].astype(np.float64)
-        lengths = np.bincount(doc, times, len(docs))
-        doc_ids, query_ids = docs["id"].to_numpy(), queries["id"].to_numpy()
-        scores = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[doc] / mean_length))
-        n_blocks = -(-len(docs) // block)
-        for at in range(0, len(queries), batch):
-            part = queries.slice(at, batch)
-            asked, query = _flat(part["terms"])
-            weight = _flat(part["weights"])[0]
-            known, place, asking = np.unique(asked, return_inverse=True, return_counts=True)
-            spots = np.searchsorted(known, terms).clip(max=len(known) - 1)
-            entries = np.flatnonzero(known[spots] == terms)
-            # Terms that many queries of the batch share are multiplied as matrices, the others pair by pair.
-            common = np.flatnonzero(asking >= COMMON)
-            rank = np.full(len(known), -1)
-            rank[common] = np.arange(len(common))
-            weights = np.zeros((len(part), len(common)))
-            shared = rank[place] >= 0
-            weights[query[shared], rank[place[shared]]] = weight[shared]
-            dense = entries[rank[spots[entries]] >= 0]
-            rare = _pair_scores(place[~shared], query[~shared], weight[~shared], spots, doc, scores, entries[rank[spots[entries]] < 0], (len(part), len(docs)))
-            largest = np.zeros((n_blocks, len(common)))
-            np.maximum.at(largest, (doc[dense] // block, rank[spots[dense]]), scores[dense])
-            edges = np.searchsorted(doc[dense], np.arange(n_blocks + 1) * block)
-            most_rare = np.maximum.reduceat(rare, np.arange(n_blocks) * block, axis=1)
-            bounds = (weights @ largest.T + most_rare) * (1 + 1e-9)
-            best = _Best(len(part), k)
-            for b in np.argsort(-bounds.max(axis=0)):
-                rows = np.flatnonzero((bounds[:, b] > 0) & (bounds[:, b] >= best.scores[:, -1]))
-                if not len(rows):
-                    continue
-                own, span = dense[edges[b] : edges[b + 1]], slice(b * block, (b + 1) * block)
-                matrix = np.zeros((len(common), len(doc_ids[span])))
-                matrix[rank[spots[own]], doc[own] - b * block] = scores[own]
-                best.add(rows, weights[rows] @ matrix + rare[rows, span], doc_ids[span])
-            hit = best.scores > -np.inf
-            row = np.nonzero(hit)[0]
-            found.append(pa.table({"query_id": query_ids[at + row], "doc_id": best.ids[hit], "score": best.scores[hit]}))
-        return pa.concat_tables(found)
-
-    return search
+    return whole.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(whole.value_lengths().to_numpy())])
+
+
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of several ranges, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+
+
+def _groups(points: np.ndarray, count: int = 8, rounds: int = 4) -> np.ndarray:
+    """A group of like rows for each row, by k-means on their directions."""
+    points = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
+    centres = points[np.random.default_rng(2).permutation(len(points))[:count]]
+    for _ in range(rounds):
+        own = (points @ centres.T).argmax(axis=1)
+        centres = np.stack([points[own == g].mean(axis=0) if (own == g).any() else centres[g] for g in range(len(centres))])
+    return (points @ centres.T).argmax(axis=1)
+
+
+class _Shard:
+    """Posting lists of some documents, with block maxima for the ``frequent`` most frequent terms."""
+
+    def __init__(self, docs: pa.Table, mean_length: float, k: int, frequent: int, block: int):
+        docs = docs.take(pa.array(_first_copies(docs, k)))
+        terms, self.ends = _flat(docs["terms"])
+        times, sizes = _flat(docs["times"])[0].astype(np.float64), np.diff(self.ends)
+        lengths = np.add.reduceat(times, self.ends[:-1])
+        self.ids, self.k, self.block = docs["id"].to_numpy(), k, block
+        self.scores = times * (K1 + 1) / (times + K1 * (1 - B + B * np.repeat(lengths, sizes) / mean_length))
+        self.terms, self.places, counts = np.unique(terms, return_inverse=True, return_counts=True)
+        most = np.argsort(-counts, kind="stable")[:frequent]
+        self.rank = np.full(len(self.terms), -1)
+        self.rank[most] = np.arange(len(most))
+
+        doc, rank = np.repeat(np.arange(len(docs)), sizes), self.rank[self.places]
+        dense, main = rank >= 0, (rank >= 0) & (rank < 256)
+        likeness = np.zeros((len(docs), min(256, len(most))), np.float32)
+        likeness[doc[main], rank[main]] = self.scores[main]
+        self.order = np.lexsort((sizes, _groups(likeness)))
+        spot = np.empty(len(docs), np.int64)
+        spot[self.order] = np.arange(len(docs))
+        self.blocks = np.zeros((-(-len(docs) // block), len(most), block), np.float32)
+        at = spot[doc[dense]]
+        self.blocks[at // block, rank[dense], at % block] = self.scores[dense]
+        self.maxima = self.blocks.max(axis=2)
+
+        rest = np.flatnonzero(~dense)
+        rest = rest[np.argsort(self.places[rest], kind="stable")]
+        self.listed, self.list_scores = spot[doc[rest]], self.scores[rest]
+        self.lists = np.concatenate([[0], np.cumsum(np.where(self.rank < 0, counts, 0))])
+
+    def search(self, queries: pa.Table) -> pa.Table:
+        asked, ends = _flat(queries["terms"])
+        weights, query = _flat(queries["weights"])[0], np.repeat(np.arange(len(queries)), np.diff(ends))
+        places = np.searchsorted(self.terms, asked).clip(max=len(self.terms) - 1)
+        here = self.terms[places] == asked
+        places, weights, query = places[here], weights[here], query[here]
+        ends = np.searchsorted(query, np.arange(len(queries) + 1))
+
+        n_blocks, n_frequent, block = self.blocks.shape
+        rest = np.zeros((len(queries), n_blocks * block), np.float32)
+        dense = self.rank[places] >= 0
+        cells = query[dense] * n_frequent + self.rank[places[dense]]
+        matrix = np.bincount(cells, weights[dense], len(queries) * n_frequent).astype(np.float32).reshape(len(queries), n_frequent)
+        for q, (a, b) in enumerate(zip(ends, ends[1:], strict=False)):
+            own = places[a:b]
+            sizes = self.lists[own + 1] - self.lists[own]
+            at = _ranges(self.lists[own], sizes)
+            rest[q] = np.bincount(self.listed[at], np.repeat(weights[a:b], sizes) * self.list_scores[at], rest.shape[1])
+
+        bounds = matrix @ self.maxima.T + rest.reshape(len(queries), n_blocks, block).max(axis=2)
+        best, least = np.zeros((len(queries), self.k), np.float32), np.full(len(queries), np.float32(1e-30))
+        close: list[tuple[np.ndarray, ...]] = []
+        for b in np.argsort(-bounds.sum(axis=0)):
+            rows = np.flatnonzero(bounds[:, b] >= least)
+            scores = matrix[rows] @ self.blocks[b] + rest[rows, b * block : (b + 1) * block]
+            high = scores.max(axis=1, initial=0) >= least[rows]
+            rows, scores = rows[high], scores[high]
+            best[rows] = np.partition(np.hstack([best[rows], scores]), block, axis=1)[:, block:]
+            least[rows] = np.maximum(best[rows].min(axis=1) * SLACK, 1e-30)
+            row, spot = np.nonzero(scores >= least[rows][:, None])
+            close.append((rows[row], b * block + spot, scores[row, spot]))
+        row, spot, score = (np.concatenate(x) for x in zip(*close, strict=True))
+        left = np.flatnonzero(score >= least[row])
+        left = left[np.argsort(row[left], kind="stable")]
+        return self._ranked(queries["query_id"].to_numpy(), row[left], self.order[spot[left]], places, weights, ends)
+
+    def _ranked(self, query_ids, row, doc, places, weights, ends) -> pa.Table:
+        """The k best of the documents left, by sums in double precision that are equal for equal terms."""
+        found, weight = [], np.zeros(len(self.terms))
+        edges = np.searchsorted(row, np.arange(len(query_ids) + 1))
+        for q in np.unique(row):
+            own, docs = slice(ends[q], ends[q + 1]), doc[edges[q] : edges[q + 1]]
+            np.add.at(weight, places[own], weights[own])
+            sizes = self.ends[docs + 1] - self.ends[docs]
+            at, of = _ranges(self.ends[docs], sizes), np.repeat(np.arange(len(docs)), sizes)
+            scores = np.bincount(of, weight[self.places[at]] * self.scores[at], len(docs))
+            weight[places[own]] = 0
+            first = np.lexsort((self.ids[docs], -scores))[: self.k]
+            found.append((np.full(len(first), query_ids[q]), self.ids[docs[first]], scores[first]))
+        columns = [np.concatenate(x) for x in zip(*found, strict=True)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        return pa.table(columns, ["query_id", "doc_id", "score"])
+
+
+def _first_copies(docs: pa.Table, k: int) -> list[int]:
+    """Rows without those that have ``k`` equal ones of smaller id: these can't be among the k best."""
+    (terms, ends), (times, _) = _flat(docs["terms"]), _flat(docs["times"])
+    seen: Counter = Counter()
+    kept = []
+    for row in np.argsort(docs["id"].to_numpy(), kind="stable"):
+        own = slice(ends[row], ends[row + 1])
+        content = xxhash.xxh3_128_digest(terms[own].tobytes() + times[own].tobytes())
+        seen[content] += 1
+        if seen[content] <= k:
+            kept.append(row)
+    return kept
 
 
 def top_k(
@@ -149,36 +199,37 @@ def top_k(
     k: int = 10,
     id_col: str = "doc_id",
     text_col: str = "text",
-    shard_rows: int = 16_384,
-    query_rows: int = 16_384,
-    block: int = 1024,
-    batch: int = 256,
+    shard_rows: int = 20_000,
+    frequent: int = 1500,
+    block: int = 256,
+    batch: int = 512,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``doc_id`` and ``score`` of the ``k`` best documents for each query.
 
-    ``queries`` has the columns ``query_id`` and ``text``.
+    ``queries`` has the columns ``query_id`` and ``text``. A task holds one shard of ``shard_rows``
+    documents and one ``batch`` of queries at a time.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    indexed = _terms(docs, id_col, text_col).checkpoint()
-    asked = _terms(queries, "query_id", "text").checkpoint()
+    spark = docs.sparkSession
+    index, asked = new_output_folder(spark, "search-index"), new_output_folder(spark, "search-queries")
+    _terms(docs, id_col, text_col).write.parquet(index)
+    indexed = spark.read.parquet(index)
     length = F.aggregate("times", F.lit(0).cast("long"), lambda total, n: total + n)
     n_docs, mean_length = indexed.agg(F.count(F.lit(1)), F.avg(length)).first()
-    n_queries = asked.count()
     # Only terms that are asked for need their document count.
-    pairs = asked.select("id", F.inline(F.arrays_zip("terms", "times"))).withColumnsRenamed({"terms": "term", "times": "n"})
+    pairs = _terms(queries, "query_id", "text").select("id", F.inline(F.arrays_zip("terms", "times"))).withColumnsRenamed({"terms": "term", "times": "n"})
     counts = indexed.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
-    idf = F.log1p((F.lit(n_docs or 0) - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
+    idf = F.log1p((F.lit(n_docs) - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
     weighed = pairs.join(counts, "term").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("term", (F.col("n") * idf).alias("weight")))).alias("t"))
-    weighed = weighed.select("id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights"))
-
-    shards, parts = -(-(n_docs or 1) // shard_rows), -(-(n_queries or 1) // query_rows)
-    own = F.pmod(F.xxhash64("id", F.lit("shard")), F.lit(shards)).alias("shard")
-    own_part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(parts)).alias("part")
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")).alias("shard")
-    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")).alias("part")
-    searching = weighed.select("id", "terms", "weights", own_part, every_shard).groupBy("shard", "part")
-    searched = indexed.select("id", "terms", "times", own, every_part).groupBy("shard", "part")
-    found = searching.cogroup(searched).applyInArrow(_search_shard(mean_length or 1.0, k, block, batch), FOUND)
+    weighed.select(F.col("id").alias("query_id"), F.col("t.term").alias("terms"), F.col("t.weight").alias("weights")).write.parquet(asked)
+    asked = full_uri(spark, asked)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _gathered(batches, shard_rows, 500 * shard_rows):
+            shard = _Shard(some, mean_length, k, frequent, block)
+            for part in _gathered(stored_batches(asked, batch), batch, 1000 * batch):
+                yield from shard.search(part).to_batches()
+
+    found = indexed.mapInArrow(search, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "doc_id", "score")

@@ -11,29 +11,38 @@ import pytest
 from keelson.llm import search, vectors
 
 
-@pytest.mark.parametrize("shard_rows,block,common", [(1000, 1000, 8), (40, 8, 1), (40, 8, 100)])
-def test_best_matches_equal_brute_force(spark, monkeypatch, shard_rows, block, common) -> None:
-    monkeypatch.setattr(search, "COMMON", common)
+@pytest.mark.parametrize("shard_rows,frequent,block", [(1000, 1000, 256), (40, 8, 8), (40, 1, 16), (7, 30, 4)])
+def test_best_matches_equal_brute_force(spark, shard_rows, frequent, block) -> None:
     rng = np.random.default_rng(1)
     texts = {i: " ".join(f"w{min(int(x), 60)}" for x in rng.pareto(0.6, rng.integers(1, 40))) for i in range(150)}
+    texts |= {150 + i: texts[7] for i in range(20)}  # more copies than are asked for
     terms = {i: Counter(t.split()) for i, t in texts.items()}
     mean = sum(sum(c.values()) for c in terms.values()) / len(terms)
     df = Counter(t for c in terms.values() for t in c)
-    queries = {1: "w0 w5 w60", 2: texts[7], 3: "unknown", 4: None, 5: "w3 w3"}
-    docs = spark.createDataFrame([*texts.items(), (500, None), (None, "w0")], "doc_id long, text string")
+    queries = {1: "w0 w5 w60", 2: texts[7], 3: "unknown", 4: None, 5: "w3 w3", 6: ""} | {10 + i: texts[i] for i in range(40)}
+    docs = spark.createDataFrame([*texts.items(), (500, None), (501, ""), (None, "w0")], "doc_id long, text string")
     asked = spark.createDataFrame([*queries.items()], "query_id long, text string")
-    found = search.top_k(docs, asked, k=5, shard_rows=shard_rows, block=block, query_rows=2).collect()
+    found = search.top_k(docs, asked, k=5, shard_rows=shard_rows, frequent=frequent, block=block, batch=8).collect()
     for q, text in queries.items():
         scores = {}
         for i, c in terms.items():
             length = sum(c.values())
-            parts = [n * math.log1p((150 - df[t] + 0.5) / (df[t] + 0.5)) * c[t] * 2.2 / (c[t] + 1.2 * (0.25 + 0.75 * length / mean)) for t, n in Counter((text or "").split()).items() if t in c]
+            parts = [n * math.log1p((170 - df[t] + 0.5) / (df[t] + 0.5)) * c[t] * 2.2 / (c[t] + 1.2 * (0.25 + 0.75 * length / mean)) for t, n in Counter((text or "").split()).items() if t in c]
             if parts:
-                scores[i] = sum(parts)
-        best = sorted(scores.values(), reverse=True)[:5]
+                scores[i] = round(sum(parts), 9)
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:5]
         rows = sorted((r for r in found if r["query_id"] == q), key=lambda r: r["rank"])
-        assert [r["score"] for r in rows] == pytest.approx(best)
-        assert [scores[r["doc_id"]] for r in rows] == pytest.approx(best)
+        assert [r["doc_id"] for r in rows] == best
+        assert [r["score"] for r in rows] == pytest.approx([scores[i] for i in best])
+
+
+def test_search_of_and_in_an_empty_table(spark) -> None:
+    none = spark.createDataFrame([], "doc_id long, text string")
+    some = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    asked = some.withColumnRenamed("doc_id", "query_id")
+    assert search.top_k(none, asked).count() == 0
+    assert search.top_k(some, none.withColumnRenamed("doc_id", "query_id")).count() == 0
+    assert [tuple(r)[:3] for r in search.top_k(some, asked).collect()] == [(1, 1, 1)]
 
 
 @pytest.mark.parametrize("block_rows", [20, 1024])
