@@ -104,40 +104,43 @@ class _Shard:
         lengths = np.add.reduceat(times, self.ends[:-1])
         self.ids, self.k, self.block = docs["id"].to_numpy(), k, block
         self.scores = times * (K1 + 1) / (times + K1 * (1 - B + B * np.repeat(lengths, sizes) / mean_length))
-        self.terms, self.places, counts = np.unique(terms, return_inverse=True, return_counts=True)
-        most = np.argsort(-counts, kind="stable")[:frequent]
-        self.rank = np.full(len(self.terms), -1)
-        self.rank[most] = np.arange(len(most))
-
-        doc, rank = np.repeat(np.arange(len(docs)), sizes), self.rank[self.places]
-        dense, main = rank >= 0, (rank >= 0) & (rank < 256)
-        likeness = np.zeros((len(docs), min(256, len(most))), np.float32)
-        likeness[doc[main], rank[main]] = self.scores[main]
+        # Terms are numbered from the most frequent on, so that those looked up most lie together.
+        self.terms, places, counts = np.unique(terms, return_inverse=True, return_counts=True)
+        by_count = np.argsort(-counts, kind="stable")
+        self.number = np.empty(len(counts), np.int32)
+        self.number[by_count] = np.arange(len(counts))
+        self.places, frequent = self.number[places], min(frequent, len(counts))
+        del terms, times, places
+
+        doc, dense = np.repeat(np.arange(len(docs), dtype=np.int32), sizes), self.places < frequent
+        main = self.places < min(frequent, 256)
+        likeness = np.zeros((len(docs), min(frequent, 256)), np.float32)
+        likeness[doc[main], self.places[main]] = self.scores[main]
         self.order = np.lexsort((sizes, _groups(likeness)))
-        spot = np.empty(len(docs), np.int64)
+        spot = np.empty(len(docs), np.int32)
         spot[self.order] = np.arange(len(docs))
-        self.blocks = np.zeros((-(-len(docs) // block), len(most), block), np.float32)
+        self.blocks = np.zeros((-(-len(docs) // block), frequent, block), np.float32)
         at = spot[doc[dense]]
-        self.blocks[at // block, rank[dense], at % block] = self.scores[dense]
+        self.blocks[at // block, self.places[dense], at % block] = self.scores[dense]
         self.maxima = self.blocks.max(axis=2)
 
         rest = np.flatnonzero(~dense)
         rest = rest[np.argsort(self.places[rest], kind="stable")]
         self.listed, self.list_scores = spot[doc[rest]], self.scores[rest]
-        self.lists = np.concatenate([[0], np.cumsum(np.where(self.rank < 0, counts, 0))])
+        self.lists = np.concatenate([np.zeros(frequent + 1, np.int64), np.cumsum(counts[by_count[frequent:]])])
 
     def search(self, queries: pa.Table) -> pa.Table:
         asked, ends = _flat(queries["terms"])
         weights, query = _flat(queries["weights"])[0], np.repeat(np.arange(len(queries)), np.diff(ends))
         places = np.searchsorted(self.terms, asked).clip(max=len(self.terms) - 1)
         here = self.terms[places] == asked
-        places, weights, query = places[here], weights[here], query[here]
+        places, weights, query = self.number[places[here]], weights[here], query[here]
         ends = np.searchsorted(query, np.arange(len(queries) + 1))
 
         n_blocks, n_frequent, block = self.blocks.shape
         rest = np.zeros((len(queries), n_blocks * block), np.float32)
-        dense = self.rank[places] >= 0
-        cells = query[dense] * n_frequent + self.rank[places[dense]]
+        dense = places < n_frequent
+        cells = query[dense] * n_frequent + places[dense]
         matrix = np.bincount(cells, weights[dense], len(queries) * n_frequent).astype(np.float32).reshape(len(queries), n_frequent)
         for q, (a, b) in enumerate(zip(ends, ends[1:], strict=False)):
             own = places[a:b]
@@ -199,7 +202,7 @@ def top_k(
     k: int = 10,
     id_col: str = "doc_id",
     text_col: str = "text",
-    shard_rows: int = 20_000,
+    shard_rows: int = 12_000,
     frequent: int = 1500,
     block: int = 256,
     batch: int = 512,
