@@ -67,8 +67,8 @@ def _gathered(batches: Iterable[pa.RecordBatch], rows: int, terms: int) -> Itera
             held.append(part)
             n_rows, n_terms = n_rows + len(part), n_terms + len(part["terms"].flatten())
             if n_rows >= rows or n_terms >= terms:
-                yield pa.Table.from_batches(held)
-                held, n_rows, n_terms = [], 0, 0
+                full, held, n_rows, n_terms = [pa.Table.from_batches(held)], [], 0, 0
+                yield full.pop()  # nothing here keeps the rows while they are used
     if n_rows:
         yield pa.Table.from_batches(held)
 
@@ -226,11 +226,14 @@ def top_k(
     weighed.select(F.col("id").alias("query_id"), F.col("t.term").alias("terms"), F.col("t.weight").alias("weights")).write.parquet(asked)
     asked = full_uri(spark, asked)
 
+    def build(some: pa.Table) -> _Shard:
+        return _Shard(some, mean_length, k, frequent, block)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in _gathered(batches, shard_rows, 500 * shard_rows):
-            shard = _Shard(some, mean_length, k, frequent, block)
+        for shard in map(build, _gathered(batches, shard_rows, 500 * shard_rows)):
             for part in _gathered(stored_batches(asked, batch), batch, 1000 * batch):
                 yield from shard.search(part).to_batches()
+            del shard  # before the next one is built
 
     found = indexed.mapInArrow(search, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
