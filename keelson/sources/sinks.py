@@ -28,7 +28,6 @@ from typing import Protocol
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
-from pyarrow.dataset import dataset
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceWriter, WriterCommitMessage
@@ -168,10 +167,14 @@ def load_object(uri: str) -> object:
 
 
 def stored_batches(uri: str, rows: int) -> Iterator[pa.RecordBatch]:
-    """The rows of a folder of Parquet files, at most ``rows`` at a time, for tasks that read a second table."""
+    """The rows of a folder of Parquet files, at most ``rows`` at a time, for tasks that read a second table.
+
+    One row group is held at a time, so write the folder with small ones.
+    """
     fs, path = _filesystem(uri)
-    stored = dataset(path, filesystem=fs, format="parquet")
-    yield from stored.to_batches(batch_size=rows, batch_readahead=1, fragment_readahead=1)
+    for name in sorted(f.path for f in fs.get_file_info(pafs.FileSelector(path)) if f.path.endswith(".parquet")):
+        with fs.open_input_file(name) as file:
+            yield from pq.ParquetFile(file).iter_batches(batch_size=rows, use_threads=False)
 
 
 class _File:
