@@ -35,6 +35,7 @@ from keelson.sources.sinks import full_uri, stored_batches
 TERM = re.compile(r"\w+")
 K1, B = 1.2, 0.75
 SLACK = 1 - 1e-3  # more than single precision can be wrong by; what passes is scored again in double
+SMALL_GROUPS = {"parquet.block.size": str(8 << 20)}  # bytes that a reader holds at once
 FOUND = "query_id long, doc_id long, score double"
 
 
@@ -98,19 +99,24 @@ class _Shard:
     """Posting lists of some documents, with block maxima for the ``frequent`` most frequent terms."""
 
     def __init__(self, docs: pa.Table, mean_length: float, k: int, frequent: int, block: int):
-        docs = docs.take(pa.array(_first_copies(docs, k)))
+        kept = _first_copies(docs, k)
+        if len(kept) < len(docs):
+            docs = docs.take(pa.array(kept))
         terms, self.ends = _flat(docs["terms"])
         times, sizes = _flat(docs["times"])[0].astype(np.float64), np.diff(self.ends)
         lengths = np.add.reduceat(times, self.ends[:-1])
         self.ids, self.k, self.block = docs["id"].to_numpy(), k, block
         self.scores = times * (K1 + 1) / (times + K1 * (1 - B + B * np.repeat(lengths, sizes) / mean_length))
         # Terms are numbered from the most frequent on, so that those looked up most lie together.
-        self.terms, places, counts = np.unique(terms, return_inverse=True, return_counts=True)
+        coded = pa.array(terms).dictionary_encode()
+        codes, values = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+        counts, by_value = np.bincount(codes, minlength=len(values)), np.argsort(values)
         by_count = np.argsort(-counts, kind="stable")
-        self.number = np.empty(len(counts), np.int32)
-        self.number[by_count] = np.arange(len(counts))
-        self.places, frequent = self.number[places], min(frequent, len(counts))
-        del terms, times, places
+        number = np.empty(len(values), np.int32)
+        number[by_count] = np.arange(len(values))
+        self.terms, self.number, self.places = values[by_value], number[by_value], number[codes]
+        frequent = min(frequent, len(values))
+        del terms, times, coded, codes
 
         doc, dense = np.repeat(np.arange(len(docs), dtype=np.int32), sizes), self.places < frequent
         main = self.places < min(frequent, 256)
@@ -202,7 +208,7 @@ def top_k(
     k: int = 10,
     id_col: str = "doc_id",
     text_col: str = "text",
-    shard_rows: int = 12_000,
+    shard_rows: int = 8_000,
     frequent: int = 1500,
     block: int = 256,
     batch: int = 512,
@@ -214,7 +220,7 @@ def top_k(
     """
     spark = docs.sparkSession
     index, asked = new_output_folder(spark, "search-index"), new_output_folder(spark, "search-queries")
-    _terms(docs, id_col, text_col).write.parquet(index)
+    _terms(docs, id_col, text_col).write.options(**SMALL_GROUPS).parquet(index)
     indexed = spark.read.parquet(index)
     length = F.aggregate("times", F.lit(0).cast("long"), lambda total, n: total + n)
     n_docs, mean_length = indexed.agg(F.count(F.lit(1)), F.avg(length)).first()
@@ -223,7 +229,7 @@ def top_k(
     counts = indexed.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
     idf = F.log1p((F.lit(n_docs) - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
     weighed = pairs.join(counts, "term").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("term", (F.col("n") * idf).alias("weight")))).alias("t"))
-    weighed.select(F.col("id").alias("query_id"), F.col("t.term").alias("terms"), F.col("t.weight").alias("weights")).write.parquet(asked)
+    weighed.select(F.col("id").alias("query_id"), F.col("t.term").alias("terms"), F.col("t.weight").alias("weights")).write.options(**SMALL_GROUPS).parquet(asked)
     asked = full_uri(spark, asked)
 
     def build(some: pa.Table) -> _Shard:
