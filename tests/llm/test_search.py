@@ -36,6 +36,13 @@ def test_best_matches_equal_brute_force(spark, shard_rows, frequent, block) -> N
         assert [r["score"] for r in rows] == pytest.approx([scores[i] for i in best])
 
 
+def test_each_text_is_split_into_terms_once(spark) -> None:
+    docs = spark.createDataFrame([(1, "a b"), (2, "")], "doc_id long, text string")
+    terms = search._terms(docs, "doc_id", "text")
+    assert [r["id"] for r in terms.collect()] == [1]
+    assert terms._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_search_of_and_in_an_empty_table(spark) -> None:
     none = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
