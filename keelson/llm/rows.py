@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +22,8 @@ def packed(df: DataFrame, **values: Column) -> DataFrame:
 
 def text_or_empty(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
+
+
+def ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of several ranges, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)

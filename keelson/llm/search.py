@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.llm.rows import column
+from keelson.llm.rows import column, ranges
 from keelson.session import new_output_folder
 from keelson.sources.sinks import full_uri, stored_batches
 
@@ -83,11 +83,6 @@ def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return whole.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(whole.value_lengths().to_numpy())])
 
 
-def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All positions of several ranges, one after the other."""
-    return np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
-
-
 def _groups(points: np.ndarray, count: int = 8, rounds: int = 4) -> np.ndarray:
     """A group of like rows for each row, by k-means on their directions."""
     points = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
@@ -165,7 +160,7 @@ class _Shard:
         for q, (a, b) in enumerate(zip(ends, ends[1:], strict=False)):
             own = places[a:b]
             sizes = self.lists[own + 1] - self.lists[own]
-            at = _ranges(self.lists[own], sizes)
+            at = ranges(self.lists[own], sizes)
             rest[q] = np.bincount(self.listed[at], np.repeat(weights[a:b], sizes) * self.list_scores[at], rest.shape[1])
 
         bounds = matrix @ self.maxima.T + rest.reshape(len(queries), n_blocks, block).max(axis=2)
@@ -193,7 +188,7 @@ class _Shard:
             own, docs = slice(ends[q], ends[q + 1]), doc[edges[q] : edges[q + 1]]
             np.add.at(weight, places[own], weights[own])
             sizes = self.ends[docs + 1] - self.ends[docs]
-            at, of = _ranges(self.ends[docs], sizes), np.repeat(np.arange(len(docs)), sizes)
+            at, of = ranges(self.ends[docs], sizes), np.repeat(np.arange(len(docs)), sizes)
             scores = np.bincount(of, weight[self.places[at]] * self.scores[at], len(docs))
             weight[places[own]] = 0
             first = np.lexsort((self.ids[docs], -scores))[: self.k]

@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,21 +25,30 @@ from keelson.llm.rows import column
 from keelson.llm.tokens import WordTokens
 
 SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
+TEXT_BYTES = 16 << 20  # encoded at once
 
 
 def ids_column(text: Column, tokens: WordTokens, end_id: int) -> Column:
     @F.arrow_udf("array<int>")
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode, end = tokens.encoder(), np.uint32(end_id)
+        encode = tokens.batch_encoder()
         for texts in batches:
-            found = [np.append(ids, end) for ids in (encode(t.as_py() or "") for t in texts)]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            values = np.concatenate(found).astype(np.int32) if found else np.array([], np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+            found = []
+            for part in _parts(texts):
+                ids, ends = encode(part)
+                ids, ends = np.insert(ids, ends, end_id), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
+                found.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32))))
+            yield pa.concat_arrays(found)
 
     return of_texts(text)
 
 
+def _parts(texts: pa.Array) -> list[pa.Array]:
+    """Slices of about ``TEXT_BYTES``, or single longer texts."""
+    read = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
+    return [texts.slice(a, b - a) for a, b in pairwise([0, *(np.flatnonzero(np.diff(read // TEXT_BYTES)) + 1), len(texts)])]
+
+
 def write_tokens(docs: DataFrame, folder: str, tokens: WordTokens, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text and store the ids in ``folder``, which must be new."""
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text"))

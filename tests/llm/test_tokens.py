@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -34,6 +35,15 @@ def test_ids_equal_the_library(tokenizers, kind, file) -> None:
         assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_texts_encoded_together_equal_the_library(tokenizers) -> None:
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    encode, library = WordTokens(path).batch_encoder(), Tokenizer.from_file(path)
+    texts = [*_odd_texts(2000), None, "<|endoftext|> x<|endoftext|>y", "日本 語", ""]
+    ids, ends = encode(pa.array(texts, pa.string()).slice(1))
+    assert [part.tolist() for part in np.split(ids, ends)] == [*(library.encode(t or "", add_special_tokens=False).ids for t in texts[1:]), []]
+    assert [len(x) for x in encode(pa.array([], pa.string()))] == [0, 0]
+
+
 def test_pieces_equal_the_library(spark, tokenizers, docs) -> None:
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     model, library = pieces.PieceModel.load(path), sentencepiece.SentencePieceProcessor(model_file=path)
@@ -105,6 +115,13 @@ def test_crossing_tokens_follow_the_rule(spark, tokenizers) -> None:
     assert counts == [(1, 0, 3), (1, 1, 0), (2, 0, 1), (2, 1, 3)]
 
 
+def test_long_batches_are_encoded_in_parts(monkeypatch) -> None:
+    monkeypatch.setattr(token_store, "TEXT_BYTES", 10)
+    texts = pa.array(["a" * 4, None, "b" * 30, "", "c" * 7, "d"])
+    assert pa.concat_arrays(token_store._parts(texts)).equals(texts)
+    assert len(token_store._parts(texts)) == 3 and [len(p) for p in token_store._parts(texts[:0])] == [0]
+
+
 def test_token_files_round_trip(spark, tokenizers, docs, no_docs) -> None:
     tokens = WordTokens(os.path.join(tokenizers, "word_bpe_49k.json"))
     folder = tempfile.mkdtemp(prefix="keelson-tokens-")
