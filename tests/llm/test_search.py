@@ -43,6 +43,15 @@ def test_each_text_is_split_into_terms_once(spark) -> None:
     assert terms._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
 
 
+def test_few_documents_are_left_to_merge_however_many_shards(spark) -> None:
+    rng = np.random.default_rng(4)
+    texts = [(i, " ".join(f"w{x}" for x in rng.integers(0, 50, 12))) for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    asked = docs.where("doc_id < 20").withColumnRenamed("doc_id", "query_id")
+    found = search.candidates(docs, asked, k=2, shard_rows=20, frequent=20, block=8, first_rows=20)
+    assert 20 * 2 <= found.count() <= 20 * 2 * 40  # 150 shards would hand on two each
+
+
 def test_search_of_and_in_an_empty_table(spark) -> None:
     none = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
