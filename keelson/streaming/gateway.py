@@ -13,14 +13,17 @@ from keelson.streaming.batches import overwrite_batch, per_batch
 def start_parse(
     lines: DataFrame, records: str, quarantine: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Parse each arriving batch; append records to ``records`` and bad lines to ``quarantine``."""
-    parsed = with_request_fields(lines).drop("node").withColumnRenamed("node_in_line", "node")
+    """Parse each arriving batch; append records to ``records`` and bad lines to ``quarantine``.
+
+    The raw lines are kept while both are written: matching them again costs less than keeping all fields.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(batch.where("well_formed").select(*RECORD_COLUMNS), records, batch_id)
-        overwrite_batch(batch.where(~F.col("well_formed")).select("line_id", "line"), quarantine, batch_id)
+        overwrite_batch(requests(batch).select(*RECORD_COLUMNS), records, batch_id)
+        malformed = with_request_fields(batch).where(~F.col("well_formed"))
+        overwrite_batch(malformed.select("line_id", "line"), quarantine, batch_id)
 
-    writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch(write))
+    writer = lines.select("line_id", "received_at", "line").writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch(write))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
