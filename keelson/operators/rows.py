Flat map: return the rows of many values in one Arrow array

Symptom: custom_flat_map spent nearly all its time in Python, although its function only splits urls.
Evidence: the table function sent one Arrow batch back for every row. 1.3 million lines took 2493 s of Python CPU and 261 s of JVM CPU for each GB of input.
Fix: flat_map now runs the function in an Arrow UDF that returns the rows of 200 values together, and unfolds them with inline. Still only the value travels to Python; types and null rows are treated as before.
Effect: at 1 GB of input CPU 2311 -> 301 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 200 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 12799 -> 1189 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 360 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2128 -> 319 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 189 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,8 +12,9 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import udtf
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.conversion import ArrowTableToRowsConversion, LocalDataToArrowConversion
+from pyspark.sql.types import ArrayType, StructType
 
 
 def map_partitions(
@@ -37,14 +38,27 @@ def map_partitions(
     return df.mapInArrow(run, schema)
 
 
-def flat_map(df: DataFrame, value: Column, function: Callable[[Any], Iterable[tuple]], schema: StructType | str) -> DataFrame:
+def flat_map(
+    df: DataFrame,
+    value: Column,
+    function: Callable[[Any], Iterable[tuple]],
+    schema: StructType | str,
+    values_at_once: int = 200,
+) -> DataFrame:
     """Each row of ``df`` before every row that ``function`` returns for its value; none if it returns none.
 
-    The function becomes a table function that is joined laterally, so only the value travels to Python.
+    Only the value travels to Python. The rows made of ``values_at_once`` values come back together as one
+    Arrow array, which costs far less than an array for each value and keeps little in memory.
     """
+    given = df.select(value.alias("value")).schema
+    made = StructType().add("rows", ArrayType(StructType.fromDDL(schema) if isinstance(schema, str) else schema))
 
-    class Rows:
-        def eval(self, value: Any) -> Iterator[tuple]:
-            yield from function(value)
+    def rows_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), values_at_once):
+                part = pa.table([batch.slice(start, values_at_once)], ["value"])
+                values = ArrowTableToRowsConversion.convert(part, given, return_as_tuples=True)
+                results = LocalDataToArrowConversion.convert([(list(function(v)),) for (v,) in values], made, False)
+                yield results["rows"].combine_chunks()
 
-    return df.lateralJoin(udtf(Rows, returnType=schema, useArrow=True)(value.outer()))
+    return df.select("*", F.inline(F.arrow_udf(rows_of, made["rows"].dataType)(value)))

@@ -56,6 +56,29 @@ def test_flat_map_gives_none_one_or_many_rows(spark) -> None:
     assert sorted(map(tuple, got.collect())) == [(1, "a b", "a", 1), (1, "a b", "b", 1), (4, "c", "c", 1), (4, "c", "c", 1)]
 
 
+def test_flat_map_returns_the_rows_of_many_values_together(spark) -> None:
+    got = rows.flat_map(spark.range(0, 10_000, 1, 1), F.col("id"), lambda i: [(i,)] * (i % 3), "copy long")
+    node = got._jdf.queryExecution().executedPlan()
+    assert sorted(r["copy"] for r in got.collect()) == [i for i in range(10_000) for _ in range(i % 3)]
+    while not node.nodeName().startswith("ArrowEvalPython"):
+        node = node.children().apply(0)
+    assert node.metrics().apply("pythonDataReceived").value() < 100 * 10_000  # an Arrow array for each value takes more
+
+
+def test_flat_map_keeps_types_and_odd_rows(spark) -> None:
+    # Made-up rows: nulls, repeated ids, a text without rows, and a time that is a local one in Python.
+    df = spark.sql("""SELECT * FROM VALUES (1, 'a', TIMESTAMP '2024-03-01 10:00:00'), (1, NULL, NULL), (NULL, '', NULL), (NULL, '', NULL)
+        AS t(id, text, at)""")
+
+    def function(value) -> list[tuple | None]:
+        return [(np.int64(len(value.text)), 5, value.at), None] if value.text is not None else []
+
+    got = rows.flat_map(df, F.struct("text", "at"), function, "n int, word string, at2 timestamp", values_at_once=3).drop("at")
+    want = [(1, "a", 1, "5", df.first()["at"]), (1, "a", None, None, None)] + [(None, "", 0, "5", None), (None, "", None, None, None)] * 2
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
+    assert rows.flat_map(df.where("id > 1"), F.col("text"), lambda t: [(t,)], "word string").collect() == []
+
+
 @pytest.mark.parametrize("most_bits", [1, 1 << 30])
 def test_long_list_keeps_what_is_not_listed(spark, most_bits) -> None:
     df = spark.range(30_000).select(F.when(F.col("id") % 100 > 0, F.col("id") % 9000).alias("k"), "id")
