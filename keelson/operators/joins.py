Co-group with a function: many keys in each Arrow batch

Symptom: custom_cogroup spent nearly all its time in Python, although most persons have only a few score rows.
Evidence: every key travelled to Python and back in Arrow batches of its own. 54,000 rows took 2510 s of Python CPU, 620 s of JVM CPU and 15 s of GC for each GB of input.
Fix: apply_to_cogroups shuffles and sorts both sides as one table, cuts each batch into keys in Python and returns the rows of many keys together. longest_rise sorts only where there is something to sort.
Effect: at 1 GB of input CPU 1630 -> 532 s, shuffle 0.15 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 135 -> 40 s, peak JVM execution memory of a task 103 -> 101 MB; at 6 GB of input CPU 8684 -> 2323 s, shuffle 0.87 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 660 -> 153 s, peak JVM execution memory of a task 386 -> 403 MB; with hot keys, at 1 GB of input CPU 1830 -> 523 s, shuffle 0.14 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 156 -> 38 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -12,8 +12,10 @@ collapsed by a partial aggregate before it is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -188,6 +190,31 @@ def drop_long_list(df: DataFrame, column: str, listing: DataFrame, entry: str, m
     return seen.where("not _maybe").drop("_maybe").unionAll(candidates.join(listed, F.col(column) == F.col("_entry"), "left_anti"))
 
 
+def _of_each_key(function: Callable[[object, pa.Table, pa.Table], pa.Table], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """``function(key, left rows, right rows)`` for batches in order of ``_key`` whose rows fill ``_left`` or ``_right``."""
+    last, key, lefts, rights = None, None, [], []  # rows of a key may go on in the next batch
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys, is_left = batch["_key"], batch["_left"].is_valid()
+        left = pa.Table.from_struct_array(batch["_left"].filter(is_left))
+        right = pa.Table.from_struct_array(batch["_right"].filter(batch["_right"].is_valid()))
+        codes = pa.concat_arrays([keys[:1] if last is None else last, keys]).dictionary_encode("encode").indices.to_numpy()
+        bounds = [0, *np.flatnonzero(np.diff(codes)).tolist(), len(keys)]
+        before = np.concatenate(([0], np.cumsum(is_left.to_numpy(zero_copy_only=False)))).tolist()  # left rows before each row
+        for i, (start, end) in enumerate(pairwise(bounds)):
+            if i:
+                yield function(key, pa.concat_tables(lefts), pa.concat_tables(rights))
+                lefts, rights = [], []
+            if i or last is None:
+                key = keys[start].as_py()
+            lefts.append(left.slice(before[start], before[end] - before[start]))
+            rights.append(right.slice(start - before[start], end - start - len(lefts[-1])))
+        last = keys[-1:]
+    if lefts:
+        yield function(key, pa.concat_tables(lefts), pa.concat_tables(rights))
+
+
 def apply_to_cogroups(
     left: DataFrame,
     right: DataFrame,
@@ -195,17 +222,37 @@ def apply_to_cogroups(
     right_key: str,
     function: Callable[[object, pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
+    rows_at_once: int = 1000,
 ) -> DataFrame:
     """``function(key, left rows, right rows)`` for every key of either side, null being one.
 
     A side without rows arrives as an empty table. All rows of a key must be seen together, so they
     meet in one Python worker: the largest key of both sides has to fit its memory. Select only the
     columns that the function needs. Columns are taken by name and cast to the types of ``schema``.
+    Keys can have any type but a nested one.
+
+    Both sides are shuffled and sorted as one table, so that Python gets many keys in each Arrow batch and
+    returns about ``rows_at_once`` rows in one; for small keys, batches of their own cost more than the work.
     """
     result = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = to_arrow_schema(result)
 
-    def of_key(key: tuple[pa.Scalar, ...], left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        return function(key[0].as_py(), left_rows, right_rows).select(columns.names).cast(columns)
-
-    return left.groupBy(left_key).cogroup(right.groupBy(right_key)).applyInArrow(of_key, result)
+    def together(made: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        for _, alike in groupby(made, lambda rows: rows.schema):
+            yield from pa.concat_tables(alike).select(columns.names).cast(columns).combine_chunks().to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made, count = [], 0
+        for rows in _of_each_key(function, batches):
+            made.append(rows)
+            count += max(1, len(rows))
+            if count >= rows_at_once:
+                yield from together(made)
+                made, count = [], 0
+        yield from together(made)
+
+    def side(df: DataFrame, key: str, name: str) -> DataFrame:
+        return df.select(F.col(key).alias("_key"), F.struct("*").alias(name))
+
+    both = side(left, left_key, "_left").unionByName(side(right, right_key, "_right"), allowMissingColumns=True)
+    return both.repartition("_key").sortWithinPartitions("_key").mapInArrow(run, result)

@@ -431,11 +431,15 @@ LEFT JOIN longest l ON c.scores > 0 AND l.person_id IS NOT DISTINCT FROM c.perso
 
 def longest_rise(key: int | None, people: pa.Table, scores: pa.Table) -> pa.Table:
     """One row: the person's name, number of scores, and the longest run of rising results."""
-    known = scores.filter(pc.is_valid(scores["score"])).sort_by([("recorded_at", "ascending"), ("score", "ascending")])
-    results = known["score"].to_numpy()
-    breaks = np.flatnonzero(np.concatenate(([True], results[1:] <= results[:-1], [True]))) if len(results) else np.zeros(1, int)
+    known = scores.filter(pc.is_valid(scores["score"])) if scores["score"].null_count else scores
+    rise = len(known)
+    if rise > 1:
+        order = pc.sort_indices(known, [("recorded_at", "ascending"), ("score", "ascending")]).to_numpy()
+        results = known["score"].to_numpy()[order]
+        breaks = np.flatnonzero(np.concatenate(([True], results[1:] <= results[:-1], [True])))
+        rise = int(np.diff(breaks).max())
     names = people["name"].to_pylist() or [None]
-    return pa.table({"id": [key], "name": [names[0]], "scores": [len(scores)], "rise": [int(np.diff(breaks).max(initial=0))]})
+    return pa.table({"id": [key], "name": [names[0]], "scores": [len(scores)], "rise": [rise]})
 
 
 def custom_cogroup(

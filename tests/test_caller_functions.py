@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators import aggregates, joins, layout, ordering, rows
+from keelson.plans.scores import longest_rise
 from keelson.sources import jdbc
 from keelson.sources.text import read_numbered_lines
 
@@ -50,6 +51,48 @@ def test_cogroups_hold_null_and_one_sided_keys(spark) -> None:
     assert {tuple(r) for r in got.collect()} == {(1, 1, 2), (2, 1, 0), (3, 0, 1), (None, 2, 1)}
 
 
+@pytest.mark.parametrize("size", ["1", "3", "10000"])
+def test_cogroups_whose_rows_spread_over_batches(spark, size) -> None:
+    # Made-up rows: repeated ones, null keys and values, keys of one side only, and one key with a fifth of the rows.
+    draw = random.Random(5)
+    sides = [[(draw.choice([None, "", "hot", "hot", *letters]), draw.choice([None, 1, 2])) for _ in range(60)] for letters in ("abcde", "cdefg")]
+    left, right = spark.createDataFrame(sides[0], "k string, v int"), spark.createDataFrame(sides[1], "k string, v int")
+
+    def rows_of(key, ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        assert {*ours["k"].to_pylist(), *theirs["k"].to_pylist()} == {key}
+        sums = [sum(v or 0 for v in rows["v"].to_pylist()) for rows in (ours, theirs)]
+        return pa.table({"key": [key], "n": [len(ours)], "m": [len(theirs)], "a": [sums[0]], "b": [sums[1]]})[: key != "a"]
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    try:
+        got = joins.apply_to_cogroups(left, right, "k", "k", rows_of, "key string, n int, m int, a int, b long", rows_at_once=2).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    groups = {k: [[v or 0 for x, v in rows if x == k] for rows in sides] for k in {k for rows in sides for k, _ in rows} - {"a"}}
+    assert sorted(map(str, map(tuple, got))) == sorted(str((k, len(a), len(b), sum(a), sum(b))) for k, (a, b) in groups.items())
+    assert joins.apply_to_cogroups(left.limit(0), right.limit(0), "k", "k", rows_of, "key string").collect() == []
+
+
+def test_cogroups_return_the_rows_of_many_keys_together(spark) -> None:
+    df = spark.range(0, 5000, 1, 1)
+    got = joins.apply_to_cogroups(df, df, "id", "id", lambda key, a, b: pa.table({"id": [key], "n": [len(a) + len(b)]}), "id long, n long")
+    node = got._jdf.queryExecution().executedPlan()
+    assert sorted(map(tuple, got.collect())) == [(i, 2) for i in range(5000)]
+    while "InArrow" not in node.nodeName():  # down through the finished plan
+        node = node.finalPhysicalPlan() if node.nodeName() == "AdaptiveSparkPlan" else node.children().apply(0)
+    assert node.metrics().apply("pythonDataReceived").value() < 100 * 5000  # an Arrow batch for each key takes more
+
+
+@pytest.mark.parametrize(
+    ("results", "rise"), [([], 0), ([None], 0), ([None, 4], 1), ([3, 3, None, 4, 5, 1], 3), ([5, 4, 3], 1), ([1, 2, 3], 3)]
+)
+def test_longest_rise(results, rise) -> None:
+    n = len(results)
+    scores = pa.table({"score": pa.array(results[::-1], pa.int32()), "recorded_at": pa.array(range(n, 0, -1), pa.timestamp("us"))})
+    got = longest_rise(None, pa.table({"name": pa.array([], pa.string())}), scores)
+    assert got.to_pylist() == [{"id": None, "name": None, "scores": n, "rise": rise}]
+
+
 def test_flat_map_gives_none_one_or_many_rows(spark) -> None:
     df = spark.createDataFrame([(1, "a b"), (2, ""), (3, None), (4, "c"), (4, "c")], "id int, text string")
     got = rows.flat_map(df, F.col("text"), lambda t: [(w, len(w)) for w in (t or "").split()], "word string, n int")
