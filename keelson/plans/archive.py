Gateway archive: keep only what is stored between passes

Symptom: gateway_archive_load kept the whole text of every line in memory beside the fields cut from it.
Evidence: 1.3 million lines took 291 MB of cache and 62.5 s of JVM CPU, about half of it to fill the cache.
Fix: a delivery is kept without its unused columns, and with the text of malformed lines only.
Effect: at 1 GB of input CPU 841 -> 808 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.45 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3521 -> 3257 s, shuffle 7.98 -> 7.98 GB, spill 0.00 -> 0.00 GB, read 31.46 -> 20.66 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 922 -> 831 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.45 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -31,7 +31,10 @@ def add_delivery(lines: DataFrame, archive: str) -> None:
     parsed = with_request_fields(lines).drop("node").withColumnRenamed("node_in_line", "node")
     # Lines are compared by 128 bits of hash. Malformed ones have no time of their own, so they go by arrival.
     body, at = without_final_cr(F.col("line")), F.when(F.col("well_formed"), F.col("event_time")).otherwise(F.col("received_at"))
-    parsed = parsed.withColumns({"h1": F.xxhash64(body), "h2": F.xxhash64(F.lit(1), body), "day": utc_day(at)})
+    hashes = [F.xxhash64(body).alias("h1"), F.xxhash64(F.lit(1), body).alias("h2")]
+    # Only what the archive stores is kept for the later passes; the text of a well-formed line is all in its fields.
+    text = F.when(~F.col("well_formed"), F.col("line")).alias("line")
+    parsed = parsed.select(utc_day(at).alias("day"), *hashes, *RECORD_COLUMNS, text, "well_formed")
     first_copy = F.min(F.struct("received_at", "line_id", *[c for c in RECORD_COLUMNS if c not in ("received_at", "line_id")]))
     with persisted(parsed) as kept:
         requests = kept.where("well_formed").groupBy("day", "h1", "h2").agg(first_copy.alias("r")).select("day", "h1", "h2", "r.*")

@@ -12,6 +12,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from keelson.operators import layout
 from keelson.plans import archive, corpus, gateway, people, scores
 from keelson.sources.tables import read_table
 
@@ -128,6 +129,29 @@ def test_archive_loaded_again_stays_the_same(spark, sf0001) -> None:
     assert min(once) > 0
 
 
+def test_archive_keeps_no_text_of_parsed_lines(spark, tmp_path, monkeypatch) -> None:
+    # Made-up lines: a request delivered twice, once with a final CR, a malformed line that comes twice, and an empty one.
+    line = '2024-03-01T10:00:00.000Z n1 10.0.0.1 u=7 "GET /a HTTP/1.1" 200 5 3ms "x y"'
+    texts = [line, f"{line}\r", "no request", "no request", ""]
+    log = spark.createDataFrame([(i, t, "n0", "p") for i, t in enumerate(texts)], "line_id long, line string, node string, path string")
+    kept = []
+
+    def persisted(df):
+        kept.append(df)
+        return layout.persisted(df)
+
+    monkeypatch.setattr(archive, "persisted", persisted)
+    archive.add_delivery(log.withColumn("received_at", F.lit("2024-03-02T00:00:00Z").cast("timestamp")), str(tmp_path / "a"))
+    assert "path" not in kept[0].columns
+    assert sorted(tuple(r) for r in kept[0].select("line_id", F.coalesce("line", F.lit("none"))).collect()) == [
+        (0, "none"), (1, "none"), (2, "no request"), (3, "no request"), (4, "")
+    ]
+    stored = archive.read_archive(spark, str(tmp_path / "a")).select("line_id", "node", "url", "agent").collect()
+    assert [tuple(r) for r in stored] == [(0, "n1", "/a", "x y")]
+    malformed = spark.read.parquet(str(tmp_path / "a" / "quarantine")).select("line_id", "line").collect()
+    assert sorted(map(tuple, malformed)) == [(2, "no request"), (3, "no request"), (4, "")]
+
+
 def test_search_index_matches_plain_count(spark, sf0001) -> None:
     lines = read_table(spark, sf0001, "text_lines").select("path", "line").collect()
     counts = Counter()
